@@ -1,0 +1,6 @@
+"""DuckDB SQL stating what some jobs return, used to cross-check them.
+
+Each statement reads the raw tables as views named after them.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
