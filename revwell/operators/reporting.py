@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from revwell.functions.dates import AS_OF, date_key, key_to_date, lit_date, month_index, month_key_index
 from revwell.functions.decimals import MONEY_SUM, dec, exact_ratio, sum_money, sum_money_or_zero
-from revwell.operators.kpis import MONTH, nrr_ratio
+from revwell.operators.kpis import MONTH, nrr_ratio, revenue_sums
 
 REVENUE_MEASURES = (
     "recognized_revenue",
@@ -89,24 +89,27 @@ def _revenue_month_range(revenue: DataFrame) -> DataFrame:
     )
 
 
-def executive_scorecard(
-    revenue: DataFrame,
-    leakage: DataFrame,
-    nrr: DataFrame,
-    churn: DataFrame,
-    at_risk: DataFrame,
-    dso: DataFrame,
-) -> DataFrame:
+def executive_scorecard(revenue: DataFrame, calendar: DataFrame, at_risk: DataFrame, dso: DataFrame) -> DataFrame:
     """One row per month with the headline KPIs and the month-on-month revenue change.
 
     Months run over every calendar month between the first and last month of
-    revenue; a KPI without a row for a month is null.
+    revenue; a KPI without a row for a month is null.  Leakage, NRR and churn
+    come from one monthly aggregate of the revenue fact.
     """
+    sums = revenue_sums(revenue, calendar)
+    base = F.col("recognized_revenue")
+    revenue_kpis = sums.select(
+        *MONTH,
+        (base + F.col("expansion_revenue")).cast(MONEY_SUM).alias("total_revenue"),
+        (F.col("contraction_revenue") + F.col("churned_revenue") + F.col("leakage_amount"))
+        .cast(MONEY_SUM)
+        .alias("total_leakage"),
+        nrr_ratio(base, F.col("expansion_revenue"), F.col("contraction_revenue"), F.col("churned_revenue")).alias("nrr"),
+        exact_ratio(F.col("churned_revenue"), base, 4).alias("churn_rate"),
+    )
     spine = month_spine(_revenue_month_range(revenue))
     s = (
-        spine.join(leakage.select(*MONTH, "total_revenue", "total_leakage"), MONTH, "left")
-        .join(nrr.select(*MONTH, "nrr"), MONTH, "left")
-        .join(churn.select(*MONTH, "churn_rate"), MONTH, "left")
+        spine.join(revenue_kpis, MONTH, "left")
         .join(at_risk.select(*MONTH, "at_risk_revenue"), MONTH, "left")
         .join(dso.select(*MONTH, "dso_days"), MONTH, "left")
     )

@@ -31,6 +31,7 @@ from revwell.sources.schemas import RAW_TABLES
 
 
 def warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> Warehouse:
+    """The warehouse of one job run (lazy: each job builds only what its result needs)."""
     return Warehouse(spark, source_dir, as_of=as_of)
 
 
@@ -278,9 +279,7 @@ def kpi_slice(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def executive_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     w = warehouse(spark, source_dir)
-    return reporting.executive_scorecard(
-        w.revenue, w.kpi_revenue_leakage(), w.kpi_nrr(), w.kpi_churn_rate(), w.kpi_at_risk_revenue(), w.kpi_dso()
-    )
+    return reporting.executive_scorecard(w.revenue, w.calendar, w.kpi_at_risk_revenue(), w.kpi_dso())
 
 
 def revenue_to_date(spark: SparkSession, source_dir: str) -> DataFrame:

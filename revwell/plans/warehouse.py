@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from revwell.functions.dates import AS_OF, CALENDAR_END, CALENDAR_START
@@ -30,14 +31,38 @@ class Warehouse:
         calendar_start: dt.date = CALENDAR_START,
         calendar_end: dt.date = CALENDAR_END,
         ticket_grain: str = "day",
+        persist: bool = False,
     ):
         self.spark = spark
+        self.persist = persist
+        self._persisted: list[DataFrame] = []
         self.raw = RawSources(spark, source_dir)
         self.as_of = as_of
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
         self.ticket_grain = ticket_grain
 
+    def _hub(self, df: DataFrame) -> DataFrame:
+        """A table many branches read: computed once per run when ``persist`` is set.
+
+        Blocks spill to disk rather than fail, and lost blocks are recomputed
+        from lineage, so losing an executor costs time, not results.
+        """
+        if not self.persist:
+            return df
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(df)
+        return df
+
+    def _hub_load(self, load: LoadResult) -> LoadResult:
+        return LoadResult(self._hub(load.accepted), load.rejects)
+
+    def release(self) -> None:
+        """Drop the persisted tables of this warehouse."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
+
     # -- dimensions --------------------------------------------------------
     @cached_property
     def calendar(self) -> DataFrame:
@@ -51,7 +76,7 @@ class Warehouse:
     @cached_property
     def customers_load(self) -> LoadResult:
         r = self.raw
-        return dimensions.load_customers(r.customers, r.regions, r.account_managers)
+        return self._hub_load(dimensions.load_customers(r.customers, r.regions, r.account_managers))
 
     @property
     def customers(self) -> DataFrame:
@@ -61,7 +86,7 @@ class Warehouse:
     @cached_property
     def contracts_load(self) -> LoadResult:
         r = self.raw
-        return contracts.upsert_contracts(r.contracts, self.customers, r.products, r.account_managers)
+        return self._hub_load(contracts.upsert_contracts(r.contracts, self.customers, r.products, r.account_managers))
 
     @property
     def contracts(self) -> DataFrame:
@@ -69,7 +94,7 @@ class Warehouse:
 
     @cached_property
     def schedule(self) -> DataFrame:
-        return contracts.revenue_schedule(self.contracts, self.calendar)
+        return self._hub(contracts.revenue_schedule(self.contracts, self.calendar))
 
     @cached_property
     def billing_schedule(self) -> DataFrame:
@@ -77,12 +102,12 @@ class Warehouse:
 
     @cached_property
     def renewals(self) -> DataFrame:
-        return contracts.derive_renewals(self.contracts)
+        return self._hub(contracts.derive_renewals(self.contracts))
 
     # -- billing -----------------------------------------------------------
     @cached_property
     def invoices_load(self) -> LoadResult:
-        return billing.load_invoices(self.raw.invoices, self.contracts, self.customers)
+        return self._hub_load(billing.load_invoices(self.raw.invoices, self.contracts, self.customers))
 
     @property
     def invoices(self) -> DataFrame:
@@ -90,7 +115,7 @@ class Warehouse:
 
     @cached_property
     def payments_load(self) -> LoadResult:
-        return billing.payment_facts(self.raw.payments, self.invoices)
+        return self._hub_load(billing.payment_facts(self.raw.payments, self.invoices))
 
     @property
     def payments(self) -> DataFrame:
@@ -98,20 +123,22 @@ class Warehouse:
 
     @cached_property
     def settled_invoices(self) -> DataFrame:
-        return billing.settle_invoices(self.invoices, self.payments, self.contracts, self.as_of)
+        return self._hub(billing.settle_invoices(self.invoices, self.payments, self.contracts, self.as_of))
 
     # -- revenue, usage, tickets ------------------------------------------
     @cached_property
     def revenue(self) -> DataFrame:
-        return revenue.revenue_movements(self.schedule, self.renewals, self.settled_invoices, self.contracts, self.as_of)
+        return self._hub(
+            revenue.revenue_movements(self.schedule, self.renewals, self.settled_invoices, self.contracts, self.as_of)
+        )
 
     @cached_property
     def usage(self) -> DataFrame:
-        return telemetry.usage_rollup(self.raw.usage_events, self.contracts, self.raw.products)
+        return self._hub(telemetry.usage_rollup(self.raw.usage_events, self.contracts, self.raw.products))
 
     @cached_property
     def tickets_load(self) -> LoadResult:
-        return support.ticket_facts(self.raw.ticket_events)
+        return self._hub_load(support.ticket_facts(self.raw.ticket_events))
 
     @property
     def tickets(self) -> DataFrame:
