@@ -91,3 +91,17 @@ def sum_money(col: Column) -> Column:
 def sum_money_or_zero(col: Column) -> Column:
     """Sum of a money column as ``decimal(38,2)``; 0 over no rows."""
     return F.coalesce(F.sum(col).cast(MONEY_SUM), F.lit(0).cast(MONEY_SUM))
+
+
+def sql_exact_ratio(num: str, den: str, scale: int, num_scale: int = 2, den_scale: int = 2, precision: int = 10) -> str:
+    """The SQL (DuckDB) form of ``exact_ratio``: integer arithmetic in HUGEINT, rounded once."""
+    k = den_scale - num_scale + scale
+    n = f"CAST(({num}) * {10 ** num_scale} AS HUGEINT)"
+    d = f"CAST(({den}) * {10 ** den_scale} AS HUGEINT)"
+    if k >= 0:
+        n = f"({n} * {10 ** k})"
+    else:
+        d = f"({d} * {10 ** (-k)})"
+    q = f"(sign({n}) * sign({d}) * ((2 * abs({n}) + abs({d})) // (2 * abs({d}))))"
+    unit = "1" if scale == 0 else "0." + "0" * (scale - 1) + "1"
+    return f"CAST(CASE WHEN ({den}) <> 0 THEN CAST({q} AS DECIMAL(38,0)) * {unit} END AS DECIMAL({precision},{scale}))"

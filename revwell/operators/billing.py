@@ -142,3 +142,58 @@ def settle_invoices(invoices: DataFrame, payments: DataFrame, contracts: DataFra
         outstanding.alias("outstanding_amount"),
         status.alias("invoice_status"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for the billing jobs.
+def _with_contracts() -> str:
+    from revwell.operators.contracts import UPSERT_CONTRACTS_SQL
+    from revwell.operators.dimensions import LOAD_CUSTOMERS_SQL
+
+    return f"accepted_customers AS ({LOAD_CUSTOMERS_SQL}), accepted_contracts AS ({UPSERT_CONTRACTS_SQL})"
+
+
+LOAD_INVOICES_SQL = f"""
+WITH {_with_contracts()},
+d AS (SELECT DISTINCT * FROM invoices),
+ok AS (SELECT * FROM d WHERE invoice_id IN (SELECT invoice_id FROM d GROUP BY 1 HAVING COUNT(*) = 1))
+SELECT invoice_id, contract_id, customer_id, invoice_date, CAST(strftime(invoice_date, '%Y%m%d') AS INTEGER) AS date_id,
+       due_date, invoice_amount, billed_discount_amount
+FROM ok
+WHERE invoice_amount IS NOT NULL AND due_date IS NOT NULL AND invoice_amount >= 0 AND due_date >= invoice_date
+  AND contract_id IN (SELECT contract_id FROM accepted_contracts)
+  AND customer_id IN (SELECT customer_id FROM accepted_customers)
+"""
+
+PAYMENT_FACTS_SQL = rf"""
+WITH accepted_invoices AS ({LOAD_INVOICES_SQL}),
+d AS (SELECT DISTINCT * FROM payments),
+ok AS (SELECT * FROM d WHERE payment_id IN (SELECT payment_id FROM d GROUP BY 1 HAVING COUNT(*) = 1)),
+n AS (
+  SELECT ok.*, lower(regexp_replace(receipt_status, '^\s+|\s+$', '', 'g')) AS st,
+         i.invoice_amount AS inv_amount, i.invoice_date AS inv_date
+  FROM ok JOIN accepted_invoices i ON ok.invoice_id = i.invoice_id)
+SELECT payment_id, invoice_id, customer_id,
+  CASE WHEN st = 'settled' AND payment_amount >= inv_amount THEN 'Paid' WHEN st = 'settled' THEN 'Partial'
+       WHEN st = 'pending' THEN 'Pending' ELSE 'Failed' END AS payment_status,
+  CASE WHEN st = 'settled' THEN payment_date END AS payment_date,
+  CAST(CASE WHEN st = 'settled' THEN payment_amount ELSE 0 END AS DECIMAL(14,2)) AS payment_amount,
+  CAST(CASE WHEN st = 'settled' THEN payment_date - inv_date END AS INTEGER) AS days_to_pay
+FROM n
+WHERE st IN ('settled', 'pending', 'failed') AND NOT (st = 'settled' AND payment_date IS NULL)
+"""
+
+SETTLE_INVOICES_SQL = f"""
+WITH {_with_contracts()},
+inv AS ({LOAD_INVOICES_SQL}),
+pay AS ({PAYMENT_FACTS_SQL}),
+paid AS (SELECT invoice_id, SUM(payment_amount) AS paid FROM pay WHERE payment_status IN ('Paid', 'Partial') GROUP BY 1),
+s AS (
+  SELECT inv.*, CAST(COALESCE(paid.paid, 0) AS DECIMAL(38,2)) AS paid_amount, c.cancelled_flag
+  FROM inv LEFT JOIN paid USING (invoice_id) LEFT JOIN accepted_contracts c USING (contract_id))
+SELECT invoice_id, contract_id, customer_id, invoice_date, date_id, due_date, invoice_amount, billed_discount_amount,
+       paid_amount, CAST(GREATEST(invoice_amount - paid_amount, 0) AS DECIMAL(38,2)) AS outstanding_amount,
+       CASE WHEN COALESCE(cancelled_flag, false) AND paid_amount = 0 THEN 'Cancelled'
+            WHEN paid_amount >= invoice_amount THEN 'Paid'
+            WHEN due_date < DATE '2025-12-31' THEN 'Overdue' ELSE 'Open' END AS invoice_status
+FROM s
+"""

@@ -308,3 +308,119 @@ def coverage_spells(contracts: DataFrame) -> DataFrame:
         "net_value",
         F.datediff("spell_start", F.lag("spell_end").over(ws)).cast("int").alias("gap_days_before"),
     )
+
+
+# Reference SQL (DuckDB, raw tables as views) for the contract jobs.  Each
+# builds on the accepted customers and the current, validated contracts.
+def _with_customers() -> str:
+    from revwell.operators.dimensions import LOAD_CUSTOMERS_SQL
+
+    return f"accepted_customers AS ({LOAD_CUSTOMERS_SQL})"
+
+
+UPSERT_CONTRACTS_SQL = rf"""
+WITH {_with_customers()},
+d AS (SELECT DISTINCT * FROM contracts),
+top_version AS (SELECT d.* FROM d JOIN (SELECT contract_id, MAX(version) AS v FROM d GROUP BY 1) m
+                ON d.contract_id = m.contract_id AND d.version = m.v),
+top_row AS (SELECT t.* FROM top_version t JOIN (SELECT contract_id, MAX(updated_at) AS u FROM top_version GROUP BY 1) m
+            ON t.contract_id = m.contract_id AND t.updated_at = m.u),
+cur AS (SELECT * FROM top_row WHERE contract_id IN (SELECT contract_id FROM top_row GROUP BY 1 HAVING COUNT(*) = 1))
+SELECT contract_id, version, customer_id, product_id, account_manager_id, contract_start_date, contract_end_date,
+       contract_term_months, contract_value, discount_percent, net_contract_value, price_factor,
+       CASE lower(regexp_replace(billing_frequency, '^\s+|\s+$', '', 'g'))
+         WHEN 'monthly' THEN 'Monthly' WHEN 'quarterly' THEN 'Quarterly' WHEN 'annual' THEN 'Annual' END AS billing_frequency,
+       auto_renew_flag, cancelled_flag, licensed_seats, created_at
+FROM cur
+WHERE discount_percent IS NOT NULL AND net_contract_value IS NOT NULL AND billing_frequency IS NOT NULL
+  AND auto_renew_flag IS NOT NULL
+  AND customer_id IN (SELECT customer_id FROM accepted_customers)
+  AND product_id IN (SELECT product_id FROM products)
+  AND (account_manager_id IS NULL OR account_manager_id IN (SELECT account_manager_id FROM account_managers))
+  AND contract_end_date > contract_start_date AND contract_term_months >= 1
+  AND contract_value >= 0 AND net_contract_value >= 0 AND discount_percent BETWEEN 0 AND 100
+  AND lower(regexp_replace(billing_frequency, '^\s+|\s+$', '', 'g')) IN ('monthly', 'quarterly', 'annual')
+"""
+
+CONTRACT_STATUS_SQL = f"""
+SELECT contract_id,
+  CASE WHEN cancelled_flag THEN 'Cancelled'
+       WHEN contract_end_date < DATE '2025-12-31' THEN 'Expired'
+       WHEN contract_end_date <= DATE '2025-12-31' + INTERVAL 90 DAY THEN 'Pending Renewal'
+       ELSE 'Active' END AS contract_status
+FROM ({UPSERT_CONTRACTS_SQL})
+"""
+
+DERIVE_RENEWALS_SQL = f"""
+WITH c AS ({UPSERT_CONTRACTS_SQL}),
+p AS (
+  SELECT contract_id AS previous_contract_id,
+         LEAD(contract_id) OVER w AS renewed_contract_id,
+         customer_id, contract_end_date AS renewal_date, net_contract_value AS prev,
+         LEAD(net_contract_value) OVER w AS nxt,
+         LEAD(contract_term_months) OVER w AS renewal_term_months
+  FROM c WINDOW w AS (PARTITION BY customer_id ORDER BY contract_start_date, contract_id))
+SELECT previous_contract_id, renewed_contract_id, customer_id, renewal_date,
+  CASE WHEN renewed_contract_id IS NULL THEN 'Churned' WHEN nxt > prev * 1.1 THEN 'Upsold'
+       WHEN nxt < prev * 0.9 THEN 'Downgraded' ELSE 'Renewed' END AS renewal_status,
+  CAST(COALESCE(nxt, 0) AS DECIMAL(14,2)) AS renewal_amount,
+  CAST(prev AS DECIMAL(14,2)) AS previous_contract_value, CAST(nxt AS DECIMAL(14,2)) AS renewed_contract_value,
+  CAST(renewal_term_months AS INTEGER) AS renewal_term_months
+FROM p
+"""
+
+REVENUE_SCHEDULE_SQL = f"""
+WITH c AS ({UPSERT_CONTRACTS_SQL}),
+x AS (
+  SELECT *, (year(contract_end_date) * 12 + month(contract_end_date))
+            - (year(contract_start_date) * 12 + month(contract_start_date)) AS span,
+         CAST(net_contract_value * 100 AS HUGEINT) AS net_cents
+  FROM c),
+y AS (SELECT *, span - CASE WHEN day(contract_end_date) < day(contract_start_date) THEN 1 ELSE 0 END + 1 AS parts FROM x),
+r AS (
+  SELECT y.*, CAST(p.period AS INTEGER) AS period,
+         CAST(date_trunc('month', contract_start_date) + to_months(CAST(p.period AS INTEGER)) AS DATE) AS month_first
+  FROM y, (SELECT UNNEST(range(0, y.span + 1)) AS period) p)
+SELECT contract_id, period, CAST(strftime(month_first, '%Y%m%d') AS INTEGER) AS date_id,
+       customer_id, product_id, account_manager_id,
+       CAST(CAST((2 * net_cents + parts) // (2 * parts) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(14,2)) AS monthly_revenue
+FROM r WHERE month_first BETWEEN DATE '2021-01-01' AND DATE '2025-12-31'
+"""
+
+BILLING_SCHEDULE_SQL = f"""
+WITH c AS ({UPSERT_CONTRACTS_SQL}),
+x AS (
+  SELECT *, CASE billing_frequency WHEN 'Monthly' THEN 1 WHEN 'Quarterly' THEN 3 ELSE 12 END AS step,
+         (year(contract_end_date) * 12 + month(contract_end_date))
+         - (year(contract_start_date) * 12 + month(contract_start_date)) AS span,
+         CAST(net_contract_value * 100 AS HUGEINT) AS net_cents
+  FROM c),
+a AS (
+  SELECT *, CASE billing_frequency
+              WHEN 'Monthly' THEN CAST(CAST((2 * net_cents + 12) // 24 AS DECIMAL(18,0)) * 0.01 AS DECIMAL(14,2))
+              WHEN 'Quarterly' THEN CAST(CAST((2 * net_cents + 4) // 8 AS DECIMAL(18,0)) * 0.01 AS DECIMAL(14,2))
+              ELSE CAST(net_contract_value AS DECIMAL(14,2)) END AS invoice_amount
+  FROM x),
+r AS (
+  SELECT a.*, CAST(p.period AS INTEGER) AS period,
+         CAST(date_trunc('month', contract_start_date) + to_months(CAST(p.period * step AS INTEGER)) AS DATE) AS invoice_date
+  FROM a, (SELECT UNNEST(range(0, a.span // a.step + 1)) AS period) p)
+SELECT contract_id, period, customer_id, invoice_date, CAST(invoice_date + INTERVAL 30 DAY AS DATE) AS due_date,
+       CAST(strftime(invoice_date, '%Y%m%d') AS INTEGER) AS date_id, invoice_amount,
+       CAST(ROUND(invoice_amount * discount_percent * 0.01, 2) AS DECIMAL(14,2)) AS billed_discount_amount
+FROM r WHERE invoice_date BETWEEN DATE '2021-01-01' AND DATE '2025-12-31'
+"""
+
+PRICE_CONTRACTS_SQL = f"""
+WITH c AS ({UPSERT_CONTRACTS_SQL}),
+p AS (
+  SELECT c.*, CAST(ROUND(pr.list_price * (CASE contract_term_months WHEN 24 THEN 2.00 WHEN 12 THEN 1.00 ELSE 0.60 END)
+                         * c.price_factor, 2) AS DECIMAL(14,2)) AS priced_value
+  FROM c JOIN products pr USING (product_id))
+SELECT contract_id, priced_value,
+       CAST(ROUND(priced_value * (100 - discount_percent) * 0.01, 2) AS DECIMAL(14,2)) AS priced_net,
+       CAST(contract_start_date + to_months(contract_term_months) AS DATE) AS priced_end_date,
+       CAST(contract_value - priced_value AS DECIMAL(15,2)) AS value_gap,
+       CAST(net_contract_value - ROUND(priced_value * (100 - discount_percent) * 0.01, 2) AS DECIMAL(15,2)) AS net_gap
+FROM p
+"""

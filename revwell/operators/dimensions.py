@@ -178,3 +178,23 @@ def load_customers(customers: DataFrame, regions: DataFrame, managers: DataFrame
     )
     accepted = c.where(F.col("_rule").isNull()).select(*CUSTOMER_COLUMNS)
     return LoadResult(accepted, reject_rows(c, "customers", "customer_id"))
+
+
+# Reference SQL (DuckDB, raw tables as views): the accepted customers.
+LOAD_CUSTOMERS_SQL = r"""
+WITH d AS (SELECT DISTINCT * FROM customers),
+conflicts AS (SELECT customer_id FROM d GROUP BY customer_id HAVING COUNT(*) > 1),
+cleaned AS (
+  SELECT customer_id,
+         regexp_replace(customer_name, '^\s+|\s+$', '', 'g') AS customer_name,
+         CASE replace(lower(regexp_replace(customer_segment, '^\s+|\s+$', '', 'g')), ' ', '-')
+           WHEN 'enterprise' THEN 'Enterprise' WHEN 'mid-market' THEN 'Mid-Market' WHEN 'smb' THEN 'SMB'
+           ELSE regexp_replace(customer_segment, '^\s+|\s+$', '', 'g') END AS customer_segment,
+         industry, employee_count, annual_revenue_band, region_id, account_manager_id, signup_date
+  FROM d WHERE customer_id NOT IN (SELECT customer_id FROM conflicts))
+SELECT * FROM cleaned
+WHERE length(customer_name) <= 150 AND length(customer_segment) <= 50
+  AND region_id IN (SELECT region_id FROM regions)
+  AND (account_manager_id IS NULL OR account_manager_id IN (SELECT account_manager_id FROM account_managers))
+  AND (employee_count IS NULL OR employee_count >= 0)
+"""

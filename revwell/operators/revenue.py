@@ -77,3 +77,40 @@ def revenue_movements(
         F.when(F.coalesce(churned, F.lit(False)), rev).otherwise(zero).cast(MONEY).alias("churned_revenue"),
         F.coalesce(F.col("_leak"), F.lit(0)).cast(MONEY_SUM).alias("leakage_amount"),
     )
+
+
+def _revenue_movements_sql() -> str:
+    from revwell.operators.billing import SETTLE_INVOICES_SQL
+    from revwell.operators.contracts import DERIVE_RENEWALS_SQL, REVENUE_SCHEDULE_SQL, UPSERT_CONTRACTS_SQL
+
+    return f"""
+WITH sched AS ({REVENUE_SCHEDULE_SQL}),
+ren AS ({DERIVE_RENEWALS_SQL}),
+inv AS ({SETTLE_INVOICES_SQL}),
+con AS ({UPSERT_CONTRACTS_SQL}),
+last AS (SELECT contract_id, MAX(period) AS last_period FROM sched GROUP BY 1),
+first_rev AS (SELECT contract_id, monthly_revenue AS next_rev FROM sched WHERE period = 0),
+leak AS (SELECT contract_id, CAST(strftime(date_trunc('month', invoice_date), '%Y%m%d') AS INTEGER) AS date_id,
+                SUM(outstanding_amount) AS leak
+         FROM inv WHERE invoice_status = 'Overdue' GROUP BY 1, 2),
+r AS (
+  SELECT s.*, (s.period = l.last_period) AS is_last, ren.renewed_contract_id, ren.renewal_status,
+         COALESCE(f.next_rev, 0) - s.monthly_revenue AS step, con.contract_end_date, leak.leak
+  FROM sched s JOIN last l USING (contract_id)
+  LEFT JOIN ren ON ren.previous_contract_id = s.contract_id
+  LEFT JOIN first_rev f ON f.contract_id = ren.renewed_contract_id
+  LEFT JOIN con ON con.contract_id = s.contract_id
+  LEFT JOIN leak ON leak.contract_id = s.contract_id AND leak.date_id = s.date_id)
+SELECT contract_id, date_id, customer_id, product_id, account_manager_id,
+  CAST(monthly_revenue AS DECIMAL(14,2)) AS recognized_revenue,
+  CAST(CASE WHEN is_last AND renewed_contract_id IS NOT NULL AND step > 0 THEN step ELSE 0 END AS DECIMAL(14,2)) AS expansion_revenue,
+  CAST(CASE WHEN is_last AND renewed_contract_id IS NOT NULL AND step < 0 THEN -step ELSE 0 END AS DECIMAL(14,2)) AS contraction_revenue,
+  CAST(CASE WHEN is_last AND renewal_status = 'Churned' AND contract_end_date <= DATE '2025-12-31'
+            THEN monthly_revenue ELSE 0 END AS DECIMAL(14,2)) AS churned_revenue,
+  CAST(COALESCE(leak, 0) AS DECIMAL(38,2)) AS leakage_amount
+FROM r
+"""
+
+
+# Reference SQL (DuckDB, raw tables as views): the monthly revenue fact.
+REVENUE_MOVEMENTS_SQL = _revenue_movements_sql()

@@ -29,7 +29,9 @@ def unique_events(events: DataFrame) -> DataFrame:
 def capped_percent(num: Column, den: Column) -> Column:
     """100 x num / den, capped at 100, two places half away from zero; null on a zero denominator."""
     ratio = exact_ratio(num * F.lit(100), den, 2, 0, 0, precision=38)
-    return F.least(ratio, F.lit(100).cast(DecimalType(38, 2))).cast(DecimalType(5, 2))
+    # least() skips nulls, so keep a missing ratio null explicitly.
+    capped = F.least(ratio, F.lit(100).cast(DecimalType(38, 2)))
+    return F.when(ratio.isNotNull(), capped).cast(DecimalType(5, 2))
 
 
 def monthly_usage_groups(events: DataFrame) -> DataFrame:
@@ -159,3 +161,61 @@ def usage_late_arrivals(events: DataFrame, close_day: int = 3) -> DataFrame:
         exact_ratio(F.col("late_events"), F.col("events"), 4, 0, 0).alias("late_share"),
         F.col("max_delay_days").cast("int"),
     )
+
+
+def _usage_rollup_sql() -> str:
+    from revwell.operators.contracts import UPSERT_CONTRACTS_SQL
+
+    def capped(num: str, den: str) -> str:
+        q = f"(({num}) * 20000 + ({den})) // (2 * ({den}))"
+        return f"CAST(CASE WHEN ({den}) > 0 THEN LEAST(CAST({q} AS DECIMAL(38,0)) * 0.01, 100) END AS DECIMAL(5,2))"
+
+    return rf"""
+WITH c AS ({UPSERT_CONTRACTS_SQL}),
+ev AS (SELECT DISTINCT * FROM usage_events),
+g AS (
+  SELECT customer_id, product_id, CAST(date_trunc('month', event_ts) AS DATE) AS m,
+         COUNT(DISTINCT user_id) AS au,
+         COUNT(*) FILTER (WHERE lower(regexp_replace(event_type, '^\s+|\s+$', '', 'g')) = 'login') AS lc,
+         COUNT(DISTINCT feature) AS nf
+  FROM ev GROUP BY 1, 2, 3),
+seats AS (
+  SELECT g.customer_id, g.product_id, g.m, SUM(c.licensed_seats) AS seats
+  FROM g JOIN c ON c.customer_id = g.customer_id AND c.product_id = g.product_id
+   AND g.m BETWEEN CAST(date_trunc('month', c.contract_start_date) AS DATE) AND CAST(date_trunc('month', c.contract_end_date) AS DATE)
+  GROUP BY 1, 2, 3)
+SELECT g.customer_id, g.product_id, CAST(strftime(g.m, '%Y%m%d') AS INTEGER) AS date_id,
+       CAST(g.au AS INTEGER) AS active_users, CAST(g.lc AS INTEGER) AS login_count,
+       {capped('g.nf', 'p.feature_count')} AS feature_adoption_rate,
+       {capped('g.au', 's.seats')} AS utilization_score
+FROM g LEFT JOIN seats s ON s.customer_id = g.customer_id AND s.product_id = g.product_id AND s.m = g.m
+LEFT JOIN products p ON p.product_id = g.product_id
+"""
+
+
+# Reference SQL (DuckDB, raw tables as views) for the telemetry jobs.
+USAGE_ROLLUP_SQL = _usage_rollup_sql()
+
+DAILY_ACTIVE_USERS_SQL = """
+SELECT product_id, CAST(event_ts AS DATE) AS activity_date, COUNT(DISTINCT user_id) AS active_users,
+       COUNT(DISTINCT customer_id) AS active_customers, COUNT(DISTINCT event_id) AS events
+FROM usage_events GROUP BY 1, 2
+"""
+
+FEATURE_ADOPTION_SQL = """
+SELECT product_id, feature, CAST(year(event_ts) AS INTEGER) AS year_number, CAST(month(event_ts) AS INTEGER) AS month_number,
+       COUNT(DISTINCT customer_id) AS customers_using, COUNT(DISTINCT user_id) AS users, COUNT(DISTINCT event_id) AS uses
+FROM usage_events WHERE feature IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+USAGE_LATE_ARRIVALS_SQL = """
+WITH e AS (
+  SELECT DISTINCT event_id, event_ts, ingested_at,
+         ingested_at >= CAST(CAST(date_trunc('month', event_ts) AS DATE) + INTERVAL 1 MONTH + INTERVAL 2 DAY AS TIMESTAMP) AS late
+  FROM usage_events)
+SELECT CAST(year(event_ts) AS INTEGER) AS year_number, CAST(month(event_ts) AS INTEGER) AS month_number,
+       COUNT(*) AS events, COUNT(*) FILTER (WHERE late) AS late_events,
+       CAST(CAST((COUNT(*) FILTER (WHERE late)) * 20000 + COUNT(*) AS HUGEINT) // (2 * COUNT(*)) * 0.0001 AS DECIMAL(10,4)) AS late_share,
+       CAST(MAX(CASE WHEN late THEN floor((epoch(ingested_at) - epoch(event_ts)) / 86400) END) AS INTEGER) AS max_delay_days
+FROM e GROUP BY 1, 2
+"""
