@@ -177,3 +177,55 @@ def kpi_customer_health(scores: DataFrame, calendar: DataFrame) -> DataFrame:
     return with_calendar_month(scores, calendar).select(
         *MONTH, "customer_id", F.col("customer_health_score").cast(DecimalType(5, 2))
     )
+
+
+def _kpi_sql() -> dict[str, str]:
+    from revwell.functions.decimals import sql_exact_ratio as ratio
+    from revwell.operators.billing import PAYMENT_FACTS_SQL
+    from revwell.operators.contracts import DERIVE_RENEWALS_SQL, UPSERT_CONTRACTS_SQL
+    from revwell.operators.revenue import REVENUE_MOVEMENTS_SQL
+
+    sums = f"""
+WITH r AS ({REVENUE_MOVEMENTS_SQL}),
+s AS (
+  SELECT CAST(date_id // 10000 AS INTEGER) AS year_number, CAST(date_id // 100 % 100 AS INTEGER) AS month_number,
+         CAST(SUM(recognized_revenue) AS DECIMAL(38,2)) AS rec, CAST(SUM(expansion_revenue) AS DECIMAL(38,2)) AS exp,
+         CAST(SUM(contraction_revenue) AS DECIMAL(38,2)) AS con, CAST(SUM(churned_revenue) AS DECIMAL(38,2)) AS chu,
+         CAST(SUM(leakage_amount) AS DECIMAL(38,2)) AS leak
+  FROM r WHERE date_id BETWEEN 20210101 AND 20251231 GROUP BY 1, 2)"""
+    return {
+        "kpi_revenue_leakage": sums
+        + """
+SELECT year_number, month_number, rec, exp, con, chu, leak,
+       CAST(con + chu + leak AS DECIMAL(38,2)), CAST(rec + exp AS DECIMAL(38,2)) FROM s""",
+        "kpi_nrr": sums
+        + f"""
+SELECT year_number, month_number, rec, exp, con, chu, {ratio('rec + exp - con - chu', 'rec', 4)} FROM s""",
+        "kpi_churn_rate": sums
+        + f"""
+SELECT year_number, month_number, rec, chu, {ratio('chu', 'rec', 4)} FROM s""",
+        "kpi_gross_renewal_rate": f"""
+WITH r AS ({DERIVE_RENEWALS_SQL}),
+s AS (SELECT CAST(year(renewal_date) AS INTEGER) AS y, CAST(month(renewal_date) AS INTEGER) AS m,
+             CAST(SUM(previous_contract_value) AS DECIMAL(38,2)) AS renewable,
+             CAST(SUM(COALESCE(renewed_contract_value, 0)) AS DECIMAL(38,2)) AS renewed
+      FROM r GROUP BY 1, 2)
+SELECT y, m, renewable, renewed, {ratio('renewed', 'renewable', 4)} FROM s""",
+        "kpi_discount_rate": f"""
+WITH c AS ({UPSERT_CONTRACTS_SQL}),
+s AS (SELECT CAST(year(contract_start_date) AS INTEGER) AS y, CAST(month(contract_start_date) AS INTEGER) AS m,
+             SUM(discount_percent) AS d_sum, COUNT(discount_percent) AS d_n,
+             SUM(contract_value * discount_percent) AS vd, CAST(SUM(contract_value) AS DECIMAL(38,2)) AS v
+      FROM c GROUP BY 1, 2)
+SELECT y, m, {ratio('d_sum', 'd_n', 2, 2, 0, 7)}, {ratio('vd', 'v', 2, 4, 2, 7)}, v FROM s""",
+        "kpi_dso": f"""
+WITH p AS ({PAYMENT_FACTS_SQL}),
+s AS (SELECT CAST(year(payment_date) AS INTEGER) AS y, CAST(month(payment_date) AS INTEGER) AS m,
+             CAST(SUM(payment_amount) AS DECIMAL(38,2)) AS total, SUM(payment_amount * days_to_pay) AS w
+      FROM p WHERE payment_status = 'Paid' AND payment_date IS NOT NULL GROUP BY 1, 2)
+SELECT y, m, total, {ratio('w', 'total', 2, 2, 2, 7)} FROM s""",
+    }
+
+
+# Reference SQL (DuckDB, raw tables as views) of the revenue, renewal, discount and DSO KPIs.
+KPI_SQL = _kpi_sql()

@@ -246,3 +246,97 @@ def health_score(signals: DataFrame, weights: tuple[int, int, int, int] = HEALTH
 
 def as_decimal(c: Column, precision: int, scale: int) -> Column:
     return c.cast(DecimalType(precision, scale))
+
+
+def _signals_sql() -> dict[str, str]:
+    from revwell.functions.decimals import sql_exact_ratio as ratio
+    from revwell.operators.billing import PAYMENT_FACTS_SQL, SETTLE_INVOICES_SQL
+    from revwell.operators.contracts import DERIVE_RENEWALS_SQL
+    from revwell.operators.revenue import REVENUE_MOVEMENTS_SQL
+    from revwell.operators.support import TICKET_FACTS_SQL
+    from revwell.operators.telemetry import USAGE_ROLLUP_SQL
+
+    base = f"""
+WITH rev AS ({REVENUE_MOVEMENTS_SQL}),
+u AS (SELECT customer_id, date_id, SUM(utilization_score) AS us, COUNT(utilization_score) AS un, COUNT(*) AS ur
+      FROM ({USAGE_ROLLUP_SQL}) GROUP BY 1, 2),
+p AS (SELECT pf.customer_id, i.date_id,
+             MAX(CASE WHEN pf.payment_status IN ('Pending', 'Failed') OR i.invoice_status = 'Overdue' THEN 1 ELSE 0 END) AS pflag,
+             SUM(COALESCE(pf.days_to_pay, 0)) AS pd, COUNT(*) AS pn
+      FROM ({PAYMENT_FACTS_SQL}) pf JOIN ({SETTLE_INVOICES_SQL}) i ON pf.invoice_id = i.invoice_id GROUP BY 1, 2),
+s AS (SELECT customer_id, date_id, COUNT(*) AS tc,
+             MAX(CASE WHEN ticket_priority IN ('High', 'Critical') OR escalation_flag THEN 1 ELSE 0 END) AS srisk,
+             MAX(CASE WHEN escalation_flag THEN 1 ELSE 0 END) AS sesc
+      FROM ({TICKET_FACTS_SQL}) GROUP BY 1, 2),
+ren AS ({DERIVE_RENEWALS_SQL}),
+keys AS (SELECT DISTINCT customer_id, date_id, CAST(strptime(CAST(date_id AS VARCHAR), '%Y%m%d') AS DATE) AS d FROM rev),
+rf AS (SELECT k.customer_id, k.date_id,
+              CASE WHEN EXISTS (SELECT 1 FROM ren r WHERE r.customer_id = k.customer_id
+                                AND r.renewal_date BETWEEN k.d AND k.d + INTERVAL 90 DAY) THEN 1 ELSE 0 END AS uf
+       FROM keys k),
+j AS (
+  SELECT rev.contract_id, rev.date_id, rev.customer_id, rev.recognized_revenue,
+         u.us, u.un, u.ur, p.pflag, p.pd, p.pn, s.tc, s.srisk, s.sesc, rf.uf
+  FROM rev LEFT JOIN u ON u.customer_id = rev.customer_id AND u.date_id = rev.date_id
+  LEFT JOIN p ON p.customer_id = rev.customer_id AND p.date_id = rev.date_id
+  LEFT JOIN s ON s.customer_id = rev.customer_id AND s.date_id = rev.date_id
+  LEFT JOIN rf ON rf.customer_id = rev.customer_id AND rf.date_id = rev.date_id),
+f AS (
+  SELECT j.*,
+    CASE WHEN un > 0 AND us < 50 * un THEN 1 ELSE 0 END AS low_usage_flag,
+    COALESCE(pflag, 0) AS payment_risk_flag,
+    CASE WHEN tc >= 2 OR srisk = 1 THEN 1 ELSE 0 END AS support_risk_flag,
+    COALESCE(uf, 0) AS upcoming_renewal_flag,
+    CASE WHEN ur IS NULL THEN 50 ELSE CAST(COALESCE(us, 0) * 100 AS HUGEINT) END AS u_num,
+    CASE WHEN ur IS NULL THEN 1 ELSE CAST(ur AS HUGEINT) * 100 END AS u_den,
+    CASE WHEN tc IS NULL THEN 100 ELSE GREATEST(0, 100 - 5 * tc - 15 * sesc) END AS s_score,
+    CASE WHEN pn IS NULL THEN 100 ELSE GREATEST(0, 100 * pn - 2 * pd - 20 * pflag * pn) END AS p_num,
+    CASE WHEN pn IS NULL THEN 1 ELSE pn END AS p_den,
+    CASE WHEN uf = 1 THEN 70 ELSE 100 END AS r_score
+  FROM j),
+h AS (
+  SELECT f.*, CAST(35 * u_num * p_den + 25 * p_num * u_den + (20 * s_score + 20 * r_score) * u_den * p_den AS HUGEINT) AS hn,
+         CAST(u_den * p_den AS HUGEINT) AS hd
+  FROM f)"""
+    return {
+        "risk_flags": base
+        + """
+SELECT contract_id, date_id, customer_id, recognized_revenue, CAST(low_usage_flag AS INTEGER), CAST(payment_risk_flag AS INTEGER),
+       CAST(support_risk_flag AS INTEGER), CAST(upcoming_renewal_flag AS INTEGER),
+       CAST(low_usage_flag + payment_risk_flag + support_risk_flag + upcoming_renewal_flag AS INTEGER)
+FROM f""",
+        "health_components": base
+        + f"""
+SELECT contract_id, date_id, customer_id, {ratio('u_num', 'u_den', 4, 0, 0, 9)}, {ratio('s_score', '1', 4, 0, 0, 9)},
+       {ratio('p_num', 'p_den', 4, 0, 0, 9)}, {ratio('r_score', '1', 4, 0, 0, 9)}
+FROM f""",
+        "kpi_customer_health": base
+        + """
+SELECT CAST(date_id // 10000 AS INTEGER), CAST(date_id // 100 % 100 AS INTEGER), customer_id,
+       CAST(CAST((2 * hn + hd) // (2 * hd) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2))
+FROM h""",
+        "kpi_at_risk_revenue": base
+        + f""",
+m AS (SELECT CAST(date_id // 10000 AS INTEGER) AS y, CAST(date_id // 100 % 100 AS INTEGER) AS mo,
+             CAST(SUM(recognized_revenue) AS DECIMAL(38,2)) AS total,
+             CAST(SUM(CASE WHEN low_usage_flag + payment_risk_flag + support_risk_flag + upcoming_renewal_flag >= 2
+                           THEN recognized_revenue ELSE 0 END) AS DECIMAL(38,2)) AS at_risk
+      FROM f GROUP BY 1, 2)
+SELECT y, mo, total, at_risk, {ratio('at_risk', 'total', 4)} FROM m""",
+        "renewal_signals": base
+        + """
+SELECT customer_id, date_id, CAST(uf AS INTEGER) FROM rf""",
+        "usage_signals": base
+        + f"""
+SELECT customer_id, date_id, {ratio('us', 'un', 4, 2, 0, 9)}, {ratio('COALESCE(us, 0)', 'ur', 4, 2, 0, 9)} FROM u""",
+        "payment_signals": base
+        + f"""
+SELECT customer_id, date_id, CAST(pflag AS INTEGER), {ratio('pd', 'pn', 4, 0, 0, 9)} FROM p""",
+        "support_signals": base
+        + """
+SELECT customer_id, date_id, tc, CAST(srisk AS INTEGER), CAST(sesc AS INTEGER) FROM s""",
+    }
+
+
+# Reference SQL (DuckDB, raw tables as views) of the signals, risk flags, health and at-risk revenue.
+SIGNALS_SQL = _signals_sql()

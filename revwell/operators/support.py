@@ -110,3 +110,38 @@ def ticket_facts(events: DataFrame) -> LoadResult:
     come from the latest closed event when the ticket's status is Closed.
     """
     return finish_tickets(fold_ticket_states(unique_ticket_events(events)))
+
+
+# Reference SQL (DuckDB, raw tables as views): one fact row per ticket.
+TICKET_FACTS_SQL = r"""
+WITH e AS (SELECT DISTINCT * FROM ticket_events),
+n AS (
+  SELECT *, lower(regexp_replace(event_type, '^\s+|\s+$', '', 'g')) AS kind,
+    CASE lower(regexp_replace(ticket_status, '^\s+|\s+$', '', 'g'))
+      WHEN 'open' THEN 'Open' WHEN 'in progress' THEN 'In Progress' WHEN 'resolved' THEN 'Resolved' WHEN 'closed' THEN 'Closed' END AS st,
+    CASE lower(regexp_replace(ticket_priority, '^\s+|\s+$', '', 'g'))
+      WHEN 'low' THEN 'Low' WHEN 'medium' THEN 'Medium' WHEN 'high' THEN 'High' WHEN 'critical' THEN 'Critical' END AS pr,
+    CAST(epoch_us(event_ts) AS HUGEINT) * 1000000000000 + ticket_event_id AS ord
+  FROM e),
+g AS (
+  SELECT ticket_id,
+    arg_min({'cust': customer_id, 'cat': issue_category, 'ts': event_ts}, ord) FILTER (WHERE kind = 'opened') AS o,
+    arg_min({'cust': customer_id, 'cat': issue_category, 'ts': event_ts}, ord) AS f,
+    arg_max(st, ord) FILTER (WHERE st IS NOT NULL) AS status,
+    arg_max(pr, ord) FILTER (WHERE pr IS NOT NULL) AS priority,
+    arg_max(event_ts, ord) FILTER (WHERE kind = 'closed') AS closed_ts,
+    COALESCE(bool_or(kind = 'escalated'), false) AS esc,
+    arg_max(satisfaction_score, ord) FILTER (WHERE kind = 'rated' AND satisfaction_score IS NOT NULL) AS sat
+  FROM n GROUP BY ticket_id),
+t AS (SELECT *, COALESCE(o, f) AS origin FROM g)
+SELECT ticket_id, origin.cust AS customer_id, CAST(strftime(CAST(origin.ts AS DATE), '%Y%m%d') AS INTEGER) AS date_id,
+  CAST(origin.ts AS DATE) AS ticket_created_date,
+  CASE WHEN status = 'Closed' THEN CAST(closed_ts AS DATE) END AS ticket_closed_date,
+  priority AS ticket_priority, status AS ticket_status, origin.cat AS issue_category,
+  CAST(CASE WHEN status = 'Closed' AND closed_ts IS NOT NULL THEN
+    CAST((2 * (epoch_us(closed_ts) - epoch_us(origin.ts)) * 100 + 3600000000) // 7200000000 AS DECIMAL(38,0)) * 0.01
+  END AS DECIMAL(10,2)) AS resolution_time_hours,
+  esc AS escalation_flag, CAST(sat AS DECIMAL(4,2)) AS satisfaction_score
+FROM t
+WHERE NOT COALESCE(closed_ts < origin.ts, false) AND NOT COALESCE(sat > 10, false)
+"""

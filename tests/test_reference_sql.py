@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from revwell.operators import billing, contracts, dimensions, revenue, telemetry
+from revwell.operators import billing, contracts, dimensions, kpis, revenue, signals, support, telemetry
 from revwell.plans import jobs
 from revwell.sources.schemas import RAW_TABLES
 
@@ -28,6 +28,9 @@ CASES = {
     "daily_active_users": telemetry.DAILY_ACTIVE_USERS_SQL,
     "feature_adoption": telemetry.FEATURE_ADOPTION_SQL,
     "usage_late_arrivals": telemetry.USAGE_LATE_ARRIVALS_SQL,
+    "ticket_facts": support.TICKET_FACTS_SQL,
+    **kpis.KPI_SQL,
+    **signals.SIGNALS_SQL,
 }
 
 
