@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from revwell.functions.dates import AS_OF, date_key, key_to_date, lit_date
-from revwell.functions.decimals import MONEY_SUM, exact_ratio, sum_money_or_zero
+from revwell.functions.decimals import MONEY_SUM, exact_ratio
 from revwell.operators.billing import collected
 
 
@@ -151,14 +151,26 @@ def customer_timeline(
         .unionByName(part(tickets, "ticket", F.col("ticket_created_date"), "ticket_id", None))
         .unionByName(part(renewals, "renewal", F.col("renewal_date"), "previous_contract_id", F.col("renewal_amount")))
     )
-    w = Window.partitionBy("customer_id").orderBy("event_date", "_kind_order", "source_id")
-    return events.select(
-        "customer_id",
-        F.row_number().over(w).cast("long").alias("event_seq"),
-        "event_date",
-        "event_type",
-        "source_id",
-        "amount",
+    # Number events in two steps so no task holds a whole customer: rank within
+    # (customer, day), then add the customer's events on earlier days, from a
+    # table of one count per customer-day.
+    within_day = Window.partitionBy("customer_id", "event_date").orderBy("_kind_order", "source_id")
+    per_day = events.groupBy("customer_id", "event_date").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("customer_id").orderBy("event_date").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select(
+        "customer_id", "event_date", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+    )
+    return (
+        events.withColumn("_rank", F.row_number().over(within_day))
+        .join(offsets, ["customer_id", "event_date"])
+        .select(
+            "customer_id",
+            (F.col("_offset") + F.col("_rank")).cast("long").alias("event_seq"),
+            "event_date",
+            "event_type",
+            "source_id",
+            "amount",
+        )
     )
 
 

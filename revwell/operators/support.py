@@ -28,11 +28,6 @@ TICKET_COLUMNS = (
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def unique_ticket_events(events: DataFrame) -> DataFrame:
-    """Ticket events with repeats (same ``ticket_event_id``) counted once."""
-    return events.dropDuplicates(["ticket_event_id"])
-
-
 def _latest(value: Column, when: Column | None = None) -> Column:
     """The value on the latest event (by event time, then id), optionally among events where ``when`` holds."""
     order = F.struct("event_ts", "ticket_event_id")
@@ -47,8 +42,9 @@ def _earliest(value: Column, when: Column | None = None) -> Column:
 def fold_ticket_states(events: DataFrame) -> DataFrame:
     """Per ticket, the state the event log implies (before any rule is applied).
 
-    ``events`` must hold each event once.  This is an algebraic aggregate
-    (min/max by event time), so it can be recomputed for any set of tickets.
+    Every measure is a min or max by (event time, event id) or an "any", so a
+    repeated event cannot change it and no de-duplication shuffle is needed.
+    It is an algebraic aggregate, so it can be recomputed for any set of tickets.
     """
     kind = fold(F.col("event_type"))
     status = canonical(F.col("ticket_status"), TICKET_STATUSES)
@@ -109,7 +105,7 @@ def ticket_facts(events: DataFrame) -> LoadResult:
     priority are the latest ones carried; the closed date and resolution time
     come from the latest closed event when the ticket's status is Closed.
     """
-    return finish_tickets(fold_ticket_states(unique_ticket_events(events)))
+    return finish_tickets(fold_ticket_states(events))
 
 
 # Reference SQL (DuckDB, raw tables as views): one fact row per ticket.

@@ -21,11 +21,6 @@ USAGE_COLUMNS = (
 )
 
 
-def unique_events(events: DataFrame) -> DataFrame:
-    """Telemetry with repeated deliveries (same ``event_id``) counted once."""
-    return events.dropDuplicates(["event_id"])
-
-
 def capped_percent(num: Column, den: Column) -> Column:
     """100 x num / den, capped at 100, two places half away from zero; null on a zero denominator."""
     ratio = exact_ratio(num * F.lit(100), den, 2, 0, 0, precision=38)
@@ -37,13 +32,17 @@ def capped_percent(num: Column, den: Column) -> Column:
 def monthly_usage_groups(events: DataFrame) -> DataFrame:
     """Per customer, product and event month: distinct users, logins and distinct features.
 
-    ``events`` must already hold each event once.
+    Logins are counted as distinct login event ids, so repeated deliveries
+    count once without a de-duplication shuffle.  Spark splits each distinct
+    count by (group, value) first, so a hot customer's month is spread over
+    many tasks before the per-group totals are combined.
     """
+    login = fold(F.col("event_type")) == "login"
     return events.groupBy(
         "customer_id", "product_id", date_key(month_start(F.col("event_ts"))).alias("date_id")
     ).agg(
         F.count_distinct("user_id").alias("active_users"),
-        F.count_if(fold(F.col("event_type")) == "login").alias("login_count"),
+        F.count_distinct(F.when(login, F.col("event_id"))).alias("login_count"),
         F.count_distinct("feature").alias("_features"),
     )
 
@@ -84,18 +83,17 @@ def usage_rollup(events: DataFrame, contracts: DataFrame, products: DataFrame) -
     contracts for the product that cover the month; adoption is distinct
     features used over the product's feature count.  Both cap at 100.
     """
-    return finish_usage(monthly_usage_groups(unique_events(events)), contracts, products)
+    return finish_usage(monthly_usage_groups(events), contracts, products)
 
 
 def daily_active_users(events: DataFrame) -> DataFrame:
     """Per product and day: distinct users, distinct customers and events."""
     return (
-        unique_events(events)
-        .groupBy("product_id", F.to_date("event_ts").alias("activity_date"))
+        events.groupBy("product_id", F.to_date("event_ts").alias("activity_date"))
         .agg(
             F.count_distinct("user_id").alias("active_users"),
             F.count_distinct("customer_id").alias("active_customers"),
-            F.count(F.lit(1)).alias("events"),
+            F.count_distinct("event_id").alias("events"),
         )
         .select(
             "product_id",
@@ -110,8 +108,7 @@ def daily_active_users(events: DataFrame) -> DataFrame:
 def feature_adoption(events: DataFrame) -> DataFrame:
     """Per product, feature (exact name) and month: customers, users and uses."""
     return (
-        unique_events(events)
-        .where(F.col("feature").isNotNull())
+        events.where(F.col("feature").isNotNull())
         .groupBy(
             "product_id",
             "feature",
@@ -121,21 +118,29 @@ def feature_adoption(events: DataFrame) -> DataFrame:
         .agg(
             F.count_distinct("customer_id").cast("long").alias("customers_using"),
             F.count_distinct("user_id").cast("long").alias("users"),
-            F.count(F.lit(1)).cast("long").alias("uses"),
+            F.count_distinct("event_id").cast("long").alias("uses"),
         )
     )
 
 
-def approx_active_users(events: DataFrame, relative_sd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per customer, product and month (HyperLogLog++).
+def approx_active_users(events: DataFrame, relative_sd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Approximate distinct users per customer, product and month.
 
-    Repeated deliveries cannot change a distinct count, so no de-duplication
-    shuffle is needed; sketches merge map-side, so a hot customer costs no more
-    than a small one.
+    Each group gets a HyperLogLog++ sketch (merged map-side, so a hot customer
+    costs no more than a small one).  Spark's sketch has no exact small-range
+    mode, and at a handful of users a single register collision is a large
+    relative error, so groups whose estimate is below ``exact_below`` are
+    recounted exactly over their (group, user) pairs.  Repeated deliveries
+    cannot change a distinct count, so no de-duplication is needed.
     """
-    return events.groupBy(
-        "customer_id", "product_id", date_key(month_start(F.col("event_ts"))).alias("date_id")
-    ).agg(F.approx_count_distinct("user_id", relative_sd).cast("long").alias("approx_users"))
+    keys = ["customer_id", "product_id", "date_id"]
+    e = events.withColumn("date_id", date_key(month_start(F.col("event_ts"))))
+    sketch = e.groupBy(*keys).agg(F.approx_count_distinct("user_id", relative_sd).alias("_estimate"))
+    small = sketch.where(F.col("_estimate") < exact_below).select(*keys)
+    exact = e.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct("user_id").alias("_exact"))
+    return sketch.join(exact, keys, "left").select(
+        *keys, F.coalesce(F.col("_exact"), F.col("_estimate")).cast("long").alias("approx_users")
+    )
 
 
 def month_close(event_ts: Column, close_day: int = 3) -> Column:
@@ -146,11 +151,11 @@ def month_close(event_ts: Column, close_day: int = 3) -> Column:
 
 def usage_late_arrivals(events: DataFrame, close_day: int = 3) -> DataFrame:
     """Per event month: events, events arriving after the month closed, their share and the longest delay."""
-    e = unique_events(events).withColumn("_late", F.col("ingested_at") >= month_close(F.col("event_ts"), close_day))
+    e = events.withColumn("_late", F.col("ingested_at") >= month_close(F.col("event_ts"), close_day))
     delay_days = F.floor(F.timestamp_diff("SECOND", F.col("event_ts"), F.col("ingested_at")) / 86400)
     g = e.groupBy(F.year("event_ts").alias("year_number"), F.month("event_ts").alias("month_number")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if("_late").alias("late_events"),
+        F.count_distinct("event_id").alias("events"),
+        F.count_distinct(F.when(F.col("_late"), F.col("event_id"))).alias("late_events"),
         F.max(F.when(F.col("_late"), delay_days)).alias("max_delay_days"),
     )
     return g.select(
