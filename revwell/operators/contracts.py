@@ -161,27 +161,40 @@ def _in_calendar(df: DataFrame, calendar: DataFrame) -> DataFrame:
     return df.join(F.broadcast(calendar.select("date_id")), "date_id", "left_semi")
 
 
-def revenue_schedule(contracts: DataFrame, calendar: DataFrame) -> DataFrame:
+def revenue_schedule(contracts: DataFrame, calendar: DataFrame, exact_term: bool = False) -> DataFrame:
     """One recognized-revenue row per contract month, start and end months included.
 
     Each row gets ``round(net / (whole months + 1), 2)``; whole months count one
     less when the end's day of month precedes the start's, and the rounding
-    remainder is dropped.  Rows whose month start is outside the calendar are dropped.
+    remainder is dropped.  So a 12-month contract spreads over 13 months.
+    With ``exact_term`` a contract spreads over exactly its term months from the
+    start month, and the last month takes the rounding remainder, so the rows
+    add up to the net value.  Rows whose month start is outside the calendar
+    are dropped.
     """
     span = _months_between_starts(contracts)
     whole_months = span - F.when(F.dayofmonth("contract_end_date") < F.dayofmonth("contract_start_date"), 1).otherwise(0)
+    parts = F.col("contract_term_months") if exact_term else whole_months + 1
+    last = F.col("contract_term_months") - 1 if exact_term else span
     c = contracts.select(
         "contract_id",
         "customer_id",
         "product_id",
         "account_manager_id",
+        "net_contract_value",
         F.trunc("contract_start_date", "MM").alias("_first_month"),
-        exact_ratio(F.col("net_contract_value"), whole_months + 1, 2, 2, 0, precision=14).alias("monthly_revenue"),
-        F.when(span >= 0, F.sequence(F.lit(0), span)).otherwise(F.array().cast("array<int>")).alias("_periods"),
+        exact_ratio(F.col("net_contract_value"), parts, 2, 2, 0, precision=14).alias("monthly_revenue"),
+        last.alias("_last"),
+        F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>")).alias("_periods"),
     )
     rows = c.select("*", F.explode("_periods").alias("period")).withColumn(
         "date_id", date_key(F.add_months("_first_month", F.col("period")))
     )
+    if exact_term:
+        remainder = F.col("net_contract_value") - F.col("monthly_revenue") * F.col("_last")
+        rows = rows.withColumn(
+            "monthly_revenue", F.when(F.col("period") == F.col("_last"), remainder).otherwise(F.col("monthly_revenue"))
+        )
     return _in_calendar(rows, calendar).select(
         "contract_id",
         F.col("period").cast("int"),

@@ -92,14 +92,22 @@ def kpi_churn_rate(revenue: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
-def kpi_gross_renewal_rate(renewals: DataFrame) -> DataFrame:
-    """By renewal month: renewed value over renewable value (upsells count in full)."""
+def kpi_gross_renewal_rate(renewals: DataFrame, cap_at_previous: bool = False) -> DataFrame:
+    """By renewal month: renewed value over renewable value.
+
+    Upsells count in full by default, so the rate can exceed 1; with
+    ``cap_at_previous`` each renewal counts at most its previous value, the
+    textbook gross rate that excludes expansion.
+    """
+    renewed = F.coalesce(F.col("renewed_contract_value"), F.lit(0))
+    if cap_at_previous:
+        renewed = F.least(renewed, F.col("previous_contract_value"))
     g = (
         _by_date_month(renewals, "renewal_date")
         .groupBy(*MONTH)
         .agg(
             sum_money(F.col("previous_contract_value")).alias("renewable_revenue"),
-            sum_money(F.coalesce(F.col("renewed_contract_value"), F.lit(0))).alias("renewed_revenue"),
+            sum_money(renewed).alias("renewed_revenue"),
         )
     )
     return g.select(

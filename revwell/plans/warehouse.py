@@ -32,6 +32,7 @@ class Warehouse:
         calendar_end: dt.date = CALENDAR_END,
         ticket_grain: str = "day",
         persist: bool = False,
+        exact_term: bool = False,
     ):
         self.spark = spark
         self.persist = persist
@@ -41,6 +42,7 @@ class Warehouse:
         self.calendar_start = calendar_start
         self.calendar_end = calendar_end
         self.ticket_grain = ticket_grain
+        self.exact_term = exact_term
 
     def _hub(self, df: DataFrame) -> DataFrame:
         """A table many branches read: computed once per run when ``persist`` is set.
@@ -94,7 +96,7 @@ class Warehouse:
 
     @cached_property
     def schedule(self) -> DataFrame:
-        return self._hub(contracts.revenue_schedule(self.contracts, self.calendar))
+        return self._hub(contracts.revenue_schedule(self.contracts, self.calendar, self.exact_term))
 
     @cached_property
     def billing_schedule(self) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revwell.sources.schemas import RAW_SCHEMAS
 
@@ -67,3 +68,32 @@ class RawSources:
     @property
     def ticket_events(self) -> DataFrame:
         return self.table("ticket_events")
+
+
+# Defaults the star schema supplies when a column is absent from an extract.
+COLUMN_DEFAULTS = {
+    ("account_managers", "active_flag"): True,
+    ("products", "active_flag"): True,
+    ("contracts", "discount_percent"): 0,
+    ("contracts", "auto_renew_flag"): False,
+    ("contracts", "cancelled_flag"): False,
+    ("invoices", "billed_discount_amount"): 0,
+}
+
+
+def conform_table(df: DataFrame, name: str) -> DataFrame:
+    """Cast an extract to its declared schema, in declared column order.
+
+    Values that do not fit their type become null (``try_cast``) instead of
+    failing the load, so the audits can count them; a column missing from the
+    extract takes its declared default, or null.  An explicit null stays null.
+    """
+    present = set(df.columns)
+    cols = []
+    for field in RAW_SCHEMAS[name].fields:
+        if field.name in present:
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+        else:
+            default = COLUMN_DEFAULTS.get((name, field.name))
+            cols.append(F.lit(default).cast(field.dataType).alias(field.name))
+    return df.select(*cols)

@@ -233,3 +233,26 @@ def test_renewal_thresholds(spark, successor, status):
     assert r[1].renewal_term_months == 24
     assert r[2].renewal_status == "Churned"
     assert r[2].renewal_amount == D("0.00") and r[2].renewed_contract_value is None
+
+
+def test_exact_term_schedule_adds_up_to_net(two_contracts, calendar):
+    got = amounts(contracts.revenue_schedule(two_contracts, calendar, exact_term=True), "contract_id", "monthly_revenue")
+    assert got[10] == [D("100.00")] * 12
+    assert got[20] == [D("200.00")] * 6
+
+
+def test_gross_renewal_rate_capped_at_previous(case):
+    got = rows_by_month(kpis.kpi_gross_renewal_rate(case["renewals"], cap_at_previous=True), "gross_renewal_rate")
+    assert got == {(2024, 3): (D("1.0000"),), (2024, 4): (D("0.0000"),)}
+
+
+def test_conform_table_casts_and_fills_defaults(spark):
+    from revwell.sources.raw import conform_table
+
+    # made-up extract with a drifted type and a missing column
+    raw = spark.createDataFrame([("1", "North", "Norway")], "region_id string, region_name string, country string")
+    row = conform_table(raw, "regions").collect()[0]
+    assert (row.region_id, row.market_segment) == (1, None)
+    products = spark.createDataFrame([("7", "Core", "Platform", "12.5x")], "product_id string, product_name string, product_category string, list_price string")
+    p = conform_table(products, "products").collect()[0]
+    assert (p.product_id, p.list_price, p.active_flag) == (7, None, True)
