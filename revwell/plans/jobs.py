@@ -462,3 +462,16 @@ def refresh_star(spark: SparkSession, source_dir: str) -> DataFrame:
 
     return run(spark, source_dir, star_target(spark), AS_OF)
 
+
+
+def assign_unowned_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted customers without an account manager, each given an active manager round-robin.
+
+    The n-th such customer by id takes the active manager ranked ``(n - 1) % count + 1`` by id.
+    """
+    from revwell.operators.assignment import assign_round_robin
+
+    w = warehouse(spark, source_dir)
+    unowned = w.customers.where(F.col("account_manager_id").isNull()).select("customer_id")
+    managers = w.reference_loads["dim_account_manager"].accepted.where(F.col("active_flag"))
+    return assign_round_robin(unowned, managers, ["customer_id"], ["account_manager_id"], "account_manager_id")
