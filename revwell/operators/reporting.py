@@ -355,3 +355,50 @@ def kpi_slice(
         exact_ratio(F.col("churned_revenue"), base, 4).alias("churn_rate"),
         exact_ratio(total_leak, base + F.col("expansion_revenue"), 4).alias("leakage_share"),
     )
+
+
+def revenue_forecast(
+    contracts: DataFrame,
+    revenue: DataFrame,
+    forecast_calendar: DataFrame,
+    as_of: dt.date = AS_OF,
+    trailing_months: int = 12,
+) -> DataFrame:
+    """Contracted revenue of the coming months and the leakage to expect on it.
+
+    ``contracted_revenue`` is the revenue schedule of live (not cancelled)
+    contracts in each month of ``forecast_calendar``.  The leakage rate is
+    contraction + churn + late-payment leakage over recognized revenue in the
+    ``trailing_months`` months up to ``as_of``; expected leakage applies it to
+    the contracted revenue, exactly, rounded once.
+    """
+    from revwell.operators.contracts import revenue_schedule
+
+    live = contracts.where(~F.coalesce(F.col("cancelled_flag"), F.lit(False)))
+    months = forecast_calendar.where(F.col("day_of_month") == 1).select("date_id", "year_number", "month_number")
+    contracted = (
+        revenue_schedule(live, forecast_calendar)
+        .groupBy("date_id")
+        .agg(sum_money(F.col("monthly_revenue")).alias("contracted_revenue"))
+    )
+    end = month_index(lit_date(as_of))
+    mi = month_key_index(F.col("date_id"))
+    trailing = revenue.where((mi > end - trailing_months) & (mi <= end)).agg(
+        sum_money_or_zero(F.col("recognized_revenue")).alias("_base"),
+        sum_money_or_zero(F.col("contraction_revenue") + F.col("churned_revenue") + F.col("leakage_amount")).alias("_leak"),
+    ).withColumn("_k", F.lit(1))
+    f = (
+        months.join(contracted, "date_id", "left")
+        .withColumn("contracted_revenue", F.coalesce(F.col("contracted_revenue"), F.lit(0)).cast(MONEY_SUM))
+        .withColumn("_k", F.lit(1))
+        .join(F.broadcast(trailing), "_k")
+    )
+    expected = exact_ratio(F.col("contracted_revenue") * F.col("_leak"), F.col("_base"), 2, 4, 2, precision=38)
+    return f.select(
+        "year_number",
+        "month_number",
+        "contracted_revenue",
+        exact_ratio(F.col("_leak"), F.col("_base"), 4).alias("leakage_rate"),
+        expected.cast(MONEY_SUM).alias("expected_leakage"),
+        (F.col("contracted_revenue") - F.coalesce(expected, F.lit(0))).cast(MONEY_SUM).alias("forecast_revenue"),
+    )

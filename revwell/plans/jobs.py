@@ -475,3 +475,14 @@ def assign_unowned_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     unowned = w.customers.where(F.col("account_manager_id").isNull()).select("customer_id")
     managers = w.reference_loads["dim_account_manager"].accepted.where(F.col("active_flag"))
     return assign_round_robin(unowned, managers, ["customer_id"], ["account_manager_id"], "account_manager_id")
+
+
+def revenue_forecast(spark: SparkSession, source_dir: str, horizon_months: int = 12) -> DataFrame:
+    """Contracted revenue and expected leakage for each of the months after ``as_of``."""
+    from revwell.operators.dimensions import build_calendar
+
+    w = warehouse(spark, source_dir)
+    first = (w.as_of.replace(day=1) + dt.timedelta(days=32)).replace(day=1)
+    year, month = divmod(first.month - 1 + horizon_months, 12)
+    last = dt.date(first.year + year, month + 1, 1) - dt.timedelta(days=1)
+    return reporting.revenue_forecast(w.contracts, w.revenue, build_calendar(spark, first, last), w.as_of)
