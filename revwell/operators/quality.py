@@ -41,9 +41,40 @@ class Check:
     broken: Callable[[], Column]
 
 
-def whole_row(df: DataFrame) -> Column:
-    """The whole row as one never-null value, for counting distinct rows in an aggregate."""
-    return F.struct(*[F.col(c) for c in df.columns])
+def repeated_key_rows(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Per-key row counts, and the rows of keys that occur more than once.
+
+    Only the key columns cross the first shuffle; whole rows are shuffled only
+    for repeated keys, which is where exact repeats and conflicts can be.
+    """
+    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = counts.where(F.col("_rows") > 1).select(*key)
+    cond = [df[k].eqNullSafe(repeated[k]) for k in key]
+    return counts, df.join(repeated, cond, "left_semi")
+
+
+def row_stats(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row: total rows, distinct whole rows, and key values carried by two or more distinct rows."""
+    counts, rows = repeated_key_rows(df, key)
+    total = counts.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_total"), F.count(F.lit(1)).alias("_keys"))
+    per_key = rows.distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("_distinct"))
+    dup = per_key.agg(
+        F.coalesce(F.sum("_distinct"), F.lit(0)).alias("_dup_distinct"),
+        F.count_if(F.col("_distinct") > 1).alias("_ambiguous"),
+        F.count(F.lit(1)).alias("_dup_keys"),
+    )
+    repeated_total = counts.where(F.col("_rows") > 1).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_dup_rows"))
+    one = F.lit(1)
+    j = (
+        total.withColumn("_k", one)
+        .join(dup.withColumn("_k", one), "_k")
+        .join(repeated_total.withColumn("_k", one), "_k")
+    )
+    return j.select(
+        F.col("_total").cast("long").alias("rows"),
+        (F.col("_total") - F.col("_dup_rows") + F.col("_dup_distinct")).cast("long").alias("distinct_rows"),
+        F.col("_ambiguous").cast("long").alias("ambiguous_keys"),
+    )
 
 
 def _union(parts: Sequence[DataFrame]) -> DataFrame:
@@ -271,32 +302,31 @@ UNIQUE_KEYS = (
 )
 
 
-def _ambiguous_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Key values carried by two or more distinct rows (exact repeats of a row do not count)."""
-    return df.distinct().groupBy(*key).count().where(F.col("count") > 1).select(*key)
-
-
 def audit_unique(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and key: key values carried by several distinct rows; plus repeated whole rows."""
     parts = []
+    seen = set()
     for t, key in UNIQUE_KEYS:
-        n = _ambiguous_keys(raw[t], key).agg(F.count(F.lit(1)).alias("violations"))
-        parts.append(n.select(F.lit(t).alias("table_name"), F.lit("+".join(key)).alias("rule"), "violations"))
-    for t in RAW_TABLES:
-        df = raw[t]
-        counts = df.agg(F.count(F.lit(1)).alias("_n"), F.count_distinct(whole_row(df)).alias("_d"))
-        parts.append(
-            counts.select(
-                F.lit(t).alias("table_name"), F.lit("repeated_rows").alias("rule"), (F.col("_n") - F.col("_d")).alias("violations")
+        stats = row_stats(raw[t], key)
+        parts.append(stats.select(F.lit(t).alias("table_name"), F.lit("+".join(key)).alias("rule"), F.col("ambiguous_keys").alias("violations")))
+        if t not in seen:
+            seen.add(t)
+            parts.append(
+                stats.select(
+                    F.lit(t).alias("table_name"),
+                    F.lit("repeated_rows").alias("rule"),
+                    (F.col("rows") - F.col("distinct_rows")).alias("violations"),
+                )
             )
-        )
     return _union(parts).select("table_name", "rule", F.col("violations").cast("long"))
 
 
 def unique_violation_rows(raw: Mapping[str, DataFrame], table: str, rule: str) -> DataFrame:
     """Distinct rows whose key is carried by several distinct rows."""
     key = rule.split("+")
-    return raw[table].distinct().join(_ambiguous_keys(raw[table], key), key, "left_semi")
+    rows = repeated_key_rows(raw[table], key)[1].distinct()
+    ambiguous = rows.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+    return rows.join(ambiguous, key, "left_semi")
 
 
 # -- foreign keys -------------------------------------------------------------------
@@ -364,12 +394,13 @@ def table_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
     for t in RAW_TABLES:
         df = raw[t]
         key = RAW_KEYS[t]
-        stats = df.agg(
-            F.count(F.lit(1)).alias("row_count"),
-            F.count_distinct(whole_row(df)).alias("distinct_rows"),
-            F.count_distinct(key).alias("distinct_keys"),
-            F.min(key).alias("key_min"),
-            F.max(key).alias("key_max"),
+        keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(
+            F.count(key).alias("distinct_keys"), F.min(key).alias("key_min"), F.max(key).alias("key_max")
+        )
+        stats = (
+            row_stats(df, [key])
+            .select(F.col("rows").alias("row_count"), "distinct_rows", F.lit(1).alias("_k"))
+            .join(keys.withColumn("_k", F.lit(1)), "_k")
         )
         parts.append(
             stats.select(
@@ -382,3 +413,85 @@ def table_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
     return _union(parts)
+
+
+def _audit_sql(checks: Sequence[tuple[str, str, str]]) -> str:
+    """UNION of distinct offending rows per (table, rule, SQL predicate), zero counts included."""
+    parts = [
+        f"SELECT '{t}' AS table_name, '{rule}' AS rule, "
+        f"CAST(COUNT(*) FILTER (WHERE COALESCE({pred}, false)) AS BIGINT) AS violations FROM (SELECT DISTINCT * FROM {t})"
+        for t, rule, pred in checks
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+def _in_list(col: str, values: Sequence[str]) -> str:
+    quoted = ", ".join("'" + v + "'" for v in values)
+    return f"{col} NOT IN ({quoted})"
+
+
+# Reference SQL (DuckDB, raw tables as views) of the audits and the table profile.
+AUDIT_NOT_NULL_SQL = _audit_sql(
+    [(t, c, f"{c} IS NULL") for t in RAW_TABLES for c in (RAW_KEYS[t], *REQUIRED_COLUMNS.get(t, ()))]
+)
+
+AUDIT_RANGES_SQL = _audit_sql(
+    [
+        ("customers", "employee_count", "employee_count < 0"),
+        ("products", "list_price", "list_price < 0"),
+        ("contracts", "contract_term_months", "contract_term_months <= 0"),
+        ("contracts", "contract_value", "contract_value < 0"),
+        ("contracts", "net_contract_value", "net_contract_value < 0"),
+        ("contracts", "discount_percent", "discount_percent < 0 OR discount_percent > 100"),
+        ("contracts", "licensed_seats", "licensed_seats <= 0"),
+        ("invoices", "invoice_amount", "invoice_amount < 0"),
+        ("invoices", "billed_discount_amount", "billed_discount_amount < 0"),
+        ("payments", "payment_amount", "payment_amount < 0"),
+        ("ticket_events", "satisfaction_score", "satisfaction_score < 0 OR satisfaction_score > 10"),
+    ]
+)
+
+AUDIT_ENUMS_SQL = _audit_sql([(t, c, _in_list(c, values)) for t, c, values in ENUM_LISTS])
+
+AUDIT_TYPE_FIT_SQL = _audit_sql([(t, c, f"length({c}) > {n}") for t, c, n in COLUMN_WIDTHS])
+
+AUDIT_DATE_ORDER_SQL = (
+    _audit_sql(
+        [
+            ("contracts", "end_after_start", "contract_end_date <= contract_start_date"),
+            ("invoices", "due_not_before_invoice", "due_date < invoice_date"),
+        ]
+    )
+    + r"""
+UNION ALL
+SELECT 'ticket_events', 'closed_not_before_opened', CAST(COUNT(*) AS BIGINT) FROM (
+  SELECT ticket_id,
+         MAX(CASE WHEN lower(regexp_replace(event_type, '^\s+|\s+$', '', 'g')) = 'closed' THEN event_ts END) AS c,
+         MIN(CASE WHEN lower(regexp_replace(event_type, '^\s+|\s+$', '', 'g')) = 'opened' THEN event_ts END) AS o
+  FROM (SELECT DISTINCT * FROM ticket_events) GROUP BY ticket_id) WHERE c < o
+"""
+)
+
+AUDIT_UNIQUE_SQL = "\nUNION ALL\n".join(
+    [
+        f"SELECT '{t}', '{'+'.join(key)}', CAST(COUNT(*) AS BIGINT) FROM "
+        f"(SELECT {', '.join(key)} FROM (SELECT DISTINCT * FROM {t}) GROUP BY ALL HAVING COUNT(*) > 1)"
+        for t, key in UNIQUE_KEYS
+    ]
+    + [
+        f"SELECT '{t}', 'repeated_rows', CAST((SELECT COUNT(*) FROM {t}) - (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT)"
+        for t in RAW_TABLES
+    ]
+)
+
+AUDIT_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}', '{c}', CAST(COUNT(*) AS BIGINT) FROM (SELECT DISTINCT * FROM {t} "
+    f"WHERE {c} IS NOT NULL AND {c} NOT IN (SELECT {RAW_KEYS[p]} FROM {p} WHERE {RAW_KEYS[p]} IS NOT NULL))"
+    for t, c, p in FOREIGN_KEYS
+)
+
+TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}', CAST(COUNT(*) AS BIGINT), CAST((SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT), "
+    f"CAST(COUNT(DISTINCT {RAW_KEYS[t]}) AS BIGINT), CAST(MIN({RAW_KEYS[t]}) AS BIGINT), CAST(MAX({RAW_KEYS[t]}) AS BIGINT) FROM {t}"
+    for t in RAW_TABLES
+)

@@ -8,7 +8,7 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from revwell.operators import billing, contracts, dimensions, kpis, revenue, signals, support, telemetry
+from revwell.operators import billing, contracts, dimensions, kpis, quality, revenue, signals, support, telemetry
 from revwell.plans import jobs
 from revwell.sources.schemas import RAW_TABLES
 
@@ -31,6 +31,14 @@ CASES = {
     "ticket_facts": support.TICKET_FACTS_SQL,
     **kpis.KPI_SQL,
     **signals.SIGNALS_SQL,
+    "audit_not_null": quality.AUDIT_NOT_NULL_SQL,
+    "audit_ranges": quality.AUDIT_RANGES_SQL,
+    "audit_enums": quality.AUDIT_ENUMS_SQL,
+    "audit_type_fit": quality.AUDIT_TYPE_FIT_SQL,
+    "audit_date_order": quality.AUDIT_DATE_ORDER_SQL,
+    "audit_unique": quality.AUDIT_UNIQUE_SQL,
+    "audit_foreign_keys": quality.AUDIT_FOREIGN_KEYS_SQL,
+    "table_profile": quality.TABLE_PROFILE_SQL,
 }
 
 
