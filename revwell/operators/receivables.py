@@ -223,3 +223,87 @@ def receivables_aging(settled_invoices: DataFrame, as_of: dt.date = AS_OF) -> Da
         sum_money(F.col("outstanding_amount")).alias("outstanding"),
         F.count_distinct("customer_id").cast("long").alias("customer_count"),
     )
+
+
+def _receivables_sql() -> dict[str, str]:
+    from revwell.functions.decimals import sql_exact_ratio as ratio
+    from revwell.operators.billing import LOAD_INVOICES_SQL, PAYMENT_FACTS_SQL, SETTLE_INVOICES_SQL
+    from revwell.operators.contracts import BILLING_SCHEDULE_SQL, REVENUE_SCHEDULE_SQL, UPSERT_CONTRACTS_SQL
+
+    base = f"""
+WITH con AS ({UPSERT_CONTRACTS_SQL}),
+inv AS ({LOAD_INVOICES_SQL}),
+pay AS ({PAYMENT_FACTS_SQL}),
+cash AS (SELECT p.*, i.contract_id, i.invoice_date FROM pay p JOIN inv i USING (invoice_id)
+         WHERE p.payment_status IN ('Paid', 'Partial'))"""
+    return {
+        "contracted_vs_realized": base
+        + f""",
+sched AS ({REVENUE_SCHEDULE_SQL}),
+c AS (SELECT contract_id, SUM(monthly_revenue) AS ct FROM sched WHERE date_id <= 20251231 GROUP BY 1),
+i AS (SELECT contract_id, SUM(invoice_amount) AS iv FROM inv WHERE invoice_date <= DATE '2025-12-31' GROUP BY 1),
+p AS (SELECT contract_id, SUM(payment_amount) AS cl FROM cash
+      WHERE invoice_date <= DATE '2025-12-31' AND payment_date <= DATE '2025-12-31' GROUP BY 1),
+r AS (SELECT con.contract_id, con.customer_id, CAST(c.ct AS DECIMAL(38,2)) AS ct,
+             CAST(COALESCE(i.iv, 0) AS DECIMAL(38,2)) AS iv, CAST(COALESCE(p.cl, 0) AS DECIMAL(38,2)) AS cl
+      FROM con JOIN c USING (contract_id) LEFT JOIN i USING (contract_id) LEFT JOIN p USING (contract_id))
+SELECT contract_id, customer_id, ct, iv, cl, CAST(ct - iv AS DECIMAL(38,2)), CAST(iv - cl AS DECIMAL(38,2)),
+       CAST(ct - cl AS DECIMAL(38,2)) FROM r""",
+        "revenue_waterfall": base
+        + """,
+started AS (SELECT * FROM con WHERE contract_start_date <= DATE '2025-12-31'),
+v AS (SELECT CAST(COALESCE(SUM(contract_value), 0) AS DECIMAL(38,2)) AS g, CAST(COALESCE(SUM(net_contract_value), 0) AS DECIMAL(38,2)) AS n FROM started),
+b AS (SELECT CAST(COALESCE(SUM(invoice_amount), 0) AS DECIMAL(38,2)) AS b FROM inv
+      WHERE invoice_date <= DATE '2025-12-31' AND contract_id IN (SELECT contract_id FROM started)),
+c AS (SELECT CAST(COALESCE(SUM(payment_amount), 0) AS DECIMAL(38,2)) AS c FROM cash
+      WHERE invoice_date <= DATE '2025-12-31' AND payment_date <= DATE '2025-12-31' AND contract_id IN (SELECT contract_id FROM started))
+SELECT 1, 'gross_value', g, g FROM v
+UNION ALL SELECT 2, 'discount', CAST(-(g - n) AS DECIMAL(38,2)), n FROM v
+UNION ALL SELECT 3, 'unbilled', CAST(-(n - b) AS DECIMAL(38,2)), b FROM v, b
+UNION ALL SELECT 4, 'uncollected', CAST(-(b - c) AS DECIMAL(38,2)), c FROM b, c
+UNION ALL SELECT 5, 'cash', c, c FROM c""",
+        "invoice_payment_variance": f"""
+WITH s AS ({SETTLE_INVOICES_SQL}),
+g AS (SELECT CAST(year(invoice_date) AS INTEGER) AS y, CAST(month(invoice_date) AS INTEGER) AS m,
+             CAST(SUM(invoice_amount) AS DECIMAL(38,2)) AS inv, CAST(SUM(paid_amount) AS DECIMAL(38,2)) AS col,
+             CAST(SUM(outstanding_amount) AS DECIMAL(38,2)) AS unc
+      FROM s GROUP BY 1, 2)
+SELECT y, m, inv, col, unc, {ratio('col', 'inv', 4)} FROM g""",
+        "billing_errors": base
+        + f""",
+bs AS ({BILLING_SCHEDULE_SQL}),
+e AS (
+  SELECT con.contract_id, con.billing_frequency, con.net_contract_value,
+         CAST(COALESCE((SELECT SUM(invoice_amount) FROM bs WHERE bs.contract_id = con.contract_id), 0) AS DECIMAL(38,2)) AS st,
+         CAST(COALESCE((SELECT SUM(invoice_amount) FROM inv WHERE inv.contract_id = con.contract_id), 0) AS DECIMAL(38,2)) AS bt
+  FROM con WHERE contract_end_date <= DATE '2025-12-31')
+SELECT contract_id, billing_frequency, net_contract_value, st, bt, CAST(st - net_contract_value AS DECIMAL(38,2)),
+       CAST(bt - st AS DECIMAL(38,2))
+FROM e WHERE abs(st - net_contract_value) > 1.00 OR abs(bt - st) > 1.00""",
+        "dso_receivables": base
+        + f""",
+months AS (SELECT CAST(UNNEST(generate_series(CAST(date_trunc('month', MIN(invoice_date)) AS DATE),
+                                              CAST(date_trunc('month', MAX(invoice_date)) AS DATE), INTERVAL 1 MONTH)) AS DATE) AS m
+           FROM inv),
+r AS (
+  SELECT m, CAST(last_day(m) AS DATE) AS e,
+    (SELECT COALESCE(SUM(invoice_amount), 0) FROM inv WHERE invoice_date <= last_day(m))
+    - (SELECT COALESCE(SUM(payment_amount), 0) FROM cash WHERE invoice_date <= last_day(m) AND payment_date <= last_day(m)) AS rec,
+    (SELECT COALESCE(SUM(invoice_amount), 0) FROM inv WHERE date_trunc('month', invoice_date) = m) AS bil
+  FROM months)
+SELECT CAST(year(m) AS INTEGER), CAST(month(m) AS INTEGER), CAST(rec AS DECIMAL(38,2)), CAST(bil AS DECIMAL(38,2)),
+       CAST(day(e) AS INTEGER), {ratio('rec * day(e)', 'bil', 2, 2, 2, 9)}
+FROM r""",
+        "receivables_aging": f"""
+WITH s AS ({SETTLE_INVOICES_SQL}),
+o AS (SELECT *, DATE '2025-12-31' - due_date AS dpd FROM s
+      WHERE invoice_date <= DATE '2025-12-31' AND outstanding_amount > 0 AND invoice_status IN ('Open', 'Overdue'))
+SELECT CASE WHEN dpd <= 0 THEN 'current' WHEN dpd <= 30 THEN '1-30' WHEN dpd <= 60 THEN '31-60'
+            WHEN dpd <= 90 THEN '61-90' ELSE '90+' END AS bucket,
+       CAST(COUNT(*) AS BIGINT), CAST(SUM(outstanding_amount) AS DECIMAL(38,2)), CAST(COUNT(DISTINCT customer_id) AS BIGINT)
+FROM o GROUP BY 1""",
+    }
+
+
+# Reference SQL (DuckDB, raw tables as views) of the billing and collection analyses.
+RECEIVABLES_SQL = _receivables_sql()

@@ -402,3 +402,72 @@ def revenue_forecast(
         expected.cast(MONEY_SUM).alias("expected_leakage"),
         (F.col("contracted_revenue") - F.coalesce(expected, F.lit(0))).cast(MONEY_SUM).alias("forecast_revenue"),
     )
+
+
+def _reporting_sql() -> dict[str, str]:
+    from revwell.functions.decimals import sql_exact_ratio as ratio
+    from revwell.operators.contracts import UPSERT_CONTRACTS_SQL
+    from revwell.operators.revenue import REVENUE_MOVEMENTS_SQL
+
+    cm = f"""
+WITH rev AS ({REVENUE_MOVEMENTS_SQL}),
+cm AS (SELECT customer_id, CAST(date_id // 10000 AS INTEGER) * 12 + CAST(date_id // 100 % 100 AS INTEGER) - 1 AS mi,
+              SUM(recognized_revenue) AS r FROM rev GROUP BY 1, 2)"""
+    return {
+        "revenue_bridge": cm
+        + f""",
+span AS (SELECT UNNEST(range(MIN(mi) + 1, MAX(mi) + 1)) AS mi FROM cm),
+pairs AS (
+  SELECT span.mi, c.customer_id, COALESCE(cur.r, 0) AS cur, COALESCE(prev.r, 0) AS prev
+  FROM span JOIN (SELECT DISTINCT customer_id FROM cm) c ON true
+  LEFT JOIN cm cur ON cur.customer_id = c.customer_id AND cur.mi = span.mi
+  LEFT JOIN cm prev ON prev.customer_id = c.customer_id AND prev.mi = span.mi - 1),
+s AS (
+  SELECT mi, CAST(SUM(prev) AS DECIMAL(38,2)) AS o, CAST(SUM(CASE WHEN prev = 0 THEN cur ELSE 0 END) AS DECIMAL(38,2)) AS n,
+         CAST(SUM(CASE WHEN cur > 0 AND prev > 0 AND cur > prev THEN cur - prev ELSE 0 END) AS DECIMAL(38,2)) AS e,
+         CAST(SUM(CASE WHEN cur > 0 AND prev > 0 AND cur < prev THEN prev - cur ELSE 0 END) AS DECIMAL(38,2)) AS c,
+         CAST(SUM(CASE WHEN cur = 0 THEN prev ELSE 0 END) AS DECIMAL(38,2)) AS ch,
+         CAST(SUM(cur) AS DECIMAL(38,2)) AS cl
+  FROM pairs GROUP BY mi)
+SELECT CAST(mi // 12 AS INTEGER), CAST(mi % 12 + 1 AS INTEGER), o, n, e, c, ch, cl, {ratio('o + e - c - ch', 'o', 4)} FROM s""",
+        "cohort_retention": cm
+        + f""",
+pos AS (SELECT * FROM cm WHERE r > 0),
+coh AS (SELECT customer_id, MIN(mi) AS c FROM pos GROUP BY 1),
+size AS (SELECT c, COUNT(*) AS n FROM coh GROUP BY 1),
+g AS (SELECT coh.c, pos.mi - coh.c AS since, COUNT(*) AS k, CAST(SUM(pos.r) AS DECIMAL(38,2)) AS rr
+      FROM pos JOIN coh USING (customer_id) GROUP BY 1, 2)
+SELECT CAST(g.c // 12 AS INTEGER), CAST(g.c % 12 + 1 AS INTEGER), CAST(since AS INTEGER), CAST(size.n AS BIGINT),
+       CAST(k AS BIGINT), rr, {ratio('k', 'size.n', 4, 0, 0)}
+FROM g JOIN size USING (c)""",
+        "customer_trajectory": cm
+        + """,
+w AS (SELECT customer_id,
+             CAST(COALESCE(SUM(CASE WHEN mi BETWEEN 2025 * 12 + 9 AND 2025 * 12 + 11 THEN r END), 0) AS DECIMAL(38,2)) AS recent,
+             CAST(COALESCE(SUM(CASE WHEN mi BETWEEN 2025 * 12 + 6 AND 2025 * 12 + 8 THEN r END), 0) AS DECIMAL(38,2)) AS prior
+      FROM cm WHERE mi BETWEEN 2025 * 12 + 6 AND 2025 * 12 + 11 GROUP BY 1)
+SELECT customer_id, recent, prior,
+       CASE WHEN recent > prior * 1.1 THEN 'Expanding' WHEN recent < prior * 0.9 THEN 'Declining' ELSE 'Stable' END
+FROM w""",
+        "revenue_to_date": f"""
+WITH rev AS ({REVENUE_MOVEMENTS_SQL}),
+m AS (SELECT CAST(date_id // 10000 AS INTEGER) AS y, CAST(date_id // 100 % 100 AS INTEGER) AS mo,
+             CAST(SUM(recognized_revenue + expansion_revenue) AS DECIMAL(38,2)) AS t FROM rev GROUP BY 1, 2)
+SELECT y, mo, t,
+       CAST(SUM(t) OVER (PARTITION BY y, (mo - 1) // 3 ORDER BY mo) AS DECIMAL(38,2)),
+       CAST(SUM(t) OVER (PARTITION BY y ORDER BY mo) AS DECIMAL(38,2))
+FROM m""",
+        "leakage_by_driver": f"""
+WITH rev AS ({REVENUE_MOVEMENTS_SQL}), con AS ({UPSERT_CONTRACTS_SQL}),
+d AS (
+  SELECT 'churn' AS driver, CAST(COALESCE(SUM(churned_revenue), 0) AS DECIMAL(38,2)) AS amount FROM rev
+  UNION ALL SELECT 'downgrade', CAST(COALESCE(SUM(contraction_revenue), 0) AS DECIMAL(38,2)) FROM rev
+  UNION ALL SELECT 'discount', CAST(COALESCE(SUM(contract_value - net_contract_value), 0) AS DECIMAL(38,2)) FROM con
+  UNION ALL SELECT 'late_payment', CAST(COALESCE(SUM(leakage_amount), 0) AS DECIMAL(38,2)) FROM rev),
+t AS (SELECT SUM(amount) AS total FROM d)
+SELECT driver, amount, {ratio('amount', 'total', 4)}, CAST(RANK() OVER (ORDER BY amount DESC) AS INTEGER) FROM d, t""",
+    }
+
+
+# Reference SQL (DuckDB, raw tables as views) of the revenue reports.
+REPORTING_SQL = _reporting_sql()

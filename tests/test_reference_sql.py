@@ -8,7 +8,19 @@ from decimal import Decimal
 import duckdb
 import pytest
 
-from revwell.operators import billing, contracts, dimensions, kpis, quality, revenue, signals, support, telemetry
+from revwell.operators import (
+    billing,
+    contracts,
+    dimensions,
+    kpis,
+    quality,
+    receivables,
+    reporting,
+    revenue,
+    signals,
+    support,
+    telemetry,
+)
 from revwell.plans import jobs
 from revwell.sources.schemas import RAW_TABLES
 
@@ -39,6 +51,8 @@ CASES = {
     "audit_unique": quality.AUDIT_UNIQUE_SQL,
     "audit_foreign_keys": quality.AUDIT_FOREIGN_KEYS_SQL,
     "table_profile": quality.TABLE_PROFILE_SQL,
+    **receivables.RECEIVABLES_SQL,
+    **reporting.REPORTING_SQL,
 }
 
 
