@@ -437,3 +437,25 @@ SELECT contract_id, priced_value,
        CAST(net_contract_value - ROUND(priced_value * (100 - discount_percent) * 0.01, 2) AS DECIMAL(15,2)) AS net_gap
 FROM p
 """
+
+CONTRACT_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM contracts)
+SELECT contract_id, version, updated_at AS valid_from,
+       LEAD(updated_at) OVER (PARTITION BY contract_id ORDER BY version) AS valid_to,
+       version = MAX(version) OVER (PARTITION BY contract_id) AS is_current,
+       discount_percent, net_contract_value, licensed_seats, cancelled_flag, contract_end_date
+FROM d
+"""
+
+COVERAGE_SPELLS_SQL = f"""
+WITH c AS ({UPSERT_CONTRACTS_SQL}),
+o AS (SELECT *, MAX(contract_end_date) OVER (PARTITION BY customer_id ORDER BY contract_start_date, contract_end_date, contract_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen FROM c),
+n AS (SELECT *, SUM(CASE WHEN seen IS NULL OR contract_start_date > seen + INTERVAL 1 DAY THEN 1 ELSE 0 END)
+                OVER (PARTITION BY customer_id ORDER BY contract_start_date, contract_end_date, contract_id
+                      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spell FROM o),
+s AS (SELECT customer_id, spell, MIN(contract_start_date) AS st, MAX(contract_end_date) AS en, COUNT(*) AS k,
+             CAST(SUM(net_contract_value) AS DECIMAL(38,2)) AS v FROM n GROUP BY 1, 2)
+SELECT customer_id, CAST(spell AS INTEGER), st, en, CAST(k AS BIGINT), v,
+       CAST(st - LAG(en) OVER (PARTITION BY customer_id ORDER BY spell) AS INTEGER) FROM s
+"""

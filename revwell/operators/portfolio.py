@@ -200,3 +200,58 @@ def support_volume(tickets: DataFrame) -> DataFrame:
         exact_ratio(F.col("_res_sum"), F.col("_res_n"), 2, 2, 0, precision=9).alias("avg_resolution_hours"),
         exact_ratio(F.col("_sat_sum"), F.col("_sat_n"), 2, 2, 0, precision=9).alias("avg_satisfaction"),
     )
+
+
+def _portfolio_sql() -> dict[str, str]:
+    from revwell.functions.decimals import sql_exact_ratio as ratio
+    from revwell.operators.contracts import DERIVE_RENEWALS_SQL, UPSERT_CONTRACTS_SQL
+    from revwell.operators.dimensions import LOAD_CUSTOMERS_SQL
+    from revwell.operators.revenue import REVENUE_MOVEMENTS_SQL
+    from revwell.operators.support import TICKET_FACTS_SQL
+
+    return {
+        "discount_distribution": f"""
+WITH c AS ({UPSERT_CONTRACTS_SQL})
+SELECT product_id, CAST(COUNT(*) AS BIGINT), CAST(MIN(discount_percent) AS DECIMAL(9,4)),
+       CAST(quantile_cont(CAST(discount_percent AS DOUBLE), 0.25) AS DECIMAL(9,4)),
+       CAST(quantile_cont(CAST(discount_percent AS DOUBLE), 0.5) AS DECIMAL(9,4)),
+       CAST(quantile_cont(CAST(discount_percent AS DOUBLE), 0.75) AS DECIMAL(9,4)), CAST(MAX(discount_percent) AS DECIMAL(9,4))
+FROM c GROUP BY product_id""",
+        "renewals_due": f"""
+WITH c AS ({UPSERT_CONTRACTS_SQL})
+SELECT CAST(year(contract_end_date) AS INTEGER), CAST(month(contract_end_date) AS INTEGER), CAST(COUNT(*) AS BIGINT),
+       CAST(SUM(net_contract_value) AS DECIMAL(38,2)), CAST(COUNT(*) FILTER (WHERE auto_renew_flag) AS BIGINT)
+FROM c WHERE NOT cancelled_flag AND contract_end_date BETWEEN DATE '2025-12-31' AND DATE '2025-12-31' + INTERVAL 90 DAY
+GROUP BY 1, 2""",
+        "renewal_outcomes": f"""
+WITH r AS ({DERIVE_RENEWALS_SQL}), cu AS ({LOAD_CUSTOMERS_SQL}),
+g AS (SELECT cu.customer_segment AS s, COUNT(*) AS n,
+             COUNT(*) FILTER (WHERE renewal_status = 'Renewed') AS re, COUNT(*) FILTER (WHERE renewal_status = 'Upsold') AS up,
+             COUNT(*) FILTER (WHERE renewal_status = 'Downgraded') AS dn, COUNT(*) FILTER (WHERE renewal_status = 'Churned') AS ch
+      FROM r JOIN cu USING (customer_id) WHERE renewal_date <= DATE '2025-12-31' GROUP BY 1)
+SELECT s, CAST(n AS BIGINT), CAST(re AS BIGINT), CAST(up AS BIGINT), CAST(dn AS BIGINT), CAST(ch AS BIGINT),
+       {ratio('re + up + dn', 'n', 4, 0, 0)} FROM g""",
+        "support_volume": f"""
+WITH t AS ({TICKET_FACTS_SQL}),
+g AS (SELECT CAST(year(ticket_created_date) AS INTEGER) AS y, CAST(month(ticket_created_date) AS INTEGER) AS m,
+             COUNT(*) AS n, COUNT(*) FILTER (WHERE escalation_flag) AS e,
+             SUM(resolution_time_hours) AS rs, COUNT(resolution_time_hours) AS rn,
+             SUM(satisfaction_score) AS ss, COUNT(satisfaction_score) AS sn
+      FROM t GROUP BY 1, 2)
+SELECT y, m, CAST(n AS BIGINT), {ratio('e', 'n', 4, 0, 0)}, {ratio('rs', 'rn', 2, 2, 0, 9)}, {ratio('ss', 'sn', 2, 2, 0, 9)} FROM g""",
+        "manager_leaderboard": f"""
+WITH rev AS ({REVENUE_MOVEMENTS_SQL}), c AS ({UPSERT_CONTRACTS_SQL}),
+r AS (SELECT account_manager_id, CAST(SUM(recognized_revenue) AS DECIMAL(38,2)) AS rec, CAST(SUM(expansion_revenue) AS DECIMAL(38,2)) AS ex,
+             CAST(SUM(contraction_revenue) AS DECIMAL(38,2)) AS co, CAST(SUM(churned_revenue) AS DECIMAL(38,2)) AS ch,
+             CAST(SUM(leakage_amount) AS DECIMAL(38,2)) AS lk
+      FROM rev WHERE account_manager_id IS NOT NULL GROUP BY 1),
+d AS (SELECT account_manager_id, SUM(discount_percent) AS ds, COUNT(discount_percent) AS dn FROM c
+      WHERE account_manager_id IS NOT NULL GROUP BY 1)
+SELECT r.account_manager_id, rec, ch, lk, {ratio('rec + ex - co - ch', 'rec', 4)}, {ratio('ds', 'dn', 2, 2, 0, 7)},
+       CAST(DENSE_RANK() OVER (ORDER BY rec DESC) AS INTEGER)
+FROM r LEFT JOIN d USING (account_manager_id)""",
+    }
+
+
+# Reference SQL (DuckDB, raw tables as views) of the contract-book, manager and support analyses.
+PORTFOLIO_SQL = _portfolio_sql()

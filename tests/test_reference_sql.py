@@ -13,6 +13,7 @@ from revwell.operators import (
     contracts,
     dimensions,
     kpis,
+    portfolio,
     quality,
     receivables,
     reporting,
@@ -53,6 +54,9 @@ CASES = {
     "table_profile": quality.TABLE_PROFILE_SQL,
     **receivables.RECEIVABLES_SQL,
     **reporting.REPORTING_SQL,
+    **portfolio.PORTFOLIO_SQL,
+    "contract_history": contracts.CONTRACT_HISTORY_SQL,
+    "coverage_spells": contracts.COVERAGE_SPELLS_SQL,
 }
 
 
