@@ -226,3 +226,66 @@ def signal_correlation(
         F.struct(F.lit("tickets_vs_churn").alias("pair"), F.col("tc_n").alias("n"), F.col("tc_correlation").alias("correlation")),
     )
     return a.select(F.explode(pairs).alias("_p")).select("_p.*")
+
+
+def _customers_sql() -> dict[str, str]:
+    from revwell.functions.decimals import sql_exact_ratio as ratio
+    from revwell.operators.billing import LOAD_INVOICES_SQL, PAYMENT_FACTS_SQL
+    from revwell.operators.contracts import DERIVE_RENEWALS_SQL, UPSERT_CONTRACTS_SQL
+    from revwell.operators.dimensions import LOAD_CUSTOMERS_SQL
+    from revwell.operators.revenue import REVENUE_MOVEMENTS_SQL
+    from revwell.operators.signals import signals_base_sql
+    from revwell.operators.support import TICKET_FACTS_SQL
+    from revwell.operators.telemetry import USAGE_ROLLUP_SQL
+
+    base = signals_base_sql()
+    live = "contract_start_date <= DATE '2025-12-31' AND contract_end_date >= DATE '2025-12-31' AND NOT cancelled_flag"
+    return {
+        "customer_status": base
+        + f""",
+cu AS ({LOAD_CUSTOMERS_SQL}), con AS ({UPSERT_CONTRACTS_SQL}),
+cs AS (SELECT customer_id, COUNT(*) FILTER (WHERE contract_start_date <= DATE '2025-12-31') AS started,
+              COUNT(*) FILTER (WHERE {live}) AS live FROM con GROUP BY 1),
+risky AS (SELECT DISTINCT customer_id FROM f
+          WHERE date_id = 20251201 AND low_usage_flag + payment_risk_flag + support_risk_flag + upcoming_renewal_flag >= 2),
+hl AS (SELECT customer_id, arg_max(CAST(CAST((2 * hn + hd) // (2 * hd) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2)), date_id // 100) AS score
+       FROM h GROUP BY 1)
+SELECT cu.customer_id,
+       CASE WHEN COALESCE(cs.started, 0) = 0 THEN 'Inactive' WHEN COALESCE(cs.live, 0) = 0 THEN 'Churned'
+            WHEN risky.customer_id IS NOT NULL THEN 'At Risk' ELSE 'Active' END,
+       hl.score
+FROM cu LEFT JOIN cs USING (customer_id) LEFT JOIN risky USING (customer_id) LEFT JOIN hl USING (customer_id)""",
+        "customer_profile": base
+        + f""",
+cu AS ({LOAD_CUSTOMERS_SQL}), con AS ({UPSERT_CONTRACTS_SQL}), pay AS ({PAYMENT_FACTS_SQL}),
+use AS ({USAGE_ROLLUP_SQL}), tix AS ({TICKET_FACTS_SQL}),
+cp_ltv AS (SELECT customer_id, SUM(recognized_revenue) AS ltv FROM rev WHERE date_id <= 20251231 GROUP BY 1),
+cp_con AS (SELECT customer_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE {live}) AS live FROM con GROUP BY 1),
+cp_pay AS (SELECT customer_id, SUM(payment_amount * days_to_pay) AS w, SUM(payment_amount) AS a FROM pay
+      WHERE payment_status IN ('Paid', 'Partial') AND days_to_pay IS NOT NULL GROUP BY 1),
+cp_use AS (SELECT customer_id, SUM(utilization_score) AS s, COUNT(utilization_score) AS k FROM use GROUP BY 1),
+cp_tix AS (SELECT customer_id, COUNT(*) AS n, COUNT(*) FILTER (WHERE ticket_status IN ('Open', 'In Progress')) AS o FROM tix GROUP BY 1)
+SELECT cu.customer_id, CAST(COALESCE(cp_ltv.ltv, 0) AS DECIMAL(38,2)), CAST(COALESCE(cp_con.n, 0) AS BIGINT), CAST(COALESCE(cp_con.live, 0) AS BIGINT),
+       {ratio('cp_pay.w', 'cp_pay.a', 2, 4, 2, 9)}, {ratio('cp_use.s', 'cp_use.k', 2, 2, 0, 9)},
+       CAST(COALESCE(cp_tix.n, 0) AS BIGINT), CAST(COALESCE(cp_tix.o, 0) AS BIGINT)
+FROM cu LEFT JOIN cp_ltv USING (customer_id) LEFT JOIN cp_con USING (customer_id) LEFT JOIN cp_pay USING (customer_id)
+LEFT JOIN cp_use USING (customer_id) LEFT JOIN cp_tix USING (customer_id)""",
+        "customer_timeline": f"""
+WITH rev AS ({REVENUE_MOVEMENTS_SQL}),
+inv AS ({LOAD_INVOICES_SQL}), pay AS ({PAYMENT_FACTS_SQL}), use AS ({USAGE_ROLLUP_SQL}), tix AS ({TICKET_FACTS_SQL}),
+ren AS ({DERIVE_RENEWALS_SQL}),
+e AS (
+  SELECT customer_id, CAST(strptime(CAST(date_id AS VARCHAR), '%Y%m%d') AS DATE) AS d, 'revenue' AS t, 0 AS o,
+         contract_id AS s, CAST(recognized_revenue AS DECIMAL(38,2)) AS a FROM rev
+  UNION ALL SELECT customer_id, invoice_date, 'invoice', 1, invoice_id, CAST(invoice_amount AS DECIMAL(38,2)) FROM inv
+  UNION ALL SELECT customer_id, payment_date, 'payment', 2, payment_id, CAST(payment_amount AS DECIMAL(38,2)) FROM pay
+    WHERE payment_status IN ('Paid', 'Partial')
+  UNION ALL SELECT customer_id, CAST(strptime(CAST(date_id AS VARCHAR), '%Y%m%d') AS DATE), 'usage', 3, product_id, NULL FROM use
+  UNION ALL SELECT customer_id, ticket_created_date, 'ticket', 4, ticket_id, NULL FROM tix
+  UNION ALL SELECT customer_id, renewal_date, 'renewal', 5, previous_contract_id, CAST(renewal_amount AS DECIMAL(38,2)) FROM ren)
+SELECT customer_id, CAST(ROW_NUMBER() OVER (PARTITION BY customer_id ORDER BY d, o, s) AS BIGINT), d, t, CAST(s AS BIGINT), a FROM e""",
+    }
+
+
+# Reference SQL (DuckDB, raw tables as views) of the customer-level reports.
+CUSTOMERS_SQL = _customers_sql()

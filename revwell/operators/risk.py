@@ -192,3 +192,48 @@ def recovery_estimates(
         ]
     )
     return row.select(F.explode(arr).alias("_e")).select("_e.*")
+
+
+def _risk_sql() -> dict[str, str]:
+    from revwell.functions.decimals import sql_exact_ratio as ratio
+    from revwell.operators.dimensions import LOAD_CUSTOMERS_SQL
+    from revwell.operators.signals import signals_base_sql
+
+    base = signals_base_sql()
+    flagged = """,
+fl AS (SELECT *, low_usage_flag + payment_risk_flag + support_risk_flag + upcoming_renewal_flag AS cnt,
+              CAST(date_id // 10000 AS INTEGER) AS y, CAST(date_id // 100 % 100 AS INTEGER) AS m FROM f)"""
+    return {
+        "risk_segments": base
+        + flagged
+        + """,
+hs AS (SELECT DISTINCT y, m, customer_id, CAST(CAST((2 * hn + hd) // (2 * hd) AS DECIMAL(38,0)) * 0.01 AS DECIMAL(5,2)) AS score
+       FROM (SELECT *, CAST(date_id // 10000 AS INTEGER) AS y, CAST(date_id // 100 % 100 AS INTEGER) AS m FROM h)),
+rv AS (SELECT y, m, customer_id, SUM(recognized_revenue) AS r FROM fl GROUP BY 1, 2, 3)
+SELECT hs.y, hs.m, CASE WHEN score < 50 THEN 'Critical' WHEN score < 70 THEN 'At-Risk' ELSE 'Healthy' END AS band,
+       CAST(COUNT(*) AS BIGINT), CAST(SUM(COALESCE(rv.r, 0)) AS DECIMAL(38,2))
+FROM hs LEFT JOIN rv ON rv.y = hs.y AND rv.m = hs.m AND rv.customer_id = hs.customer_id GROUP BY 1, 2, 3""",
+        "high_risk_customers": base
+        + flagged
+        + """,
+g AS (SELECT y, m, customer_id, CAST(SUM(recognized_revenue) AS DECIMAL(38,2)) AS ar,
+             MAX(low_usage_flag) AS lu, MAX(payment_risk_flag) AS pf, MAX(support_risk_flag) AS sf, MAX(upcoming_renewal_flag) AS rf
+      FROM fl WHERE cnt >= 2 GROUP BY 1, 2, 3),
+r AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY y, m ORDER BY ar DESC, customer_id) AS rk FROM g)
+SELECT y, m, CAST(rk AS INTEGER), customer_id, ar,
+       concat_ws(',', CASE WHEN lu = 1 THEN 'low_usage' END, CASE WHEN pf = 1 THEN 'payment' END,
+                      CASE WHEN sf = 1 THEN 'support' END, CASE WHEN rf = 1 THEN 'renewal' END)
+FROM r WHERE rk <= 5""",
+        "at_risk_heatmap": base
+        + flagged
+        + f""",
+cu AS ({LOAD_CUSTOMERS_SQL}),
+g AS (SELECT rg.region_name, cu.customer_segment, CAST(SUM(recognized_revenue) AS DECIMAL(38,2)) AS t,
+             CAST(SUM(CASE WHEN cnt >= 2 THEN recognized_revenue ELSE 0 END) AS DECIMAL(38,2)) AS a
+      FROM fl JOIN cu ON cu.customer_id = fl.customer_id LEFT JOIN regions rg ON rg.region_id = cu.region_id GROUP BY 1, 2)
+SELECT region_name, customer_segment, t, a, {ratio('a', 't', 4)} FROM g""",
+    }
+
+
+# Reference SQL (DuckDB, raw tables as views) of the risk reports.
+RISK_SQL = _risk_sql()

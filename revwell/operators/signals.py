@@ -248,8 +248,8 @@ def as_decimal(c: Column, precision: int, scale: int) -> Column:
     return c.cast(DecimalType(precision, scale))
 
 
-def _signals_sql() -> dict[str, str]:
-    from revwell.functions.decimals import sql_exact_ratio as ratio
+def signals_base_sql() -> str:
+    """WITH-prefix of the signal SQL: ``f`` holds revenue rows with flags and health parts, ``h`` adds the score."""
     from revwell.operators.billing import PAYMENT_FACTS_SQL, SETTLE_INVOICES_SQL
     from revwell.operators.contracts import DERIVE_RENEWALS_SQL
     from revwell.operators.revenue import REVENUE_MOVEMENTS_SQL
@@ -298,6 +298,13 @@ h AS (
   SELECT f.*, CAST(35 * u_num * p_den + 25 * p_num * u_den + (20 * s_score + 20 * r_score) * u_den * p_den AS HUGEINT) AS hn,
          CAST(u_den * p_den AS HUGEINT) AS hd
   FROM f)"""
+    return base
+
+
+def _signals_sql() -> dict[str, str]:
+    from revwell.functions.decimals import sql_exact_ratio as ratio
+
+    base = signals_base_sql()
     return {
         "risk_flags": base
         + """

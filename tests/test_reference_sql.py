@@ -11,6 +11,7 @@ import pytest
 from revwell.operators import (
     billing,
     contracts,
+    customers,
     dimensions,
     kpis,
     portfolio,
@@ -18,6 +19,7 @@ from revwell.operators import (
     receivables,
     reporting,
     revenue,
+    risk,
     signals,
     support,
     telemetry,
@@ -57,6 +59,8 @@ CASES = {
     **portfolio.PORTFOLIO_SQL,
     "contract_history": contracts.CONTRACT_HISTORY_SQL,
     "coverage_spells": contracts.COVERAGE_SPELLS_SQL,
+    **risk.RISK_SQL,
+    **customers.CUSTOMERS_SQL,
 }
 
 
