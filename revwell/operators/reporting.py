@@ -471,3 +471,65 @@ SELECT driver, amount, {ratio('amount', 'total', 4)}, CAST(RANK() OVER (ORDER BY
 
 # Reference SQL (DuckDB, raw tables as views) of the revenue reports.
 REPORTING_SQL = _reporting_sql()
+
+
+def _mart_sql() -> dict[str, str]:
+    from revwell.functions.decimals import sql_exact_ratio as ratio
+    from revwell.operators.dimensions import LOAD_CUSTOMERS_SQL
+    from revwell.operators.kpis import KPI_SQL
+    from revwell.operators.revenue import REVENUE_MOVEMENTS_SQL
+    from revwell.operators.signals import SIGNALS_SQL
+
+    mart = f"""
+WITH rev AS ({REVENUE_MOVEMENTS_SQL}), cu AS ({LOAD_CUSTOMERS_SQL}),
+mart AS (
+  SELECT rev.*, cu.customer_name, cu.customer_segment, rg.region_name, rg.country, p.product_name, p.product_category,
+         m.manager_name, CAST(rev.date_id // 10000 AS INTEGER) AS year_number,
+         CAST((rev.date_id // 100 % 100 - 1) // 3 + 1 AS INTEGER) AS quarter_number,
+         CAST(rev.date_id // 100 % 100 AS INTEGER) AS month_number, cu.region_id
+  FROM rev LEFT JOIN cu ON cu.customer_id = rev.customer_id LEFT JOIN regions rg ON rg.region_id = cu.region_id
+  LEFT JOIN products p ON p.product_id = rev.product_id
+  LEFT JOIN account_managers m ON m.account_manager_id = rev.account_manager_id)"""
+    kpi = {name: f"({sql})" for name, sql in KPI_SQL.items()}
+    return {
+        "revenue_mart": mart
+        + """
+SELECT contract_id, date_id, customer_id, product_id, account_manager_id, recognized_revenue, expansion_revenue,
+       contraction_revenue, churned_revenue, leakage_amount, customer_name, customer_segment, region_name, country,
+       product_name, product_category, manager_name, year_number, quarter_number, month_number FROM mart""",
+        "drill_rollup": mart
+        + """
+SELECT CASE GROUPING(region_id, account_manager_id, customer_id) WHEN 7 THEN 'company' WHEN 3 THEN 'region'
+            WHEN 1 THEN 'manager' ELSE 'customer' END,
+       region_id, account_manager_id, customer_id,
+       CAST(SUM(recognized_revenue) AS DECIMAL(38,2)), CAST(SUM(leakage_amount) AS DECIMAL(38,2))
+FROM mart GROUP BY ROLLUP (region_id, account_manager_id, customer_id)""",
+        "region_segment_performance": mart
+        + f""",
+g AS (SELECT region_name, customer_segment, CAST(SUM(recognized_revenue) AS DECIMAL(38,2)) AS b,
+             CAST(SUM(expansion_revenue) AS DECIMAL(38,2)) AS e, CAST(SUM(contraction_revenue) AS DECIMAL(38,2)) AS c,
+             CAST(SUM(churned_revenue) AS DECIMAL(38,2)) AS ch
+      FROM mart GROUP BY CUBE (region_name, customer_segment))
+SELECT region_name, customer_segment, b, e, c, ch, {ratio('b + e - c - ch', 'b', 4)}, {ratio('ch', 'b', 4)} FROM g""",
+        "executive_scorecard": f"""
+WITH rev AS ({REVENUE_MOVEMENTS_SQL}),
+lk(y, m, rec, exp, con, chu, leak, tl, tr) AS {kpi['kpi_revenue_leakage']},
+nr(y, m, b, e, c, ch, nrr) AS {kpi['kpi_nrr']},
+cr(y, m, b, ch, churn) AS {kpi['kpi_churn_rate']},
+ar(y, m, t, atr, pct) AS ({SIGNALS_SQL['kpi_at_risk_revenue']}),
+ds(y, m, tot, dso) AS {kpi['kpi_dso']},
+spine AS (SELECT CAST(UNNEST(generate_series(MIN(d), MAX(d), INTERVAL 1 MONTH)) AS DATE) AS d
+          FROM (SELECT CAST(strptime(CAST(date_id AS VARCHAR), '%Y%m%d') AS DATE) AS d FROM rev)),
+s AS (
+  SELECT CAST(year(d) AS INTEGER) AS y, CAST(month(d) AS INTEGER) AS m, lk.tr, lk.tl, nr.nrr, cr.churn, ar.atr, ds.dso,
+         year(d) * 12 + month(d) AS mi
+  FROM spine LEFT JOIN lk ON lk.y = year(d) AND lk.m = month(d) LEFT JOIN nr ON nr.y = year(d) AND nr.m = month(d)
+  LEFT JOIN cr ON cr.y = year(d) AND cr.m = month(d) LEFT JOIN ar ON ar.y = year(d) AND ar.m = month(d)
+  LEFT JOIN ds ON ds.y = year(d) AND ds.m = month(d))
+SELECT a.y, a.m, a.tr, a.tl, {ratio('a.tl', 'a.tr', 4)}, a.nrr, a.churn, a.atr, a.dso, CAST(a.tr - b.tr AS DECIMAL(38,2))
+FROM s a LEFT JOIN s b ON b.mi = a.mi - 1""",
+    }
+
+
+# Reference SQL (DuckDB, raw tables as views) of the mart and the reports built on it.
+MART_SQL = _mart_sql()

@@ -61,6 +61,7 @@ CASES = {
     "coverage_spells": contracts.COVERAGE_SPELLS_SQL,
     **risk.RISK_SQL,
     **customers.CUSTOMERS_SQL,
+    **reporting.MART_SQL,
 }
 
 
