@@ -198,3 +198,24 @@ WHERE length(customer_name) <= 150 AND length(customer_segment) <= 50
   AND (account_manager_id IS NULL OR account_manager_id IN (SELECT account_manager_id FROM account_managers))
   AND (employee_count IS NULL OR employee_count >= 0)
 """
+
+# Reference SQL (DuckDB, raw tables as views): loaded and rejected rows of the fixed dimensions.
+LOAD_REFERENCE_DIMENSIONS_SQL = """
+WITH r AS (
+  SELECT *, region_name IS NULL OR country IS NULL OR length(region_name) > 50 OR length(country) > 50
+            OR region_name IN (SELECT region_name FROM regions GROUP BY 1 HAVING COUNT(*) > 1) AS bad
+  FROM regions),
+m AS (
+  SELECT *, manager_name IS NULL OR manager_email IS NULL OR length(manager_name) > 100 OR length(team_name) > 100
+            OR length(manager_email) > 150
+            OR (region_id IS NOT NULL AND region_id NOT IN (SELECT region_id FROM regions WHERE region_id IS NOT NULL))
+            OR manager_email IN (SELECT manager_email FROM account_managers GROUP BY 1 HAVING COUNT(*) > 1) AS bad
+  FROM account_managers),
+p AS (
+  SELECT *, product_name IS NULL OR product_category IS NULL OR list_price IS NULL OR length(product_category) > 50
+            OR length(pricing_model) > 50 OR length(product_name) > 100 OR list_price < 0 AS bad
+  FROM products)
+SELECT 'dim_region', CAST(COUNT(*) FILTER (WHERE NOT COALESCE(bad, false)) AS BIGINT), CAST(COUNT(*) FILTER (WHERE COALESCE(bad, false)) AS BIGINT) FROM r
+UNION ALL SELECT 'dim_account_manager', CAST(COUNT(*) FILTER (WHERE NOT COALESCE(bad, false)) AS BIGINT), CAST(COUNT(*) FILTER (WHERE COALESCE(bad, false)) AS BIGINT) FROM m
+UNION ALL SELECT 'dim_product', CAST(COUNT(*) FILTER (WHERE NOT COALESCE(bad, false)) AS BIGINT), CAST(COUNT(*) FILTER (WHERE COALESCE(bad, false)) AS BIGINT) FROM p
+"""

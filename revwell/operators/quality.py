@@ -495,3 +495,30 @@ TABLE_PROFILE_SQL = "\nUNION ALL\n".join(
     f"CAST(COUNT(DISTINCT {RAW_KEYS[t]}) AS BIGINT), CAST(MIN({RAW_KEYS[t]}) AS BIGINT), CAST(MAX({RAW_KEYS[t]}) AS BIGINT) FROM {t}"
     for t in RAW_TABLES
 )
+
+
+def _audit_grain_sql() -> str:
+    from revwell.operators.billing import PAYMENT_FACTS_SQL, SETTLE_INVOICES_SQL
+    from revwell.operators.contracts import DERIVE_RENEWALS_SQL, UPSERT_CONTRACTS_SQL
+    from revwell.operators.revenue import REVENUE_MOVEMENTS_SQL
+    from revwell.operators.support import TICKET_FACTS_SQL
+    from revwell.operators.telemetry import USAGE_ROLLUP_SQL
+
+    facts = [
+        ("revenue_movements", REVENUE_MOVEMENTS_SQL, ("customer_id", "product_id", "date_id")),
+        ("usage_rollup", USAGE_ROLLUP_SQL, ("customer_id", "product_id", "date_id")),
+        ("settle_invoices", SETTLE_INVOICES_SQL, ("contract_id", "invoice_date")),
+        ("payment_facts", PAYMENT_FACTS_SQL, ("payment_id",)),
+        ("ticket_facts", TICKET_FACTS_SQL, ("ticket_id",)),
+        ("derive_renewals", DERIVE_RENEWALS_SQL, ("previous_contract_id",)),
+        ("upsert_contracts", UPSERT_CONTRACTS_SQL, ("contract_id",)),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}', '{'+'.join(grain)}', CAST(COUNT(*) FILTER (WHERE n > 1) AS BIGINT), "
+        f"CAST(COALESCE(SUM(n - 1), 0) AS BIGINT) FROM (SELECT {', '.join(grain)}, COUNT(*) AS n FROM ({sql}) GROUP BY ALL)"
+        for name, sql, grain in facts
+    )
+
+
+# Reference SQL (DuckDB, raw tables as views): duplicates at each built fact's grain.
+AUDIT_GRAIN_SQL = _audit_grain_sql()

@@ -307,3 +307,20 @@ FROM o GROUP BY 1""",
 
 # Reference SQL (DuckDB, raw tables as views) of the billing and collection analyses.
 RECEIVABLES_SQL = _receivables_sql()
+
+
+def _slow_payers_sql() -> str:
+    from revwell.functions.decimals import sql_exact_ratio as ratio
+    from revwell.operators.billing import PAYMENT_FACTS_SQL
+
+    return f"""
+WITH p AS ({PAYMENT_FACTS_SQL}),
+g AS (SELECT customer_id, CAST(SUM(payment_amount) AS DECIMAL(38,2)) AS t, SUM(payment_amount * days_to_pay) AS w
+      FROM p WHERE payment_status IN ('Paid', 'Partial') AND days_to_pay IS NOT NULL GROUP BY 1 HAVING SUM(payment_amount) <> 0),
+r AS (SELECT *, ROW_NUMBER() OVER (ORDER BY CAST(w AS DOUBLE) / CAST(t AS DOUBLE) DESC, customer_id) AS rk FROM g)
+SELECT CAST(rk AS INTEGER), customer_id, {ratio('w', 't', 2, 4, 2, 9)}, t FROM r WHERE rk <= 10
+"""
+
+
+# Reference SQL (DuckDB, raw tables as views): the ten slowest payers.
+SLOW_PAYERS_SQL = _slow_payers_sql()

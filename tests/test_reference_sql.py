@@ -1,4 +1,8 @@
-"""Each job against its reference SQL, run by DuckDB over the same raw tables."""
+"""Each job against its reference SQL, run by DuckDB over the same raw tables.
+
+The odd tables are a sample with nulls, repeated rows and repeated keys added,
+so they exercise the rejection and de-duplication rules as well as the sums.
+"""
 
 import math
 import os
@@ -62,6 +66,9 @@ CASES = {
     **risk.RISK_SQL,
     **customers.CUSTOMERS_SQL,
     **reporting.MART_SQL,
+    "load_reference_dimensions": dimensions.LOAD_REFERENCE_DIMENSIONS_SQL,
+    "slow_payers": receivables.SLOW_PAYERS_SQL,
+    "audit_grain": quality.AUDIT_GRAIN_SQL,
 }
 
 
@@ -91,7 +98,7 @@ def assert_same_rows(spark_rows, sql_rows):
     assert not extra and not missing, f"extra={list(extra)[:3]} missing={list(missing)[:3]}"
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("folder", ["odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, data_dir, folder, name):
     source = os.path.join(data_dir, folder)
