@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from revwell.functions.frames import with_totals
+
 
 def global_row_number(df: DataFrame, order: Sequence[str], name: str = "row_number", partitions: int | None = None) -> DataFrame:
     """Number the rows 1..N by ``order`` (which should be unique) without gathering them in one task."""
@@ -47,12 +49,12 @@ def assign_round_robin(
         F.col(owner_key).alias(assigned_as or owner_key),
         F.row_number().over(Window.orderBy(*owner_order)).alias("_owner_rank"),
     )
-    # The owner count is one row, joined to every row on a constant key (a broadcast equi-join).
-    count = ranked_owners.agg(F.count(F.lit(1)).alias("_owners")).withColumn("_k", F.lit(1))
-    numbered = global_row_number(rows, row_order, "_n").withColumn("_k", F.lit(1)).join(F.broadcast(count), "_k")
+    # The owner count is one row, added to every row as a scalar subquery.
+    count = ranked_owners.agg(F.count(F.lit(1)).alias("_owners"))
+    numbered = with_totals(global_row_number(rows, row_order, "_n"), count)
     slot = (F.pmod(F.col("_n") - 1, F.col("_owners")) + 1).cast("int")
     return (
         numbered.withColumn("_owner_rank", slot)
         .join(F.broadcast(ranked_owners), "_owner_rank")
-        .drop("_n", "_owners", "_k", "_owner_rank")
+        .drop("_n", "_owners", "_owner_rank")
     )

@@ -12,6 +12,7 @@ from pyspark.sql.types import DecimalType
 
 from revwell.functions.dates import AS_OF, lit_date
 from revwell.functions.decimals import exact_ratio, sum_money
+from revwell.functions.frames import with_totals
 from revwell.operators.kpis import MONTH, nrr_ratio
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -138,8 +139,8 @@ def manager_leaderboard(revenue: DataFrame, contracts: DataFrame) -> DataFrame:
 def manager_outliers(revenue: DataFrame, contracts: DataFrame, z: float = 2.0, target: str = "20.00") -> DataFrame:
     """Managers far from their peers on discount or churn (|z| above ``z``), or above a discount target.
 
-    Peer mean and sample deviation are one aggregate row, joined back on a
-    constant key (an equi-join against a single row).
+    Peer mean and sample deviation are one aggregate row, added to every
+    manager as a scalar subquery.
     """
     disc = (
         contracts.where(F.col("account_manager_id").isNotNull())
@@ -163,8 +164,8 @@ def manager_outliers(revenue: DataFrame, contracts: DataFrame, z: float = 2.0, t
         F.stddev_samp("avg_discount").alias("_d_sd"),
         F.avg("churn_rate").alias("_c_mean"),
         F.stddev_samp("churn_rate").alias("_c_sd"),
-    ).withColumn("_k", F.lit(1))
-    j = m.withColumn("_k", F.lit(1)).join(F.broadcast(stats), "_k")
+    )
+    j = with_totals(m, stats)
 
     def zscore(v: str, mean: str, sd: str) -> F.Column:
         ok = F.col(sd).isNotNull() & ~F.isnan(F.col(sd)) & (F.col(sd) != 0)

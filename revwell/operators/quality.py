@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revwell.functions.frames import with_totals
 from revwell.functions.text import (
     BILLING_FREQUENCIES,
     RECEIPT_STATUSES,
@@ -64,12 +65,7 @@ def row_stats(df: DataFrame, key: Sequence[str]) -> DataFrame:
         F.count(F.lit(1)).alias("_dup_keys"),
     )
     repeated_total = counts.where(F.col("_rows") > 1).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_dup_rows"))
-    one = F.lit(1)
-    j = (
-        total.withColumn("_k", one)
-        .join(dup.withColumn("_k", one), "_k")
-        .join(repeated_total.withColumn("_k", one), "_k")
-    )
+    j = with_totals(total, dup, repeated_total)
     return j.select(
         F.col("_total").cast("long").alias("rows"),
         (F.col("_total") - F.col("_dup_rows") + F.col("_dup_distinct")).cast("long").alias("distinct_rows"),
@@ -397,11 +393,7 @@ def table_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
         keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(
             F.count(key).alias("distinct_keys"), F.min(key).alias("key_min"), F.max(key).alias("key_max")
         )
-        stats = (
-            row_stats(df, [key])
-            .select(F.col("rows").alias("row_count"), "distinct_rows", F.lit(1).alias("_k"))
-            .join(keys.withColumn("_k", F.lit(1)), "_k")
-        )
+        stats = with_totals(row_stats(df, [key]).select(F.col("rows").alias("row_count"), "distinct_rows"), keys)
         parts.append(
             stats.select(
                 F.lit(t).alias("table_name"),

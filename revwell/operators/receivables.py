@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from revwell.functions.dates import AS_OF, date_key, lit_date, month_index
 from revwell.functions.decimals import MONEY_SUM, exact_ratio, sum_money, sum_money_or_zero
+from revwell.functions.frames import with_totals
 from revwell.operators.billing import collected
 from revwell.operators.kpis import MONTH
 from revwell.operators.reporting import month_spine
@@ -69,8 +70,7 @@ def revenue_waterfall(contracts: DataFrame, invoices: DataFrame, payments: DataF
     inv, cash = _invoiced_and_collected_to(invoices.join(started.select("contract_id"), "contract_id", "left_semi"), payments, as_of)
     billed = inv.agg(sum_money_or_zero(F.col("invoice_amount")).alias("billed"))
     got = cash.agg(sum_money_or_zero(F.col("payment_amount")).alias("collected"))
-    one = F.lit(1)
-    row = values.withColumn("_k", one).join(billed.withColumn("_k", one), "_k").join(got.withColumn("_k", one), "_k")
+    row = with_totals(values, billed, got)
     g, n, b, c = F.col("gross"), F.col("net"), F.col("billed"), F.col("collected")
     steps = [
         (1, "gross_value", g, g),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from revwell.functions.dates import AS_OF, date_key, key_to_date, lit_date, month_index, month_key_index
 from revwell.functions.decimals import MONEY_SUM, dec, exact_ratio, sum_money, sum_money_or_zero
+from revwell.functions.frames import with_totals
 from revwell.operators.kpis import MONTH, nrr_ratio, revenue_sums
 
 REVENUE_MEASURES = (
@@ -231,7 +232,7 @@ def leakage_by_driver(revenue: DataFrame, contracts: DataFrame) -> DataFrame:
         sum_money_or_zero(F.col("leakage_amount")).alias("late_payment"),
     )
     d = contracts.agg(sum_money_or_zero(F.col("contract_value") - F.col("net_contract_value")).alias("discount"))
-    both = r.withColumn("_k", F.lit(1)).join(d.withColumn("_k", F.lit(1)), "_k")
+    both = with_totals(r, d)
     drivers = F.array(
         *[
             F.struct(F.lit(name).alias("driver"), F.col(name).cast(MONEY_SUM).alias("amount"))
@@ -386,12 +387,12 @@ def revenue_forecast(
     trailing = revenue.where((mi > end - trailing_months) & (mi <= end)).agg(
         sum_money_or_zero(F.col("recognized_revenue")).alias("_base"),
         sum_money_or_zero(F.col("contraction_revenue") + F.col("churned_revenue") + F.col("leakage_amount")).alias("_leak"),
-    ).withColumn("_k", F.lit(1))
-    f = (
-        months.join(contracted, "date_id", "left")
-        .withColumn("contracted_revenue", F.coalesce(F.col("contracted_revenue"), F.lit(0)).cast(MONEY_SUM))
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(trailing), "_k")
+    )
+    f = with_totals(
+        months.join(contracted, "date_id", "left").withColumn(
+            "contracted_revenue", F.coalesce(F.col("contracted_revenue"), F.lit(0)).cast(MONEY_SUM)
+        ),
+        trailing,
     )
     expected = exact_ratio(F.col("contracted_revenue") * F.col("_leak"), F.col("_base"), 2, 4, 2, precision=38)
     return f.select(

@@ -12,6 +12,7 @@ from pyspark.sql.types import DecimalType
 
 from revwell.functions.dates import key_year, key_month, month_key_index
 from revwell.functions.decimals import MONEY_SUM, exact_ratio, sum_money
+from revwell.functions.frames import with_totals
 
 MONTH = ["year_number", "month_number"]
 
@@ -154,15 +155,7 @@ def recovery_estimates(
     """
     t = dict(RECOVERY_TARGETS)
     t.update(targets or {})
-    one = F.lit(1)
-    row = (
-        revenue_sums.withColumn("_k", one)
-        .join(renewal_sums.withColumn("_k", one), "_k")
-        .join(at_risk.withColumn("_k", one), "_k")
-        .join(discount.withColumn("_k", one), "_k")
-        .join(dso.withColumn("_k", one), "_k")
-        .join(low_health_revenue.withColumn("_k", one), "_k")
-    )
+    row = with_totals(revenue_sums, renewal_sums, at_risk, discount, dso, low_health_revenue)
     d = F.lit
     base = F.col("recognized")
     nrr = F.try_divide(base + F.col("expansion") - F.col("contraction") - F.col("churned"), base)
