@@ -255,6 +255,32 @@ def billing_schedule(contracts: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def next_contracts(contracts: DataFrame) -> DataFrame:
+    """Each contract with the same customer's next contract by start date, then contract id.
+
+    No window runs over all of a customer's contracts: the successor is the next
+    id among contracts starting the same day, else the first contract of the
+    customer's next start day, found on a table of one row per (customer, start
+    day), whose size per customer is bounded by the days in the data's span.
+    """
+    key = ["customer_id", "contract_start_date"]
+    same_day = Window.partitionBy(*key).orderBy("contract_id")
+    nxt = F.struct(
+        F.col("contract_id").alias("id"),
+        F.col("net_contract_value").alias("net"),
+        F.col("contract_term_months").alias("term"),
+    )
+    c = contracts.withColumn("_same_day_next", F.lead(nxt).over(same_day))
+    days = contracts.groupBy(*key).agg(F.min_by(nxt, F.col("contract_id")).alias("_first"))
+    by_day = Window.partitionBy("customer_id").orderBy("contract_start_date")
+    following = days.select(
+        *key, F.lead("_first").over(by_day).alias("_next_day_first")
+    )
+    return c.join(following, key, "left").withColumn(
+        "_next", F.coalesce(F.col("_same_day_next"), F.col("_next_day_first"))
+    )
+
+
 def derive_renewals(contracts: DataFrame) -> DataFrame:
     """Pair each contract with the same customer's next one and classify the outcome.
 
@@ -262,7 +288,6 @@ def derive_renewals(contracts: DataFrame) -> DataFrame:
     ignored.  Renewed value above 1.1x is Upsold, below 0.9x Downgraded, else
     Renewed (exact comparison); no successor is Churned.
     """
-    w = Window.partitionBy("customer_id").orderBy("contract_start_date", "contract_id")
     prev = F.col("net_contract_value")
     nxt = F.col("renewed_contract_value")
     status = (
@@ -271,14 +296,14 @@ def derive_renewals(contracts: DataFrame) -> DataFrame:
         .when(nxt < prev * dec("0.9"), "Downgraded")
         .otherwise("Renewed")
     )
-    paired = contracts.select(
+    paired = next_contracts(contracts).select(
         F.col("contract_id").alias("previous_contract_id"),
-        F.lead("contract_id").over(w).alias("renewed_contract_id"),
+        F.col("_next.id").alias("renewed_contract_id"),
         "customer_id",
         F.col("contract_end_date").alias("renewal_date"),
         "net_contract_value",
-        F.lead("net_contract_value").over(w).alias("renewed_contract_value"),
-        F.lead("contract_term_months").over(w).alias("renewal_term_months"),
+        F.col("_next.net").alias("renewed_contract_value"),
+        F.col("_next.term").alias("renewal_term_months"),
     )
     return paired.select(
         "previous_contract_id",
@@ -297,19 +322,28 @@ def coverage_spells(contracts: DataFrame) -> DataFrame:
     """Unbroken spells of contract coverage per customer (gaps and islands).
 
     A contract joins the current spell when it starts on or before the day after
-    the latest end seen so far; otherwise it opens a new spell.
+    the latest end seen so far; otherwise it opens a new spell.  Contracts that
+    start on the same day always share a spell, so the spells are found on one
+    row per (customer, start day) -- bounded per customer by the days in the
+    data's span -- and never by a window over all of a customer's contracts.
     """
-    w = Window.partitionBy("customer_id").orderBy("contract_start_date", "contract_end_date", "contract_id")
-    seen_end = F.max("contract_end_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    starts = contracts.withColumn(
+    key = ["customer_id", "contract_start_date"]
+    days = contracts.groupBy(*key).agg(
+        F.max("contract_end_date").alias("_day_end"),
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("net_contract_value").alias("_net"),
+    )
+    w = Window.partitionBy("customer_id").orderBy("contract_start_date")
+    seen_end = F.max("_day_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    starts = days.withColumn(
         "_new",
         F.when(seen_end.isNull() | (F.col("contract_start_date") > F.date_add(seen_end, 1)), 1).otherwise(0),
     ).withColumn("spell_no", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
     spells = starts.groupBy("customer_id", "spell_no").agg(
         F.min("contract_start_date").alias("spell_start"),
-        F.max("contract_end_date").alias("spell_end"),
-        F.count(F.lit(1)).alias("contract_count"),
-        F.sum("net_contract_value").cast("decimal(38,2)").alias("net_value"),
+        F.max("_day_end").alias("spell_end"),
+        F.sum("_n").alias("contract_count"),
+        F.sum("_net").cast("decimal(38,2)").alias("net_value"),
     )
     ws = Window.partitionBy("customer_id").orderBy("spell_no")
     return spells.select(
