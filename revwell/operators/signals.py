@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from revwell.functions.dates import date_key
 from revwell.functions.decimals import WHOLE, exact_ratio, round_quotient, scaled_back, unscaled, whole
@@ -244,10 +243,6 @@ def health_score(signals: DataFrame, weights: tuple[int, int, int, int] = HEALTH
     )
 
 
-def as_decimal(c: Column, precision: int, scale: int) -> Column:
-    return c.cast(DecimalType(precision, scale))
-
-
 def signals_base_sql() -> str:
     """WITH-prefix of the signal SQL: ``f`` holds revenue rows with flags and health parts, ``h`` adds the score."""
     from revwell.operators.billing import PAYMENT_FACTS_SQL, SETTLE_INVOICES_SQL

@@ -27,13 +27,3 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def sf001(data_dir):
-    return os.path.join(data_dir, "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001(data_dir):
-    return os.path.join(data_dir, "sf0.001")
