@@ -222,3 +222,67 @@ class Warehouse:
             "kpi_dso": self.kpi_dso(),
             "kpi_customer_health": self.kpi_customer_health(),
         }
+
+
+class StarWarehouse(Warehouse):
+    """The same tables and KPIs, read from a star written by ``refresh_star``.
+
+    Building the star once and running every report from it cuts the lineage:
+    each report reads the stored facts (month-partitioned where large) instead
+    of re-running the loads, schedules and settlement from the raw extracts.
+    The raw folder still serves the reports that read raw telemetry or the
+    contract feed.
+    """
+
+    def __init__(self, spark: SparkSession, star_dir: str, source_dir: str, **kwargs):
+        super().__init__(spark, source_dir, **kwargs)
+        self.star_dir = star_dir
+
+    def _stored(self, name: str) -> DataFrame:
+        from revwell.sources.sinks import read_table
+
+        return read_table(self.spark, self.star_dir, name)
+
+    def _stored_load(self, name: str, columns: tuple[str, ...], source_table: str) -> LoadResult:
+        rejects = self._stored("rejects").where(f"source_table = '{source_table}'")
+        return LoadResult(self._stored(name).select(*columns), rejects)
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        return self._stored("dim_date")
+
+    @cached_property
+    def customers_load(self) -> LoadResult:
+        return self._stored_load("dim_customer", dimensions.CUSTOMER_COLUMNS, "customers")
+
+    @cached_property
+    def contracts_load(self) -> LoadResult:
+        return self._stored_load("fact_contracts", contracts.CONTRACT_COLUMNS, "contracts")
+
+    @cached_property
+    def renewals(self) -> DataFrame:
+        return self._stored("fact_renewals")
+
+    @cached_property
+    def invoices_load(self) -> LoadResult:
+        return self._stored_load("fact_invoices", billing.INVOICE_COLUMNS, "invoices")
+
+    @cached_property
+    def payments_load(self) -> LoadResult:
+        return self._stored_load("fact_payments", billing.PAYMENT_COLUMNS, "payments")
+
+    @cached_property
+    def settled_invoices(self) -> DataFrame:
+        return self._stored("fact_invoices")
+
+    @cached_property
+    def revenue(self) -> DataFrame:
+        return self._stored("fact_revenue_monthly").select(*revenue.REVENUE_COLUMNS)
+
+    @cached_property
+    def usage(self) -> DataFrame:
+        return self._stored("fact_usage").select(*telemetry.USAGE_COLUMNS)
+
+    @cached_property
+    def tickets_load(self) -> LoadResult:
+        return self._stored_load("fact_tickets", support.TICKET_COLUMNS, "ticket_events")

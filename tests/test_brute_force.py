@@ -167,3 +167,15 @@ def test_forecast_contracted_revenue_against_python(spark, src):
     got = {(r.year_number, r.month_number): r.contracted_revenue for r in jobs.revenue_forecast(spark, src).collect()}
     assert len(got) == 12
     assert all(got[k] == expected.get(k, Decimal("0.00")) for k in got)
+
+
+def test_reports_from_the_written_star_equal_reports_from_raw(spark, src):
+    from collections import Counter
+
+    from revwell.plans.warehouse import StarWarehouse, Warehouse
+
+    target = tempfile.mkdtemp(prefix="star-")
+    refresh_star(spark, src, target)
+    star, raw = StarWarehouse(spark, target, src), Warehouse(spark, src)
+    for name in ("kpi_nrr", "kpi_at_risk_revenue", "kpi_customer_health", "kpi_dso", "kpi_discount_rate"):
+        assert Counter(map(tuple, getattr(star, name)().collect())) == Counter(map(tuple, getattr(raw, name)().collect())), name
