@@ -534,3 +534,71 @@ FROM s a LEFT JOIN s b ON b.mi = a.mi - 1""",
 
 # Reference SQL (DuckDB, raw tables as views) of the mart and the reports built on it.
 MART_SQL = _mart_sql()
+
+
+def _filtered(df: DataFrame, filters: Mapping[str, object] | None, date_col: str) -> DataFrame:
+    for key, value in (filters or {}).items():
+        if key == "date_from":
+            df = df.where(F.col(date_col) >= lit_date(value))
+        elif key == "date_to":
+            df = df.where(F.col(date_col) <= lit_date(value))
+        elif isinstance(value, (list, tuple, set)):
+            df = df.where(F.col(key).isin(*value))
+        else:
+            df = df.where(F.col(key) == F.lit(value))
+    return df
+
+
+def at_risk_slice(
+    flags: DataFrame, mart: DataFrame, by: Sequence[str], filters: Mapping[str, object] | None = None, min_flags: int = 2
+) -> DataFrame:
+    """At-risk revenue and its share for chosen mart dimensions (flags joined by contract and month)."""
+    attrs = mart.drop("customer_id", "recognized_revenue", "expansion_revenue", "contraction_revenue", "churned_revenue", "leakage_amount")
+    rows = flags.join(attrs, ["contract_id", "date_id"]).withColumn("_month", key_to_date(F.col("date_id")))
+    rev = F.col("recognized_revenue")
+    g = _filtered(rows, filters, "_month").groupBy(*by).agg(
+        sum_money(rev).alias("total_revenue"),
+        sum_money(F.when(F.col("risk_flag_count") >= min_flags, rev).otherwise(F.lit(0))).alias("at_risk_revenue"),
+    )
+    return g.select(*by, "total_revenue", "at_risk_revenue", exact_ratio(F.col("at_risk_revenue"), F.col("total_revenue"), 4).alias("at_risk_share"))
+
+
+def discount_slice(
+    contracts: DataFrame, customers: DataFrame, products: DataFrame, by: Sequence[str], filters: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Simple and value-weighted discount for chosen contract, customer and product attributes."""
+    rows = (
+        contracts.join(customers.select("customer_id", "customer_segment", F.col("region_id").alias("customer_region_id")), "customer_id", "left")
+        .join(products.select("product_id", "product_category"), "product_id", "left")
+        .withColumn("year_number", F.year("contract_start_date"))
+        .withColumn("month_number", F.month("contract_start_date"))
+    )
+    g = _filtered(rows, filters, "contract_start_date").groupBy(*by).agg(
+        F.sum("discount_percent").alias("_d_sum"),
+        F.count("discount_percent").alias("_d_n"),
+        F.sum(F.col("contract_value") * F.col("discount_percent")).alias("_vd"),
+        sum_money(F.col("contract_value")).alias("total_contract_value"),
+    )
+    return g.select(
+        *by,
+        exact_ratio(F.col("_d_sum"), F.col("_d_n"), 2, 2, 0, precision=7).alias("avg_discount_percent"),
+        exact_ratio(F.col("_vd"), F.col("total_contract_value"), 2, 4, 2, precision=7).alias("weighted_discount_percent"),
+        "total_contract_value",
+    )
+
+
+def dso_slice(
+    payments: DataFrame, customers: DataFrame, by: Sequence[str], filters: Mapping[str, object] | None = None
+) -> DataFrame:
+    """Amount-weighted days to pay of fully paid receipts for chosen customer attributes and payment months."""
+    rows = (
+        payments.where((F.col("payment_status") == "Paid") & F.col("payment_date").isNotNull())
+        .join(customers.select("customer_id", "customer_segment", F.col("region_id").alias("customer_region_id")), "customer_id", "left")
+        .withColumn("year_number", F.year("payment_date"))
+        .withColumn("month_number", F.month("payment_date"))
+    )
+    g = _filtered(rows, filters, "payment_date").groupBy(*by).agg(
+        sum_money(F.col("payment_amount")).alias("total_collected"),
+        F.sum(F.col("payment_amount") * F.col("days_to_pay")).alias("_w"),
+    )
+    return g.select(*by, "total_collected", exact_ratio(F.col("_w"), F.col("total_collected"), 2, 2, 2, precision=7).alias("dso_days"))

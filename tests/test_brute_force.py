@@ -179,3 +179,23 @@ def test_reports_from_the_written_star_equal_reports_from_raw(spark, src):
     star, raw = StarWarehouse(spark, target, src), Warehouse(spark, src)
     for name in ("kpi_nrr", "kpi_at_risk_revenue", "kpi_customer_health", "kpi_dso", "kpi_discount_rate"):
         assert Counter(map(tuple, getattr(star, name)().collect())) == Counter(map(tuple, getattr(raw, name)().collect())), name
+
+
+def test_other_kpi_slices_match_their_monthly_kpis(spark, src):
+    from collections import Counter
+
+    from revwell.operators.reporting import at_risk_slice, discount_slice, dso_slice, revenue_mart
+    from revwell.plans.jobs import warehouse
+
+    w = warehouse(spark, src)
+    mart = revenue_mart(w.revenue, w.customers, w.raw.regions, w.raw.products, w.raw.account_managers, w.calendar)
+    month = ("year_number", "month_number")
+    assert Counter(map(tuple, at_risk_slice(w.risk_flags, mart, month).collect())) == Counter(
+        map(tuple, w.kpi_at_risk_revenue().collect())
+    )
+    assert Counter(map(tuple, discount_slice(w.contracts, w.customers, w.raw.products, month).collect())) == Counter(
+        map(tuple, w.kpi_discount_rate().collect())
+    )
+    assert Counter(map(tuple, dso_slice(w.payments, w.customers, month).collect())) == Counter(map(tuple, w.kpi_dso().collect()))
+    by_segment = discount_slice(w.contracts, w.customers, w.raw.products, ("customer_segment",), {"date_from": "2024-01-01"})
+    assert by_segment.count() >= 1
