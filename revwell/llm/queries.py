@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revwell.llm import exact_dedup, line_templates, packing, sharding, storage, token_files, url_rules, word_bpe
+from revwell.llm import exact_dedup, line_templates, packing, sharding, storage, token_files, toxicity, url_rules, vector_search, word_bpe
 
 
 def tokenizer(name: str) -> str:
@@ -90,3 +90,16 @@ def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
     ]
     pages = table(spark, source_dir, "pages").select("page_id", "url")
     return url_rules.filter_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 nearest neighbours of each embedding whose id is divisible by 100, among all others."""
+    return vector_search.search(table(spark, source_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from the labels of three quarters of the ids."""
+    learn = table(spark, source_dir, "labels").where(~toxicity.held_out(F.col("doc_id")))
+    docs = table(spark, source_dir, "documents").select("doc_id", "text")
+    scored = toxicity.score_toxicity(docs, learn)
+    return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
