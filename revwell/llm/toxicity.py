@@ -159,9 +159,9 @@ def surprise(n: int, toxic: int, usual: float) -> float:
 
 
 def toxic_terms(
-    docs: DataFrame, labels: DataFrame, counts: np.ndarray, sample_rows: int, most: int, evidence: float = 20.0
+    docs: DataFrame, labels: DataFrame, counts: np.ndarray, sample_rows: int, most: int, evidence: float = 20.0, pure: float = 0.9
 ) -> dict[str, float]:
-    """Share of toxic texts among those with a term, for terms that toxic texts have far more often than chance.
+    """The toxic share of the places where a term stands, for terms of toxic texts alone or nearly so (``pure``).
 
     Fitted on ``sample_rows`` rows of ``labels`` (``doc_id, toxic``). Copies of
     one toxic text would make all its words suspect, so what counts is how many
@@ -222,7 +222,7 @@ def toxic_terms(
     return {
         term: (toxic + usual) / (n + 1)
         for term, n, toxic in rows.collect()  # at most `most`
-        if surprise(n, toxic, usual) >= evidence
+        if toxic >= pure * n and surprise(n, toxic, usual) >= evidence
     }
 
 
