@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revwell.llm import exact_dedup, line_templates, packing, sharding, storage, token_files, toxicity, url_rules, vector_search, word_bpe
+from revwell.llm import exact_dedup, line_templates, near_duplicates, packing, sharding, storage, token_files, toxicity, url_rules, vector_search, word_bpe
 
 
 def tokenizer(name: str) -> str:
@@ -103,3 +103,8 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
     scored = toxicity.score_toxicity(docs, learn)
     return scored.select("doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), "score", "predicted")
+
+
+def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their 3-word shingles, directly or through others."""
+    return near_duplicates.near_duplicate_groups(table(spark, source_dir, "documents"), words=3, percent=90)
