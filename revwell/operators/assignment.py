@@ -1,27 +1,41 @@
 """Round-robin ownership: give the n-th row the owner ranked ``(n - 1) % owners + 1``.
 
-Numbering rows 1..N in a global order needs no single-partition window:
-rows are range-partitioned on the order, each partition counts its rows, the
-counts (one per partition) become offsets, and a row's number is its
-partition's offset plus its rank inside the partition.
+Numbering rows 1..N in a global order needs no single-partition window: fixed
+bounds deal the rows into ranges, each range counts its rows, the counts (one
+per range) become offsets, and a row's number is its range's offset plus its
+rank inside the range.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revwell.functions.frames import with_totals
 
 
+def range_of(df: DataFrame, column: str, ranges: int) -> Column:
+    """Which of about ``ranges`` ranges of near-equal size ``column`` falls into; nulls come first.
+
+    The bounds are taken once from a bounded sample and then fixed, so every
+    evaluation of the plan deals the rows out alike.
+    """
+    values = df.select(column).where(F.col(column).isNotNull())
+    sample = sorted(r[0] for r in values.orderBy(F.xxhash64(column)).limit(100 * ranges).collect())
+    bounds = sorted(set(sample[100::100]))
+    if not bounds:
+        return F.lit(0)
+    return F.coalesce(F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col(column))), F.lit(0))
+
+
 def global_row_number(df: DataFrame, order: Sequence[str], name: str = "row_number", partitions: int | None = None) -> DataFrame:
     """Number the rows 1..N by ``order`` (which should be unique) without gathering them in one task."""
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = df.withColumn("_part", range_of(df, order[0], n))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a window over them all is small.
+    # One row per range: a window over them all is small.
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     within = Window.partitionBy("_part").orderBy(*order)
@@ -43,7 +57,7 @@ def assign_round_robin(
 ) -> DataFrame:
     """Give row n (by ``row_order``) the owner ranked ``(n - 1) % count + 1`` (by ``owner_order``).
 
-    Owners are a small table (ranked in one window); rows may be large.
+    Owners are ranked in one window, so they should be few; rows may be many.
     """
     ranked_owners = owners.select(
         F.col(owner_key).alias(assigned_as or owner_key),
@@ -55,6 +69,6 @@ def assign_round_robin(
     slot = (F.pmod(F.col("_n") - 1, F.col("_owners")) + 1).cast("int")
     return (
         numbered.withColumn("_owner_rank", slot)
-        .join(F.broadcast(ranked_owners), "_owner_rank")
+        .join(ranked_owners, "_owner_rank")
         .drop("_n", "_owners", "_owner_rank")
     )

@@ -242,8 +242,7 @@ def tickets_closed_before_opened(ticket_events: DataFrame) -> DataFrame:
     """Tickets whose latest closed event is earlier than their earliest opened event."""
     kind = fold(F.col("event_type"))
     return (
-        ticket_events.dropDuplicates(["ticket_event_id"])
-        .groupBy("ticket_id")
+        ticket_events.groupBy("ticket_id")
         .agg(
             F.max(F.when(kind == "closed", F.col("event_ts"))).alias("last_closed_ts"),
             F.min(F.when(kind == "opened", F.col("event_ts"))).alias("first_opened_ts"),
@@ -318,7 +317,9 @@ def audit_unique(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def unique_violation_rows(raw: Mapping[str, DataFrame], table: str, rule: str) -> DataFrame:
-    """Distinct rows whose key is carried by several distinct rows."""
+    """Distinct rows whose key is carried by several distinct rows; for ``repeated_rows``, those rows and their ``count``."""
+    if rule == "repeated_rows":
+        return raw[table].groupBy(*raw[table].columns).count().where(F.col("count") > 1)
     key = rule.split("+")
     rows = repeated_key_rows(raw[table], key)[1].distinct()
     ambiguous = rows.groupBy(*key).count().where(F.col("count") > 1).select(*key)

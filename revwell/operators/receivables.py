@@ -186,12 +186,20 @@ def slow_payers(payments: DataFrame, k: int = 10) -> DataFrame:
         sum_money(F.col("payment_amount")).alias("total_paid"),
         F.sum(F.col("payment_amount") * F.col("days_to_pay")).alias("_weighted"),
     ).where(F.col("total_paid") != 0)
-    # Order by the unrounded quotient (to double precision), not the 2-place output.
-    key =(F.col("_weighted").cast("decimal(38,4)") / F.col("total_paid").cast("decimal(38,2)")).cast("double")
-    top = g.withColumn("_key", key).orderBy(F.col("_key").desc(), F.col("customer_id").asc()).limit(k)
+    # Order by the exact quotient, by long division: its whole part and 24 decimals, which
+    # tell any two quotients of totals below 10^12 cents apart.
+    keyed = g.selectExpr(
+        "*",
+        "cast(abs(total_paid) * 100 as decimal(26,0)) AS _d",
+        "cast(_weighted * 100 * sign(total_paid) as decimal(26,0)) AS _r0",
+    )
+    for digits in range(2):
+        keyed = keyed.selectExpr("*", f"cast((_r{digits} % _d) * 1000000000000 as decimal(38,0)) AS _r{digits + 1}")
+    keyed = keyed.selectExpr("*", *(f"_r{i} div _d AS _q{i}" for i in range(3)))
+    order = [F.col("_q0").desc(), F.col("_q1").desc(), F.col("_q2").desc(), F.col("customer_id").asc()]
     # At most k rows remain, so ranking them in one window is cheap.
-    w = Window.orderBy(F.col("_key").desc(), F.col("customer_id").asc())
-    return top.select(
+    w = Window.orderBy(*order)
+    return keyed.orderBy(*order).limit(k).select(
         F.row_number().over(w).cast("int").alias("payer_rank"),
         "customer_id",
         exact_ratio(F.col("_weighted"), F.col("total_paid"), 2, 4, 2, precision=9).alias("weighted_days"),

@@ -6,7 +6,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -108,13 +108,27 @@ def usage_trend(usage_parts: DataFrame, months: int = 3, decline: str = "0.9") -
         F.col("_util_n") > 0,
         F.col("_util_sum").cast(DecimalType(30, 2)) / F.col("_util_n").cast(DecimalType(10, 0)),
     ).cast(_WIDE)
-    u = usage_parts.select("customer_id", "date_id", util.alias("_u"), month_key_index(F.col("date_id")).alias("_mi"))
+    u = usage_parts.select(
+        "customer_id",
+        "date_id",
+        util.alias("_u"),
+        (F.col("_util_sum") * 100).cast(DecimalType(38, 0)).alias("_s"),
+        F.col("_util_n").cast(DecimalType(38, 0)).alias("_n"),
+        month_key_index(F.col("date_id")).alias("_mi"),
+    )
     w = Window.partitionBy("customer_id").orderBy("_mi").rangeBetween(-months, -1)
     prior = F.try_divide(F.sum("_u").over(w), F.count("_u").over(w).cast(DecimalType(10, 0))).cast(_WIDE)
-    t = u.withColumn("_prior", prior)
-    flag = F.when(
-        F.col("_u").isNotNull() & F.col("_prior").isNotNull(), F.col("_u") < F.col("_prior") * F.lit(Decimal(decline))
+    known = F.when(F.col("_u").isNotNull(), F.struct(F.col("_s").alias("s"), F.col("_n").alias("n")))
+    t = u.withColumn("_prior", prior).withColumn("_past", F.collect_list(known).over(w))
+    # The decline test compares fractions by cross-multiplication: nothing is rounded.
+    share = Decimal(decline).as_integer_ratio()
+    past = F.expr(
+        "aggregate(_past, named_struct('s', cast(0 as decimal(38,0)), 'n', cast(1 as decimal(38,0))), "
+        "(a, x) -> named_struct('s', cast(a.s * x.n + x.s * a.n as decimal(38,0)), 'n', cast(a.n * x.n as decimal(38,0))))"
     )
+    t = t.withColumn("_all", past)
+    now, before = F.col("_s") * F.size("_past") * F.col("_all.n") * share[1], F.col("_all.s") * F.col("_n") * share[0]
+    flag = F.when(F.col("_u").isNotNull() & F.col("_prior").isNotNull(), now < before)
     return t.select(
         "customer_id",
         "date_id",
@@ -149,7 +163,7 @@ def recovery_estimates(
 ) -> DataFrame:
     """Money recoverable per KPI if it reached its target, over all months.
 
-    Gap KPIs: base x (target - actual) when the actual is worse than the target.
+    Gap KPIs: what the target asks of the base less what there is, so no ratio is rounded on the way.
     Exposure KPIs: exposure x save rate.  DSO: monthly revenue x excess days / 30.
     Inputs are one-row totals (see ``recovery_inputs``); the result is one row per KPI.
     """
@@ -158,20 +172,21 @@ def recovery_estimates(
     row = with_totals(revenue_sums, renewal_sums, at_risk, discount, dso, low_health_revenue)
     d = F.lit
     base = F.col("recognized")
-    nrr = F.try_divide(base + F.col("expansion") - F.col("contraction") - F.col("churned"), base)
-    churn_rate = F.try_divide(F.col("churned"), base)
-    renewal_rate = F.try_divide(F.col("renewed"), F.col("renewable"))
-    wdisc = F.try_divide(F.col("discount_weighted"), F.col("contract_value"))
+    retained = base + F.col("expansion") - F.col("contraction") - F.col("churned")
+
+    def gap(better: Column, worse: Column) -> Column:
+        return F.greatest(better - worse, F.lit(0))
+
     monthly_revenue = F.try_divide(base, F.col("months"))
     est = [
         ("churn", F.col("churned"), F.col("churned") * d(t["churn_reduction"])),
         ("contraction", F.col("contraction"), F.col("contraction") * d(t["contraction_reduction"])),
-        ("nrr", base, base * F.greatest(d(t["nrr_target"]) - nrr, F.lit(0))),
-        ("gross_renewal_rate", F.col("renewable"), F.col("renewable") * F.greatest(d(t["gross_renewal_target"]) - renewal_rate, F.lit(0))),
-        ("churn_rate", base, base * F.greatest(churn_rate - d(t["churn_rate_target"]), F.lit(0))),
+        ("nrr", base, gap(base * d(t["nrr_target"]), retained)),
+        ("gross_renewal_rate", F.col("renewable"), gap(F.col("renewable") * d(t["gross_renewal_target"]), F.col("renewed"))),
+        ("churn_rate", base, gap(F.col("churned"), base * d(t["churn_rate_target"]))),
         ("at_risk_revenue", F.col("at_risk"), F.col("at_risk") * d(t["at_risk_save_rate"])),
-        ("discount", F.col("contract_value"), F.col("contract_value") * F.greatest(wdisc - d(t["discount_target"]), F.lit(0)) / 100),
-        ("dso", monthly_revenue, monthly_revenue * F.greatest(F.col("dso_days") - d(t["dso_target_days"]), F.lit(0)) / 30),
+        ("discount", F.col("contract_value"), gap(F.col("discount_weighted"), F.col("contract_value") * d(t["discount_target"])) / 100),
+        ("dso", monthly_revenue, F.try_divide(base * gap(F.col("dso_days"), d(t["dso_target_days"])), F.col("months") * 30)),
         ("customer_health", F.col("low_health"), F.col("low_health") * d(t["low_health_save_rate"])),
     ]
     arr = F.array(

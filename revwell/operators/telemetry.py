@@ -123,24 +123,17 @@ def feature_adoption(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_active_users(events: DataFrame, relative_sd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Approximate distinct users per customer, product and month.
-
-    Each group gets a HyperLogLog++ sketch (merged map-side, so a hot customer
-    costs no more than a small one).  Spark's sketch has no exact small-range
-    mode, and at a handful of users a single register collision is a large
-    relative error, so groups whose estimate is below ``exact_below`` are
-    recounted exactly over their (group, user) pairs.  Repeated deliveries
-    cannot change a distinct count, so no de-duplication is needed.
+def approx_active_users(events: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Approximate distinct users per customer, product and month, in one pass.
+
+    Each group keeps one HyperLogLog sketch of ``2 ** lg_registers`` registers,
+    merged map-side, so a hot customer costs no more than a small one; sketches
+    of few users are exact in practice.  Repeated deliveries cannot change a
+    distinct count, so no de-duplication is needed.
     """
-    keys = ["customer_id", "product_id", "date_id"]
-    e = events.withColumn("date_id", date_key(month_start(F.col("event_ts"))))
-    sketch = e.groupBy(*keys).agg(F.approx_count_distinct("user_id", relative_sd).alias("_estimate"))
-    small = sketch.where(F.col("_estimate") < exact_below).select(*keys)
-    exact = e.join(small, keys, "left_semi").groupBy(*keys).agg(F.count_distinct("user_id").alias("_exact"))
-    return sketch.join(exact, keys, "left").select(
-        *keys, F.coalesce(F.col("_exact"), F.col("_estimate")).cast("long").alias("approx_users")
-    )
+    month = date_key(month_start(F.col("event_ts"))).alias("date_id")
+    users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_registers))
+    return events.groupBy("customer_id", "product_id", month).agg(users.cast("long").alias("approx_users"))
 
 
 def month_close(event_ts: Column, close_day: int = 3) -> Column:

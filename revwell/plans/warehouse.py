@@ -29,7 +29,7 @@ class Warehouse:
         source_dir: str,
         as_of: dt.date = AS_OF,
         calendar_start: dt.date = CALENDAR_START,
-        calendar_end: dt.date = CALENDAR_END,
+        calendar_end: dt.date | None = None,
         ticket_grain: str = "day",
         persist: bool = False,
         exact_term: bool = False,
@@ -40,7 +40,8 @@ class Warehouse:
         self.raw = RawSources(spark, source_dir)
         self.as_of = as_of
         self.calendar_start = calendar_start
-        self.calendar_end = calendar_end
+        # Without an end of its own the calendar covers the whole year of ``as_of``.
+        self.calendar_end = calendar_end or max(CALENDAR_END, dt.date(as_of.year, 12, 31))
         self.ticket_grain = ticket_grain
         self.exact_term = exact_term
 

@@ -15,3 +15,9 @@ def test_round_robin(spark):
     out = assign_round_robin(rows, owners, ["customer_id"], ["account_manager_id"], "account_manager_id")
     got = {r.customer_id: r.account_manager_id for r in out.collect()}
     assert got == {10: 1, 20: 2, 30: 3, 40: 1, 50: 2, 60: 3, 70: 1}
+
+
+def test_wide_rows_are_numbered_without_gaps(spark):
+    df = spark.range(0, 300_000, numPartitions=7).selectExpr("id * 7919 % 300007 AS k", "repeat('x', 20) AS payload")
+    got = global_row_number(df, ["k"]).selectExpr("min(row_number)", "max(row_number)", "count(distinct row_number)").first()
+    assert tuple(got) == (1, 300_000, 300_000)
