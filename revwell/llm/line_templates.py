@@ -1,8 +1,8 @@
 """Removal of lines whose template recurs across documents.
 
 Lines are sorted into a log-template tree of fixed depth: by number of tokens,
-then by leading tokens. Where the lines of a leaf agree in most of the other
-places too, they are one template with the places that vary left open.
+then by leading tokens. Where the lines of a leaf also agree in enough stretches
+of what follows, they are one template with the other stretches left open.
 """
 
 from __future__ import annotations
@@ -12,59 +12,55 @@ from pyspark.sql import functions as F
 
 from revwell.llm.storage import stored
 
-#: Stands for a field that varies between lines of one template.
+#: Stands for a token with a digit: a number, date, version or identifier.
 FIELD = "<*>"
+#: Stretches of near-equal length into which the tokens behind the lead are cut.
+STRETCHES = 4
 
 
-def masked_tokens(line: Column) -> Column:
-    """The tokens of a line; those with a digit are fields."""
-    return F.split(F.trim(F.regexp_replace(F.regexp_replace(line, r"[^\s]*[0-9][^\s]*", FIELD), r"\s+", " ")), " ")
+def masked(line: Column) -> Column:
+    """The line with each token that has a digit as a field."""
+    line = F.trim(line)
+    return F.when(line.rlike("[0-9]"), F.regexp_replace(line, r"[^ ]*[0-9][^ ]*", FIELD)).otherwise(line)
+
+
+def tokens_between(line: Column, begin: Column, end: Column) -> Column:
+    """Tokens number ``begin`` to ``end - 1``."""
+    return F.call_function("substring_index", F.call_function("substring_index", line, F.lit(" "), end), F.lit(" "), begin - end)
 
 
 def lines_of(docs: DataFrame, leading: int, min_words: int) -> DataFrame:
-    """``doc_id, text_hash, at, tokens, leaf, line`` of all lines of at least ``min_words`` tokens.
+    """``doc_id, text_hash, at, leaf, line`` and the stretches' hashes of all lines of at least ``min_words`` tokens.
 
-    ``leaf`` and ``line`` are hashes of the tree's path and of the masked line.
+    ``leaf`` stands for the path in the tree, ``line`` for the whole masked line.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = docs.select(
         F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("at", "_line")
     )
-    # the number of spaces is a cheap bound on the number of tokens
-    long = lines.where(F.length("_line") >= 2 * min_words - 1).withColumn("tokens", masked_tokens(F.col("_line")))
-    return long.where(F.size("tokens") >= min_words).select(
+    spaces = F.length("_line") - F.length(F.replace(F.col("_line"), F.lit(" "), F.lit("")))
+    counted = lines.withColumn("_line", masked(F.col("_line"))).withColumn("_tokens", spaces + 1)
+    behind = F.col("_tokens") - leading
+    cuts = [(F.lit(leading) + F.floor(behind * n / STRETCHES)).cast("int") for n in range(STRETCHES + 1)]
+    return counted.where(F.col("_tokens") >= min_words).select(
         "doc_id",
         "text_hash",
         "at",
-        "tokens",
-        F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading)).alias("leaf"),
-        F.xxhash64("tokens").alias("line"),
+        F.xxhash64("_tokens", F.substring_index("_line", " ", leading)).alias("leaf"),
+        F.xxhash64("_line").alias("line"),
+        *(F.xxhash64(tokens_between(F.col("_line"), a, b)).alias(f"stretch_{n}") for n, (a, b) in enumerate(zip(cuts, cuts[1:]))),
     )
 
 
-def open_templates(lines: DataFrame, leading: int, agreement: float) -> DataFrame:
-    """``leaf`` and ``template`` of the leaves in which different lines agree in a share of the places behind the lead."""
-    leaves = lines.groupBy("leaf").agg(F.min("line").alias("_a"), F.max("line").alias("_b")).where("_a <> _b").select("leaf")
-    places = (
-        lines.join(leaves, "leaf", "left_semi")
-        .select("leaf", F.posexplode("tokens").alias("place", "token"))
-        .groupBy("leaf", "place")
-        .agg(F.min("token").alias("_a"), F.max("token").alias("_b"))
-        .select("leaf", "place", F.when(F.col("_a") == F.col("_b"), F.col("_a")).otherwise(FIELD).alias("token"))
-    )
-    behind = F.col("place") >= leading
-    return (
-        places.groupBy("leaf")
-        .agg(
-            F.avg(F.when(behind, (F.col("token") != FIELD).cast("int"))).alias("agreed"),
-            F.array_join(F.array_sort(F.collect_list(F.struct("place", "token")))["token"], " ").alias("template"),
-        )
-        .where(F.col("agreed") >= agreement)
-        .select("leaf", "template")
-    )
+def open_templates(lines: DataFrame, agreement: float) -> DataFrame:
+    """The leaves whose lines agree in at least a share ``agreement`` of the stretches behind the lead."""
+    stretches = [f"stretch_{n}" for n in range(STRETCHES)]
+    ends = [F.struct(F.min(c).alias("a"), F.max(c).alias("b")).alias(c) for c in stretches]
+    agreed = sum((F.col(f"{c}.a") == F.col(f"{c}.b")).cast("int") for c in stretches)
+    return lines.groupBy("leaf").agg(*ends).where(agreed >= agreement * STRETCHES).select("leaf")
 
 
-def drop_recurring_lines(docs: DataFrame, leading: int = 3, min_words: int = 5, agreement: float = 0.6) -> DataFrame:
+def drop_recurring_lines(docs: DataFrame, leading: int = 3, min_words: int = 5, agreement: float = 0.5) -> DataFrame:
     """``doc_id, text, dropped``: each document without the lines whose template an earlier one has.
 
     Of the documents that have a line of some template, the one with the smallest
@@ -77,13 +73,11 @@ def drop_recurring_lines(docs: DataFrame, leading: int = 3, min_words: int = 5,
     treated alike; a null ``doc_id`` is never the first. Other columns are
     ignored; no rows give none.
     """
-    lines = lines_of(docs, leading, min_words)
-    templates = open_templates(lines, leading, agreement).select("leaf", F.col("leaf").alias("template"))
+    lines = stored(lines_of(docs, leading, min_words))
+    templates = open_templates(lines, agreement).select("leaf", F.col("leaf").alias("template"))
     # where a leaf has no template, each masked line stands for itself
-    keyed = stored(
-        lines.drop("tokens")
-        .join(templates, "leaf", "left")
-        .select("doc_id", "text_hash", "at", F.coalesce("template", "line").alias("template"))
+    keyed = lines.join(templates, "leaf", "left").select(
+        "doc_id", "text_hash", "at", F.coalesce("template", "line").alias("template")
     )
     recurring = (
         keyed.groupBy("template")
