@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ from revwell.llm.storage import stored
 
 #: Texts shingled at a time, and sets per block of an index list.
 TEXTS, BLOCK = 256, 256
+#: Pairs that a task remembers so as not to propose them again.
+PAIRS = 1_000_000
 
 
 def set_id(elements: np.ndarray) -> int:
@@ -61,7 +64,10 @@ def new_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[st
 
 
 def index_lists(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """``list_id, block, ids``: the sets under each key that several share, in blocks; equal lists once."""
+    """``list_id, block, ids``: the sets under each key that several share.
+
+    Equal lists come once. ``block`` numbers the parts of a list of over ``BLOCK`` sets, else it is null.
+    """
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids, held = [], [], 0
@@ -79,12 +85,12 @@ def index_lists(docs: DataFrame, words: int, percent: int) -> DataFrame:
         """Of rows sorted by key and id, the lists of two ids or more; a long one leaves in blocks as it comes."""
         rest, blocks_gone = np.empty((2, 0), np.int64), 0
 
-        def blocks(key: int, ids: np.ndarray, gone: int) -> list[tuple[int, int, np.ndarray]]:
+        def blocks(key: int, ids: np.ndarray, gone: int) -> list[tuple[int, int | None, np.ndarray]]:
             if gone or len(ids) > BLOCK:
                 return [(key, gone + at // BLOCK, ids[at : at + BLOCK]) for at in range(0, len(ids), BLOCK)]
-            return [(set_id(ids.view(np.uint64)), 0, ids)] if len(ids) > 1 else []
+            return [(set_id(ids.view(np.uint64)), None, ids)] if len(ids) > 1 else []
 
-        def batch_of(found: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        def batch_of(found: list[tuple[int, int | None, np.ndarray]]) -> pa.RecordBatch:
             ends = np.cumsum([0, *(len(ids) for _, _, ids in found)], dtype=np.int32)
             ids = np.concatenate([rest[1, :0], *(ids for _, _, ids in found)])
             lists, numbers = [f[0] for f in found], [f[1] for f in found]
@@ -203,23 +209,41 @@ def linked_pairs(lists: DataFrame, sets: DataFrame, state: DataFrame, percent: i
     member = F.struct("set_id", "n", "component", "anchor", "apart", "profile")
     blocks = stored(
         lists.select("list_id", "block", F.explode("ids").alias("set_id"))
-        .join(state.join(sets.drop("elements"), "set_id"), "set_id")
+        .join(state, "set_id")
+        .join(sets.drop("elements"), "set_id")
         .groupBy("list_id", "block")
-        .agg(F.collect_list(member).alias("members"), F.min("n").alias("low"), F.max("n").alias("high"))  # at most BLOCK
+        .agg(
+            F.collect_list(member).alias("members"),  # at most BLOCK
+            F.min("set_id").alias("first"),
+            F.min("n").alias("low"),
+            F.max("n").alias("high"),
+            (F.min("component") == F.max("component")).alias("connected"),
+        )
+        .where("block is not null or not connected")
     )
-    others = blocks.select("list_id", *(F.col(c).alias(f"other_{c}") for c in ("block", "members", "low", "high")))
+    parts = blocks.where("block is not null")
+    others = parts.select("list_id", *(F.col(c).alias(f"other_{c}") for c in ("block", "members", "low", "high")))
     meet = (F.col("block") <= F.col("other_block")) & (100 * F.col("high") >= percent * F.col("other_low"))
     meet &= 100 * F.col("other_high") >= percent * F.col("low")
+    same = (F.col("block") == F.col("other_block")).alias("same")
+    met = parts.join(others, "list_id").where(meet).select("first", "members", "other_members", same)
+    alone = blocks.where("block is null").select("first", "members", F.lit(None).alias("other_members"), F.lit(True).alias("same"))
+    # lists with the same first set hold much the same pairs; a set has a bounded number of lists
+    meetings = met.unionByName(alone).repartition("first")
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[tuple[int, int]] = set()
         for batch in batches:
-            found = []
+            new: set[tuple[int, int]] = set()
             for row in range(batch.num_rows):
-                a, b = (Members(batch.column(c)[row].values) for c in ("members", "other_members"))
-                for i, j in promising_pairs(a, b, batch.column("same")[row].as_py(), percent, step):
+                same = batch.column("same")[row].as_py()
+                a = Members(batch.column("members")[row].values)
+                b = a if same else Members(batch.column("other_members")[row].values)
+                for i, j in promising_pairs(a, b, same, percent, step):
                     x, y = int(a.set_id[i]), int(b.set_id[j])
-                    found.append((min(x, y), max(x, y)))
-            found = list(set(found))
+                    new.add((min(x, y), max(x, y)))
+            found = list(new - seen)
+            seen = new if len(seen) > PAIRS else seen | new
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,9 +258,7 @@ def linked_pairs(lists: DataFrame, sets: DataFrame, state: DataFrame, percent: i
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "apart", "linked"])
 
     pairs = (
-        blocks.join(others, "list_id")
-        .where(meet)
-        .select("members", "other_members", (F.col("block") == F.col("other_block")).alias("same"))
+        meetings.select("members", "other_members", "same")
         .mapInArrow(propose, "a long, b long")
         .distinct()
     )
@@ -267,9 +289,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     named = stored(document_sets(docs, words))
     lists = stored(index_lists(docs, words, percent))
     ids = lists.select(F.explode("ids").alias("set_id")).distinct()
-    sets = stored(listed_sets(docs, ids, words))
-    labels = sets.select("set_id", F.col("set_id").alias("component"))
-    anchors = sets.select("set_id", F.col("set_id").alias("anchor"), F.lit(0).cast("long").alias("apart"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # dealt out by id once, so that no step below has to move the elements again
+    sets = listed_sets(docs, ids, words).repartition(parts, "set_id").persist(StorageLevel.DISK_ONLY)
+    labels = stored(sets.select("set_id", F.col("set_id").alias("component")))
+    anchors = labels.select("set_id", F.col("set_id").alias("anchor"), F.lit(0).cast("long").alias("apart"))
     for step in ("leaders", "nearest", "all"):
         pairs = linked_pairs(lists, sets, labels.join(anchors, "set_id"), percent, step)
         labels = merged_components(labels, pairs.where("linked").select("a", "b"))
@@ -278,6 +302,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
                 anchors.select("set_id", F.struct("anchor", "apart").alias("to"))
             )
             anchors = stored(known.groupBy("set_id").agg(F.min("to").alias("to")).select("set_id", "to.anchor", "to.apart"))
+    sets.unpersist()
     grouped = named.join(labels, "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
     names = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(names, "group", "left").select(
