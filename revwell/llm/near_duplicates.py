@@ -23,7 +23,9 @@ from revwell.llm.signatures import index_keys, profile, profile_cells
 from revwell.llm.storage import stored
 
 #: Texts shingled at a time, and sets per block of an index list.
-TEXTS, BLOCK = 256, 256
+TEXTS, BLOCK = 256, 1024
+#: Bits (as a power of two) of the filter that holds back texts without a partner: 8 MB, whatever the corpus.
+FILTER = 26
 #: Pairs that a task remembers so as not to propose them again.
 PAIRS = 1_000_000
 
@@ -126,12 +128,30 @@ def index_lists(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return ordered.mapInArrow(shared, "list_id long, block int, ids array<long>").dropDuplicates(["list_id", "block"])
 
 
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """One bit for each range of ids, set if ``ids`` has any there."""
+    cell = F.shiftrightunsigned("set_id", 64 - FILTER)
+    bit = F.expr("shiftleft(1L, cast(cell & 63 as int))")
+    words = ids.select(cell.alias("cell")).groupBy(F.shiftright("cell", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
+    found = words.toPandas()  # at most 2 ** (FILTER - 6) rows
+    bits = np.zeros(1 << (FILTER - 6), np.int64)
+    bits[found["word"].to_numpy("int64")] = found["bits"]
+    return bits
+
+
 def listed_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """``set_id, n, profile, elements`` of the sets named in ``ids``; only their texts are kept after the join."""
+    """``set_id, n, profile, elements`` of the sets named in ``ids``.
+
+    A filter of fixed size spares most other texts the way to the join, which decides.
+    """
+    bits = docs.sparkSession.sparkContext.broadcast(id_filter(ids))
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        listed = bits.value
         for text, _, own in new_sets(batches, words):
-            yield pa.RecordBatch.from_arrays([pa.array([own]), pa.array([text])], ["set_id", "text"])
+            cell = (own & 0xFFFFFFFFFFFFFFFF) >> (64 - FILTER)
+            if int(listed[cell >> 6]) >> (cell & 63) & 1:
+                yield pa.RecordBatch.from_arrays([pa.array([own]), pa.array([text])], ["set_id", "text"])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,6 +199,7 @@ def promising_pairs(a: Members, b: Members, same: bool, percent: int, step: str)
     """
     cells = min(a.cells, b.cells)
     left, right = a.profiles(cells), b.profiles(cells)
+    rough_left, rough_right = a.profiles(32), b.profiles(32)
     pairs = []
     taken = np.zeros(len(right), bool)
     best = np.full(len(right), np.iinfo(np.int64).max)
@@ -192,6 +213,7 @@ def promising_pairs(a: Members, b: Members, same: bool, percent: int, step: str)
         allowed = (a.n[i] + b.n) * (100 - percent) // (100 + percent)
         known = (b.anchor == a.anchor[i]) & (np.abs(b.apart - a.apart[i]) > allowed)
         at = np.flatnonzero(may & (np.abs(b.n - a.n[i]) <= allowed) & ~known)
+        at = at[np.abs(rough_right[at] - rough_left[i]).sum(1) <= allowed[at]]
         gap = np.abs(right[at] - left[i]).sum(1)
         at, gap = at[gap <= allowed[at]], gap[gap <= allowed[at]]
         if step == "nearest":
@@ -288,7 +310,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     named = stored(document_sets(docs, words))
     lists = stored(index_lists(docs, words, percent))
-    ids = lists.select(F.explode("ids").alias("set_id")).distinct()
+    ids = stored(lists.select(F.explode("ids").alias("set_id")).distinct())
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # dealt out by id once, so that no step below has to move the elements again
     sets = listed_sets(docs, ids, words).repartition(parts, "set_id").persist(StorageLevel.DISK_ONLY)
