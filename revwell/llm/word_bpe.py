@@ -27,8 +27,10 @@ from revwell.llm.byte_bpe import byte_alphabet, read_spec
 END = "</w>"
 
 #: Space-separated parts of texts whose ids a worker remembers, and the longest such part.
-CACHED_PARTS = 400_000
+CACHED_PARTS = 700_000
 LONGEST_PART = 100
+#: Texts encoded or decoded at a time.
+TEXTS = 1024
 
 #: Words of a part once normalised: contractions, letters, single digits, other signs.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -169,7 +171,7 @@ def encode_words(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = word_bpe(spec.value)
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
             ids = bpe.encode(batch.column(1).to_pylist())
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
@@ -190,9 +192,9 @@ def decode_words(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
         ids = model["model"]["vocab"] | {x["content"]: x["id"] for x in model["added_tokens"]}
         tokens = np.full(max(ids.values()) + 1, "", object)
         tokens[list(ids.values())] = list(ids)
-        for batch in batches:
+        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
             lists = batch.column("token_ids")
-            ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()
+            ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()  # a slice keeps its place in the values
             texts = [" ".join(tokens[values[a:b]].tolist()) for a, b in zip(ends, ends[1:], strict=False)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(texts, pa.string())], ["doc_id", "token_ids", "decoded"])
 
