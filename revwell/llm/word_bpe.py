@@ -121,6 +121,7 @@ class WordBpe:
         self._words = regex.compile(WORDS)
         self._bytes = {b: c for c, b in byte_alphabet().items()}
         self._ids: dict[str, bytes] = {}
+        self._word_ids: dict[str, bytes] = {}
 
     def words(self, part: str) -> list[str]:
         """The words of a text without spaces, in the byte alphabet."""
@@ -147,7 +148,10 @@ class WordBpe:
             self._ids = {}
         new = {p for own in parts for p in own if p not in self._ids}
         words = {p: self.words(p) for p in new - self.special.keys()}
-        ids = dict(self.trie.encode({w for own in words.values() for w in own}))
+        if len(self._word_ids) > CACHED_PARTS:
+            self._word_ids = {}
+        ids = self._word_ids
+        ids.update(self.trie.encode({w for own in words.values() for w in own if w not in ids}))
         encoded = self._ids | self.special if any(len(p) > LONGEST_PART for p in new) else self._ids
         encoded |= {p: b"".join(map(ids.__getitem__, own)) for p, own in words.items()} | self.special
         if encoded is not self._ids:
