@@ -140,14 +140,18 @@ class Terms:
             terms = self._seen[word] = self.of_word(word)
         return terms
 
-    def of_words(self, text: str | None) -> Iterator[tuple[str, ...]]:
-        """The terms of each distinct token of a text."""
+    def words(self, text: str | None) -> set[str]:
+        """The distinct tokens of a text, and the words that spaced letters spell."""
         words = set((text or "").split())
         for spelled in _SPELLED.findall(text or ""):
             words |= set(self.restorer.restore(spelled.lower()).split())
+        return words
+
+    def of_words(self, text: str | None) -> Iterator[tuple[str, ...]]:
+        """The terms of each distinct token of a text."""
         if len(self._seen) > CACHED_WORDS:
             self._seen.clear()
-        yield from map(self.of_seen, words)
+        yield from map(self.of_seen, self.words(text))
 
 
 def surprise(n: int, toxic: int, usual: float) -> float:
@@ -247,19 +251,24 @@ def score_toxicity(
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counts, shares = model.value
-        terms, weights = Terms(Restorer(counts)), {}
+        terms, harmless, weights = Terms(Restorer(counts)), set(), {}
 
         def one(text: str | None) -> float:
-            clean, judged = 1.0, set()
-            for word in terms.of_words(text):
+            judged: dict[str, float] = {}
+            for word in terms.words(text) - harmless:
                 if word not in weights:
-                    if len(weights) > CACHED_WORDS:
-                        weights.clear()
-                    weights[word] = max((shares.get(t, 0.0) for t in word), default=0.0)
-                if weights[word] and word[0] not in judged:
-                    judged.add(word[0])
-                    clean *= 1 - weights[word]
-            return 1 - clean
+                    meant = terms.of_word(word)
+                    weight = max((shares.get(t, 0.0) for t in meant), default=0.0)
+                    if not weight:
+                        harmless.add(word)
+                        continue
+                    weights[word] = meant[0], weight
+                first, weight = weights[word]
+                judged[first] = max(weight, judged.get(first, 0.0))
+            for cache in (harmless, weights):
+                if len(cache) > CACHED_WORDS:
+                    cache.clear()
+            return 1 - math.prod(1 - weight for weight in sorted(judged.values()))
 
         for texts in batches:
             yield texts.map(one, na_action=None).astype(float)
