@@ -17,14 +17,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import BooleanType, DecimalType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DecimalType, IntegerType, LongType, StringType, StructField, StructType
 
 from revwell.functions.dates import date_key, month_start
 from revwell.operators.billing import PAYMENT_COLUMNS, payment_facts
 from revwell.operators.support import TICKET_COLUMNS, finish_tickets, fold_ticket_states
 from revwell.operators.telemetry import USAGE_COLUMNS, finish_usage, monthly_usage_groups
 from revwell.sources.schemas import RAW_SCHEMAS
-from revwell.streaming.store import BUCKET, LIVE, PartitionedStore, bucket_of, live_rows, new_records, replace_keys
+from revwell.streaming.store import BUCKET, LIVE, VERSION, FactStore, PartitionedStore, bucket_of, new_records
 
 MONTH = "_month"
 
@@ -43,7 +43,7 @@ def _with(schema: StructType, *fields: StructField) -> StructType:
 
 
 def _fact_schema(df_schema: StructType, partition: StructField) -> StructType:
-    return _with(df_schema, StructField(LIVE, BooleanType()), partition)
+    return _with(df_schema, StructField(LIVE, BooleanType()), StructField(VERSION, LongType()), partition)
 
 
 class _FeedJob:
@@ -74,7 +74,7 @@ class UsageRollupFeed(_FeedJob):
         self.contracts = contracts
         self.products = products
         events_schema = _with(RAW_SCHEMAS["usage_events"], StructField(MONTH, IntegerType()))
-        self.events = PartitionedStore(spark, os.path.join(store_dir, "usage_events"), events_schema, [MONTH])
+        self.events = PartitionedStore(spark, os.path.join(store_dir, "usage_events"), events_schema, MONTH)
         usage_schema = StructType(
             [
                 StructField("customer_id", RAW_SCHEMAS["usage_events"]["customer_id"].dataType),
@@ -85,28 +85,29 @@ class UsageRollupFeed(_FeedJob):
                 StructField("utilization_score", DecimalType(5, 2)),
             ]
         )
-        self.facts = PartitionedStore(
+        self.facts = FactStore(
             spark,
             os.path.join(store_dir, "fact_usage"),
             _fact_schema(usage_schema, StructField("date_id", IntegerType())),
-            ["date_id"],
+            "date_id",
+            ["customer_id", "product_id", "date_id"],
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         b = batch.withColumn(MONTH, date_key(month_start(F.col("event_ts")))).persist()
         try:
-            self.events.append(new_records(b, self.events.read(), "event_id", scope=[MONTH]))
+            self.events.append(new_records(b, self.events, "event_id"))
             touched = b.select("customer_id", "product_id", F.col(MONTH).alias("date_id")).distinct()
-            stored = self.events.read().join(
+            stored = self.events.read_touched(b).join(
                 touched.withColumnRenamed("date_id", MONTH), ["customer_id", "product_id", MONTH], "left_semi"
             )
             fresh = finish_usage(monthly_usage_groups(stored.dropDuplicates(["event_id"])), self.contracts, self.products)
-            replace_keys(self.facts, fresh, touched, ["customer_id", "product_id", "date_id"])
+            self.facts.replace(fresh, touched)
         finally:
             b.unpersist()
 
     def result(self) -> DataFrame:
-        return live_rows(self.facts).select(*USAGE_COLUMNS)
+        return self.facts.facts().select(*USAGE_COLUMNS)
 
 
 class PaymentFactsFeed(_FeedJob):
@@ -119,7 +120,7 @@ class PaymentFactsFeed(_FeedJob):
         self.invoices = invoices
         self.buckets = buckets
         raw_schema = _with(RAW_SCHEMAS["payments"], StructField(BUCKET, IntegerType()))
-        self.receipts = PartitionedStore(spark, os.path.join(store_dir, "payment_receipts"), raw_schema, [BUCKET])
+        self.receipts = PartitionedStore(spark, os.path.join(store_dir, "payment_receipts"), raw_schema, BUCKET)
         facts_schema = StructType(
             [
                 StructField("payment_id", RAW_SCHEMAS["payments"]["payment_id"].dataType),
@@ -132,38 +133,40 @@ class PaymentFactsFeed(_FeedJob):
             ]
         )
         bucket = StructField(BUCKET, IntegerType())
-        self.facts = PartitionedStore(spark, os.path.join(store_dir, "fact_payments"), _fact_schema(facts_schema, bucket), [BUCKET])
+        self.facts = FactStore(
+            spark, os.path.join(store_dir, "fact_payments"), _fact_schema(facts_schema, bucket), BUCKET, ["payment_id"]
+        )
         quarantine_schema = StructType(
             [StructField("payment_id", RAW_SCHEMAS["payments"]["payment_id"].dataType), StructField("rule", StringType())]
         )
-        self.quarantine = PartitionedStore(
-            spark, os.path.join(store_dir, "payment_rejects"), _fact_schema(quarantine_schema, bucket), [BUCKET]
+        self.quarantine = FactStore(
+            spark, os.path.join(store_dir, "payment_rejects"), _fact_schema(quarantine_schema, bucket), BUCKET, ["payment_id"]
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         b = batch.distinct().withColumn(BUCKET, bucket_of("payment_id", self.buckets)).persist()
         try:
             cols = RAW_SCHEMAS["payments"].fieldNames()
-            stored = self.receipts.read().join(b.select(BUCKET).distinct(), [BUCKET], "left_semi")
+            stored = self.receipts.read_touched(b)
             same_row = [b[c].eqNullSafe(stored[c]) for c in cols]
             self.receipts.append(b.join(stored, same_row, "left_anti"))
             touched = b.select("payment_id", BUCKET).distinct()
-            rows = self.receipts.read().join(touched, ["payment_id", BUCKET], "left_semi").drop(BUCKET)
+            rows = self.receipts.read_touched(b).join(touched, ["payment_id", BUCKET], "left_semi").drop(BUCKET)
             loaded = payment_facts(rows, self.invoices)
             fresh = loaded.accepted.withColumn(BUCKET, bucket_of("payment_id", self.buckets))
-            replace_keys(self.facts, fresh, touched, ["payment_id"])
+            self.facts.replace(fresh, touched)
             rejected = loaded.rejects.select(
                 F.col("source_key").alias("payment_id"), "rule", bucket_of("source_key", self.buckets).alias(BUCKET)
             )
-            replace_keys(self.quarantine, rejected, touched, ["payment_id"])
+            self.quarantine.replace(rejected, touched)
         finally:
             b.unpersist()
 
     def result(self) -> DataFrame:
-        return live_rows(self.facts).select(*PAYMENT_COLUMNS)
+        return self.facts.facts().select(*PAYMENT_COLUMNS)
 
     def rejects(self) -> DataFrame:
-        return live_rows(self.quarantine)
+        return self.quarantine.facts()
 
 
 class TicketStateFeed(_FeedJob):
@@ -175,7 +178,7 @@ class TicketStateFeed(_FeedJob):
         super().__init__(spark, store_dir)
         self.buckets = buckets
         events_schema = _with(RAW_SCHEMAS["ticket_events"], StructField(BUCKET, IntegerType()))
-        self.events = PartitionedStore(spark, os.path.join(store_dir, "ticket_events"), events_schema, [BUCKET])
+        self.events = PartitionedStore(spark, os.path.join(store_dir, "ticket_events"), events_schema, BUCKET)
         facts_schema = StructType(
             [
                 StructField("ticket_id", RAW_SCHEMAS["ticket_events"]["ticket_id"].dataType),
@@ -191,23 +194,24 @@ class TicketStateFeed(_FeedJob):
                 StructField("satisfaction_score", DecimalType(4, 2)),
             ]
         )
-        self.facts = PartitionedStore(
+        self.facts = FactStore(
             spark,
             os.path.join(store_dir, "fact_tickets"),
             _fact_schema(facts_schema, StructField(BUCKET, IntegerType())),
-            [BUCKET],
+            BUCKET,
+            ["ticket_id"],
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         b = batch.withColumn(BUCKET, bucket_of("ticket_id", self.buckets)).persist()
         try:
-            self.events.append(new_records(b, self.events.read(), "ticket_event_id", scope=[BUCKET]))
+            self.events.append(new_records(b, self.events, "ticket_event_id"))
             touched = b.select("ticket_id", BUCKET).distinct()
-            stored = self.events.read().join(touched, ["ticket_id", BUCKET], "left_semi").drop(BUCKET)
+            stored = self.events.read_touched(b).join(touched, ["ticket_id", BUCKET], "left_semi").drop(BUCKET)
             fresh = finish_tickets(fold_ticket_states(stored.dropDuplicates(["ticket_event_id"]))).accepted
-            replace_keys(self.facts, fresh.withColumn(BUCKET, bucket_of("ticket_id", self.buckets)), touched, ["ticket_id"])
+            self.facts.replace(fresh.withColumn(BUCKET, bucket_of("ticket_id", self.buckets)), touched)
         finally:
             b.unpersist()
 
     def result(self) -> DataFrame:
-        return live_rows(self.facts).select(*TICKET_COLUMNS)
+        return self.facts.facts().select(*TICKET_COLUMNS)

@@ -1,11 +1,11 @@
 """Partitioned Parquet stores that streaming jobs keep up to date batch by batch.
 
-A micro-batch never edits rows in place.  It (1) appends the records it has
-not seen before, keyed by their id, and (2) recomputes the facts of the keys it
-touched from all stored records and rewrites only the partitions holding those
-keys (dynamic partition overwrite).  Both steps are idempotent, so a batch that
-is replayed after a failure leaves the same store: no record is lost or
-counted twice.
+A micro-batch only appends.  It (1) adds the records it has not seen before,
+keyed by their id, and (2) recomputes the facts of the keys it touched from all
+stored records and adds them as a new version; readers take the latest version
+of each key.  Both steps read only the partitions that the batch touches.  A
+batch that is replayed after a failure adds the same facts once more, so no
+record is lost or counted twice.  ``compact`` drops outdated versions.
 """
 
 from __future__ import annotations
@@ -14,10 +14,12 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BUCKET = "_bucket"
+LIVE = "_live"
+VERSION = "_version"
 
 
 def bucket_of(key: Column | str, buckets: int) -> Column:
@@ -25,103 +27,85 @@ def bucket_of(key: Column | str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
-
-
-def remove_own_path(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this process created during the current batch."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(jpath, True)
-
-
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+def hadoop_path(spark: SparkSession, path: str):
+    """``path`` and its file system, whichever kind of store it is in."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 class PartitionedStore:
-    """A Parquet table under ``path`` partitioned by ``partition_cols``."""
+    """A Parquet table under ``path``, partitioned by the column ``partition``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema, partition_cols: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, schema, partition: str):
         self.spark = spark
         self.path = path
         self.schema = schema
-        self.partition_cols = list(partition_cols)
+        self.partition = partition
 
     def read(self) -> DataFrame:
-        return read_or_empty(self.spark, self.path, self.schema)
+        jpath, files = hadoop_path(self.spark, self.path)
+        if files.exists(jpath):
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        return self.spark.createDataFrame([], self.schema)
+
+    def read_touched(self, touched: DataFrame) -> DataFrame:
+        """The partitions that ``touched`` has rows of; the scan opens no others."""
+        values = touched.select(self.partition).distinct().where(F.col(self.partition).isNotNull())
+        return self.read().where(F.col(self.partition).isin([row[0] for row in values.collect()]))  # months or buckets
 
     def append(self, rows: DataFrame) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("append").partitionBy(*self.partition_cols).parquet(self.path)
+        """Add ``rows``, gathered by partition so that a batch leaves few files."""
+        gathered = rows.select(*self.schema.fieldNames()).hint("rebalance", F.col(self.partition))
+        gathered.write.mode("append").partitionBy(self.partition).parquet(self.path)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
-        """Overwrite exactly the partitions present in ``rows``.
 
-        ``rows`` may be derived from this store, so it is first written to a
-        staging folder beside the store; the overwrite then reads only staging.
-        """
-        staging = os.path.join(os.path.dirname(self.path.rstrip("/")), "_staging", uuid.uuid4().hex)
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.schema(self.schema).parquet(staging)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*self.partition_cols)
-            .parquet(self.path)
-        )
-        remove_own_path(self.spark, staging)
-
-
-def new_records(batch: DataFrame, stored: DataFrame, id_col: str, scope: Sequence[str] = ()) -> DataFrame:
-    """Records of ``batch`` whose id is not stored yet (one per id).
-
-    ``scope`` names partition columns the batch's records share with their
-    stored copies, so the lookup reads only the touched partitions.
-    """
-    batch = batch.dropDuplicates([id_col])
-    if scope:
-        touched = batch.select(*scope).distinct()
-        stored = stored.join(touched, list(scope), "left_semi")
-    return batch.join(stored.select(id_col), id_col, "left_anti")
+def new_records(batch: DataFrame, store: PartitionedStore, id_col: str) -> DataFrame:
+    """Records of ``batch`` whose id is not stored yet (one per id); copies share their partition."""
+    return batch.dropDuplicates([id_col]).join(store.read_touched(batch).select(id_col), id_col, "left_anti")
 
 
-LIVE = "_live"
+class FactStore(PartitionedStore):
+    """Facts by ``keys``, of which each change is a new version.
 
+    ``schema`` ends with the columns ``LIVE``, ``VERSION`` and the partition's.
+    """
 
-def replace_keys(store: PartitionedStore, fresh: DataFrame, touched: DataFrame, keys: Sequence[str]) -> None:
-    """Set the rows of the touched keys to ``fresh``, keeping other keys of the same partitions.
+    def __init__(self, spark: SparkSession, path: str, schema, partition: str, keys: Sequence[str]):
+        super().__init__(spark, path, schema, partition)
+        self.keys = list(keys)
 
-    A touched key missing from ``fresh`` (say, a payment a later copy made
-    ambiguous) gets a tombstone row with ``_live`` false, so its partition is
-    rewritten too and readers drop it.  ``touched`` carries the keys and their
-    partition columns.
-    """
-    parts = store.partition_cols
-    keys = list(keys)
-    names = store.schema.fieldNames()
-    fresh = fresh.withColumn(LIVE, F.lit(True))
-    gone = touched.select(*keys, *parts).distinct().join(fresh.select(*keys), keys, "left_anti")
-    tombs = gone.select(
-        *[
-            F.col(c) if c in keys or c in parts else F.lit(None).cast(store.schema[c].dataType).alias(c)
-            for c in names
-            if c != LIVE
-        ],
-        F.lit(False).alias(LIVE),
-    )
-    current = store.read().join(touched.select(*parts).distinct(), parts, "left_semi")
-    kept = current.join(touched.select(*keys).distinct(), keys, "left_anti")
-    store.replace_partitions(kept.unionByName(fresh.select(*names)).unionByName(tombs.select(*names)))
-
-
-def live_rows(store: PartitionedStore) -> DataFrame:
-    """The current facts of a keyed store (tombstones and internal partition columns dropped)."""
-    internal = [c for c in store.partition_cols if c.startswith("_")]
-    return store.read().where(F.col(LIVE)).drop(LIVE, *internal)
+    def replace(self, fresh: DataFrame, touched: DataFrame) -> None:
+        """Make ``fresh`` the facts of the keys in ``touched``, which has the keys and the partition column.
+
+        A touched key missing from ``fresh`` (say, a payment a later copy made
+        ambiguous) gets a row with ``LIVE`` false, and readers drop it.
+        """
+        last = self.read_touched(touched).agg(F.max(VERSION)).first()[0] or 0
+        names = list(dict.fromkeys([*self.keys, self.partition]))
+        gone = touched.select(*names).distinct().join(fresh.select(*self.keys), self.keys, "left_anti")
+        rows = fresh.withColumn(LIVE, F.lit(True)).unionByName(gone.withColumn(LIVE, F.lit(False)), allowMissingColumns=True)
+        self.append(rows.withColumn(VERSION, F.lit(last + 1).cast("long")))
+
+    def latest(self) -> DataFrame:
+        """The rows of each key's latest version."""
+        versions = Window.partitionBy(*dict.fromkeys([self.partition, *self.keys]))
+        newest = self.read().withColumn("_newest", F.max(VERSION).over(versions))
+        return newest.where(F.col(VERSION) == F.col("_newest")).drop("_newest")
+
+    def facts(self) -> DataFrame:
+        """The current facts, without the store's own columns."""
+        own = {LIVE, VERSION} | ({self.partition} if self.partition.startswith("_") else set())
+        return self.latest().where(F.col(LIVE)).drop(*own)
+
+    def compact(self) -> None:
+        """Rewrite the store with the latest versions only; run it now and then, between batches.
+
+        They are written beside the store first, since a table can't be overwritten while it is read.
+        """
+        staging = os.path.join(os.path.dirname(self.path.rstrip("/")), "_staging", uuid.uuid4().hex)
+        self.latest().write.parquet(staging)
+        staged = self.spark.read.schema(self.schema).parquet(staging).hint("rebalance", F.col(self.partition))
+        replaced = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        replaced.partitionBy(self.partition).parquet(self.path)
+        jpath, files = hadoop_path(self.spark, staging)
+        files.delete(jpath, True)
