@@ -15,6 +15,8 @@ from revwell.llm.storage import stored
 
 #: Rows per block; a pair of blocks is compared in one step.
 BLOCK = 1024
+#: Hits that a task gathers before it sorts out the nearest.
+HELD = 1_000_000
 
 
 class Node(NamedTuple):
@@ -108,6 +110,20 @@ def nearest(
     return q[rank < k], p[rank < k], distance[rank < k]
 
 
+def closest(hits: list[np.ndarray], k: int) -> list[np.ndarray]:
+    """Of hits (query ids, ids, distances), each query's ``k`` nearest; an id counts once, ties go to smaller ones."""
+    query_ids, ids, distance = hits
+    order = np.lexsort((distance, ids, query_ids))
+    query_ids, ids, distance = query_ids[order], ids[order], distance[order]
+    once = np.ones(len(ids), bool)
+    once[1:] = (query_ids[1:] != query_ids[:-1]) | (ids[1:] != ids[:-1])
+    query_ids, ids, distance = query_ids[once], ids[once], distance[once]
+    order = np.lexsort((ids, distance, query_ids))
+    sorted_ids = query_ids[order]
+    order = order[np.arange(len(order)) - np.searchsorted(sorted_ids, sorted_ids) < k]
+    return [query_ids[order], ids[order], distance[order]]
+
+
 def leaf_visits(tree: Tree, sample: np.ndarray, k: int, recall: float, probes: int = 300) -> int:
     """How many leaves to visit so that ``recall`` of the true neighbours of some sample points is met."""
     ids = np.arange(len(sample))
@@ -196,14 +212,22 @@ def search(
                         )
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The nearest of each query among all leaves that a task has; it passes on what it held at ``HELD`` hits."""
+        best, new, held = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)], [], 0
         for batch in batches:
             for query_ids, queries, ids, points in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 query_ids, ids = np.frombuffer(query_ids, "<i8"), np.frombuffer(ids, "<i8")
                 queries = np.frombuffer(queries, "<f8").reshape(len(query_ids), -1)
                 q, p, distance = nearest(queries, query_ids, np.frombuffer(points, "<f8").reshape(len(ids), -1), ids, k)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(query_ids[q]), pa.array(ids[p]), pa.array(distance)], ["query_id", "vec_id", "score"]
-                )
+                new.append([query_ids[q], ids[p], distance])
+                held += len(q)
+                if held > HELD:
+                    best, new, held = closest([np.concatenate(x) for x in zip(best, *new, strict=True)], k), [], 0
+                    if len(best[0]) > HELD:
+                        yield pa.RecordBatch.from_arrays([pa.array(x) for x in best], ["query_id", "vec_id", "score"])
+                        best = [x[:0] for x in best]
+        best = closest([np.concatenate(x) for x in zip(best, *new, strict=True)], k)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in best], ["query_id", "vec_id", "score"])
 
     blocks = stored(
         rows.where(F.size("embedding") == size).mapInArrow(file, "leaf int, asks boolean, ids binary, points binary")
