@@ -369,9 +369,10 @@ def revenue_forecast(
 
     ``contracted_revenue`` is the revenue schedule of live (not cancelled)
     contracts in each month of ``forecast_calendar``.  The leakage rate is
-    contraction + churn + late-payment leakage over recognized revenue in the
-    ``trailing_months`` months up to ``as_of``; expected leakage applies it to
-    the contracted revenue, exactly, rounded once.
+    contraction + late-payment leakage over recognized revenue in the
+    ``trailing_months`` months up to ``as_of``; churn is left out, since ended
+    contracts are no part of the contracted revenue. Expected leakage applies
+    the rate to the contracted revenue, exactly, rounded once.
     """
     from revwell.operators.contracts import revenue_schedule
 
@@ -386,7 +387,7 @@ def revenue_forecast(
     mi = month_key_index(F.col("date_id"))
     trailing = revenue.where((mi > end - trailing_months) & (mi <= end)).agg(
         sum_money_or_zero(F.col("recognized_revenue")).alias("_base"),
-        sum_money_or_zero(F.col("contraction_revenue") + F.col("churned_revenue") + F.col("leakage_amount")).alias("_leak"),
+        sum_money_or_zero(F.col("contraction_revenue") + F.col("leakage_amount")).alias("_leak"),
     )
     f = with_totals(
         months.join(contracted, "date_id", "left").withColumn(
