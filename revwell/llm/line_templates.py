@@ -1,12 +1,16 @@
 """Removal of lines whose template recurs across documents.
 
 Lines are sorted into a log-template tree of fixed depth: by number of tokens,
-then by leading tokens. Where the lines of a leaf also agree in enough stretches
-of what follows, they are one template with the other stretches left open.
+then by leading tokens. Lines of a leaf that also agree in enough stretches of
+what follows share a template with the other stretches left open; a leaf can hold
+any number of templates.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,11 +33,8 @@ def tokens_between(line: Column, begin: Column, end: Column) -> Column:
     return F.call_function("substring_index", F.call_function("substring_index", line, F.lit(" "), end), F.lit(" "), begin - end)
 
 
-def lines_of(docs: DataFrame, leading: int, min_words: int) -> DataFrame:
-    """``doc_id, text_hash, at, leaf, line`` and the stretches' hashes of all lines of at least ``min_words`` tokens.
-
-    ``leaf`` stands for the path in the tree, ``line`` for the whole masked line.
-    """
+def lines_of(docs: DataFrame, leading: int, min_words: int, agreement: float) -> DataFrame:
+    """``doc_id, text_hash, at, templates`` of all lines of at least ``min_words`` tokens; see ``template_keys``."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = docs.select(
         F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("at", "_line")
@@ -42,52 +43,46 @@ def lines_of(docs: DataFrame, leading: int, min_words: int) -> DataFrame:
     counted = lines.withColumn("_line", masked(F.col("_line"))).withColumn("_tokens", spaces + 1)
     behind = F.col("_tokens") - leading
     cuts = [(F.lit(leading) + F.floor(behind * n / STRETCHES)).cast("int") for n in range(STRETCHES + 1)]
-    return counted.where(F.col("_tokens") >= min_words).select(
+    parts = counted.where(F.col("_tokens") >= min_words).select(
         "doc_id",
         "text_hash",
         "at",
         F.xxhash64("_tokens", F.substring_index("_line", " ", leading)).alias("leaf"),
-        F.xxhash64("_line").alias("line"),
         *(F.xxhash64(tokens_between(F.col("_line"), a, b)).alias(f"stretch_{n}") for n, (a, b) in enumerate(zip(cuts, cuts[1:]))),
     )
+    stretches = [F.col(f"stretch_{n}") for n in range(STRETCHES)]
+    return parts.select("doc_id", "text_hash", "at", template_keys(F.col("leaf"), stretches, agreement).alias("templates"))
 
 
-def open_templates(lines: DataFrame, agreement: float) -> DataFrame:
-    """The leaves whose lines agree in at least a share ``agreement`` of the stretches behind the lead."""
-    stretches = [f"stretch_{n}" for n in range(STRETCHES)]
-    ends = [F.struct(F.min(c).alias("a"), F.max(c).alias("b")).alias(c) for c in stretches]
-    agreed = sum((F.col(f"{c}.a") == F.col(f"{c}.b")).cast("int") for c in stretches)
-    return lines.groupBy("leaf").agg(*ends).where(agreed >= agreement * STRETCHES).select("leaf")
+def template_keys(leaf: Column, stretches: list[Column], agreement: float) -> Column:
+    """One key for each way to pick a share ``agreement`` of the stretches; lines that agree in that many have one in common."""
+    picks = combinations(stretches, max(1, ceil(agreement * len(stretches))))
+    return F.array(*(F.xxhash64(leaf, F.lit(n), *pick) for n, pick in enumerate(picks)))
 
 
 def drop_recurring_lines(docs: DataFrame, leading: int = 3, min_words: int = 5, agreement: float = 0.5) -> DataFrame:
     """``doc_id, text, dropped``: each document without the lines whose template an earlier one has.
 
-    Of the documents that have a line of some template, the one with the smallest
-    ``doc_id`` keeps its lines, so nothing is lost altogether. ``dropped`` lists
+    Lines share a template when number of tokens, lead and at least a share
+    ``agreement`` of the stretches are equal; a line may have several. Of the
+    documents linked by a template, the one with the smallest ``doc_id`` keeps
+    its line, unless another template links that line to a still earlier one.
+    So the first of all lines linked in turn always stays. ``dropped`` lists
     the numbers (from 0) of the lines taken out. Lines of fewer than ``min_words``
     tokens meet by chance and always stay.
 
     Only hashes of lines are shuffled by template, and reduced per task first.
     Null texts come out null, empty ones empty. Rows that repeat id and text are
-    treated alike; a null ``doc_id`` is never the first. Other columns are
-    ignored; no rows give none.
+    treated alike; those with a null ``doc_id`` come last and keep what they share
+    only with each other. Other columns are ignored; no rows give none.
     """
-    lines = stored(lines_of(docs, leading, min_words))
-    templates = open_templates(lines, agreement).select("leaf", F.col("leaf").alias("template"))
-    # where a leaf has no template, each masked line stands for itself
-    keyed = lines.join(templates, "leaf", "left").select(
-        "doc_id", "text_hash", "at", F.coalesce("template", "line").alias("template")
-    )
-    recurring = (
-        keyed.groupBy("template")
-        .agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count_if(F.col("doc_id").isNull()).alias("unnamed"))
-        .where("first < last or unnamed > 0")
-    )
-    later = F.col("doc_id").isNull() | (F.col("doc_id") > F.col("first"))
+    lines = stored(lines_of(docs, leading, min_words, agreement))
+    keyed = lines.select("doc_id", "text_hash", "at", F.explode("templates").alias("template"))
+    order = F.coalesce("doc_id", F.lit(2**63 - 1))
+    recurring = keyed.groupBy("template").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first < last")
     dropped = (
-        keyed.join(recurring, "template")
-        .where(later)
+        keyed.join(recurring.select("template", "first"), "template")
+        .where(order > F.col("first"))
         .groupBy(F.col("doc_id").alias("_id"), "text_hash")
         .agg(F.sort_array(F.collect_set("at")).alias("dropped"))
     )

@@ -144,6 +144,19 @@ def test_recurring_templates_stay_in_the_first_document_only(spark):
     assert got[9].text is None and got[10].text == ""
 
 
+def test_a_leaf_holds_several_templates(spark):
+    lines = [
+        "Read more about gardens in spring and summer on our pages",
+        "Read more about gardens in spring and winter on other pages",
+        "Read more about how engines burn their fuel without much smoke",
+        "Read more about how engines burn their oil with thick smoke",
+        "Read more about nothing that any of those others ever said",
+    ]
+    docs = spark.createDataFrame([*enumerate(lines), (None, "a line that only a text without id has")], "doc_id long, text string")
+    got = {r.doc_id: r.dropped for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got == {0: [], 1: [0], 2: [], 3: [0], 4: [], None: []}
+
+
 def test_url_rules(spark):
     urls = [f"https://a{i % 5}.Example.{t}/{p}/{i}?q=1" for i, (t, p) in enumerate([("net", "en"), ("net", "de"), ("com", "de"), ("org", "fr")] * 20)]
     urls += ["https://x.com/de/1", "nonsense", None, "http://net", "http://Planet/", "ftp://sub.net/#x"]
