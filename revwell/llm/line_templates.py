@@ -47,16 +47,26 @@ def lines_of(docs: DataFrame, leading: int, min_words: int, agreement: float) ->
         "doc_id",
         "text_hash",
         "at",
+        behind.alias("behind"),
         F.xxhash64("_tokens", F.substring_index("_line", " ", leading)).alias("leaf"),
         *(F.xxhash64(tokens_between(F.col("_line"), a, b)).alias(f"stretch_{n}") for n, (a, b) in enumerate(zip(cuts, cuts[1:]))),
     )
     stretches = [F.col(f"stretch_{n}") for n in range(STRETCHES)]
-    return parts.select("doc_id", "text_hash", "at", template_keys(F.col("leaf"), stretches, agreement).alias("templates"))
+    # with fewer tokens behind the lead than stretches, some are empty and say nothing
+    keys = F.when(F.col("behind") < 1, F.array("leaf"))
+    for size in range(1, STRETCHES):
+        filled = [s for n, s in enumerate(stretches) if size * n // STRETCHES < size * (n + 1) // STRETCHES]
+        keys = keys.when(F.col("behind") == size, template_keys(F.col("leaf"), filled, agreement))
+    keys = keys.otherwise(template_keys(F.col("leaf"), stretches, agreement))
+    return parts.select("doc_id", "text_hash", "at", keys.alias("templates"))
 
 
 def template_keys(leaf: Column, stretches: list[Column], agreement: float) -> Column:
-    """One key for each way to pick a share ``agreement`` of the stretches; lines that agree in that many have one in common."""
-    picks = combinations(stretches, max(1, ceil(agreement * len(stretches))))
+    """One key for each way to pick a share ``agreement`` of the stretches; lines that agree in that many have one in common.
+
+    A single stretch can be one common word, so two are picked at least, where there are two.
+    """
+    picks = combinations(stretches, min(len(stretches), max(2, ceil(agreement * len(stretches)))))
     return F.array(*(F.xxhash64(leaf, F.lit(n), *pick) for n, pick in enumerate(picks)))
 
 
@@ -64,12 +74,12 @@ def drop_recurring_lines(docs: DataFrame, leading: int = 3, min_words: int = 5,
     """``doc_id, text, dropped``: each document without the lines whose template an earlier one has.
 
     Lines share a template when number of tokens, lead and at least a share
-    ``agreement`` of the stretches are equal; a line may have several. Of the
-    documents linked by a template, the one with the smallest ``doc_id`` keeps
-    its line, unless another template links that line to a still earlier one.
-    So the first of all lines linked in turn always stays. ``dropped`` lists
-    the numbers (from 0) of the lines taken out. Lines of fewer than ``min_words``
-    tokens meet by chance and always stay.
+    ``agreement`` of the non-empty stretches, but at least two of them, are equal;
+    a line may have several. Of the documents linked by a template, the one with
+    the smallest ``doc_id`` keeps its line, unless another template links that
+    line to a still earlier one. So the first of all lines linked in turn always
+    stays. ``dropped`` lists the numbers (from 0) of the lines taken out. Lines of
+    fewer than ``min_words`` tokens meet by chance and always stay.
 
     Only hashes of lines are shuffled by template, and reduced per task first.
     Null texts come out null, empty ones empty. Rows that repeat id and text are

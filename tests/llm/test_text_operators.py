@@ -157,6 +157,13 @@ def test_a_leaf_holds_several_templates(spark):
     assert got == {0: [], 1: [0], 2: [], 3: [0], 4: [], None: []}
 
 
+def test_unrelated_short_lines_with_the_same_lead_stay(spark):
+    lines = ["this is a good book", "this is a red car", "this is a red book", "this is a very old house", "this is a rather new car", "this is a red car"]
+    docs = spark.createDataFrame([*enumerate(lines)], "doc_id long, text string")
+    got = {r.doc_id: r.dropped for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got == {0: [], 1: [], 2: [], 3: [], 4: [], 5: [0]}
+
+
 def test_url_rules(spark):
     urls = [f"https://a{i % 5}.Example.{t}/{p}/{i}?q=1" for i, (t, p) in enumerate([("net", "en"), ("net", "de"), ("com", "de"), ("org", "fr")] * 20)]
     urls += ["https://x.com/de/1", "nonsense", None, "http://net", "http://Planet/", "ftp://sub.net/#x"]
