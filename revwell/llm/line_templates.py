@@ -3,7 +3,8 @@
 Lines are sorted into a log-template tree of fixed depth: by number of tokens,
 then by leading tokens. Lines of a leaf that also agree in enough stretches of
 what follows share a template with the other stretches left open; a leaf can hold
-any number of templates.
+any number of templates. Short lines are compared whole, and only where they recur
+more often than chance explains.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from revwell.llm.storage import stored
 FIELD = "<*>"
 #: Stretches of near-equal length into which the tokens behind the lead are cut.
 STRETCHES = 4
+#: A short line is boilerplate where it stands in so many times the documents that chance explains.
+CLEARLY = 10
 
 
 def masked(line: Column) -> Column:
@@ -34,7 +37,12 @@ def tokens_between(line: Column, begin: Column, end: Column) -> Column:
 
 
 def lines_of(docs: DataFrame, leading: int, min_words: int, agreement: float) -> DataFrame:
-    """``doc_id, text_hash, at, templates`` of all lines of at least ``min_words`` tokens; see ``template_keys``."""
+    """``doc_id, text_hash, at, tokens, opening, templates`` of all lines that aren't blank.
+
+    ``tokens`` is their number and ``opening`` the first ``min_words - 1`` of them in
+    lower-case letters. For ``templates`` see ``template_keys``; a shorter line is
+    its own template, or has none if it holds only numbers and signs.
+    """
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = docs.select(
         F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(text, "\n")).alias("at", "_line")
@@ -43,22 +51,26 @@ def lines_of(docs: DataFrame, leading: int, min_words: int, agreement: float) ->
     counted = lines.withColumn("_line", masked(F.col("_line"))).withColumn("_tokens", spaces + 1)
     behind = F.col("_tokens") - leading
     cuts = [(F.lit(leading) + F.floor(behind * n / STRETCHES)).cast("int") for n in range(STRETCHES + 1)]
-    parts = counted.where(F.col("_tokens") >= min_words).select(
+    parts = counted.where("_line != ''").select(
         "doc_id",
         "text_hash",
         "at",
+        F.col("_tokens").alias("tokens"),
+        F.regexp_replace(F.lower(F.substring_index("_line", " ", min_words - 1)), r"[^\p{L}\p{M}<*> ]", "").alias("opening"),
+        F.xxhash64("_tokens", "_line").alias("line"),
         behind.alias("behind"),
         F.xxhash64("_tokens", F.substring_index("_line", " ", leading)).alias("leaf"),
         *(F.xxhash64(tokens_between(F.col("_line"), a, b)).alias(f"stretch_{n}") for n, (a, b) in enumerate(zip(cuts, cuts[1:]))),
     )
     stretches = [F.col(f"stretch_{n}") for n in range(STRETCHES)]
     # with fewer tokens behind the lead than stretches, some are empty and say nothing
-    keys = F.when(F.col("behind") < 1, F.array("leaf"))
+    keys = F.when(F.col("tokens") < min_words, F.when(F.col("opening").rlike(r"\p{L}"), F.array("line")).otherwise(F.array()))
+    keys = keys.when(F.col("behind") < 1, F.array("line"))
     for size in range(1, STRETCHES):
         filled = [s for n, s in enumerate(stretches) if size * n // STRETCHES < size * (n + 1) // STRETCHES]
         keys = keys.when(F.col("behind") == size, template_keys(F.col("leaf"), filled, agreement))
     keys = keys.otherwise(template_keys(F.col("leaf"), stretches, agreement))
-    return parts.select("doc_id", "text_hash", "at", keys.alias("templates"))
+    return parts.select("doc_id", "text_hash", "at", "tokens", "opening", keys.alias("templates"))
 
 
 def template_keys(leaf: Column, stretches: list[Column], agreement: float) -> Column:
@@ -70,6 +82,31 @@ def template_keys(leaf: Column, stretches: list[Column], agreement: float) -> Co
     return F.array(*(F.xxhash64(leaf, F.lit(n), *pick) for n, pick in enumerate(picks)))
 
 
+def short_boilerplate(lines: DataFrame, min_words: int) -> DataFrame:
+    """``template`` of the lines of fewer than ``min_words`` tokens that recur in clearly more documents than chance explains.
+
+    By chance, a line that opens with some words ends there as often as any line
+    ends after so many tokens: 'And.' recurs as many lines start with 'and', whereas
+    hardly a line goes on after 'All rights reserved'.
+    """
+    counts = dict(lines.groupBy(F.least("tokens", F.lit(min_words))).count().collect())  # at most min_words rows
+    odds = [counts.get(n, 0) / max(1, sum(c for m, c in counts.items() if m > n)) for n in range(1, min_words)]
+    short = stored(
+        lines.where((F.col("tokens") < min_words) & (F.size("templates") > 0))
+        .groupBy(F.col("templates")[0].alias("template"), "tokens", F.xxhash64("tokens", "opening").alias("start"))
+        .agg(F.count_distinct("doc_id").alias("documents"))
+        .where("documents > 1")
+    )
+    longer = lines.where("tokens > 1").select(
+        "opening", F.explode(F.sequence(F.lit(1), F.least(F.col("tokens") - 1, F.lit(min_words - 1)))).alias("n")
+    )
+    starts = longer.select(F.xxhash64("n", F.call_function("substring_index", F.col("opening"), F.lit(" "), F.col("n"))).alias("start"))
+    going_on = starts.join(short.select("start"), "start", "left_semi").groupBy("start").count()
+    # as few lines say little, some more are taken to start alike and go on
+    chance = (F.coalesce("count", F.lit(0)) + CLEARLY) * F.array(*map(F.lit, odds))[F.col("tokens") - 1]
+    return short.join(going_on, "start", "left").where(F.col("documents") > CLEARLY * chance).select("template")
+
+
 def drop_recurring_lines(docs: DataFrame, leading: int = 3, min_words: int = 5, agreement: float = 0.5) -> DataFrame:
     """``doc_id, text, dropped``: each document without the lines whose template an earlier one has.
 
@@ -79,7 +116,8 @@ def drop_recurring_lines(docs: DataFrame, leading: int = 3, min_words: int = 5,
     the smallest ``doc_id`` keeps its line, unless another template links that
     line to a still earlier one. So the first of all lines linked in turn always
     stays. ``dropped`` lists the numbers (from 0) of the lines taken out. Lines of
-    fewer than ``min_words`` tokens meet by chance and always stay.
+    fewer than ``min_words`` tokens go only if they are equal but for fields and
+    recur more often than by chance; see ``short_boilerplate``.
 
     Only hashes of lines are shuffled by template, and reduced per task first.
     Null texts come out null, empty ones empty. Rows that repeat id and text are
@@ -87,7 +125,11 @@ def drop_recurring_lines(docs: DataFrame, leading: int = 3, min_words: int = 5,
     only with each other. Other columns are ignored; no rows give none.
     """
     lines = stored(lines_of(docs, leading, min_words, agreement))
-    keyed = lines.select("doc_id", "text_hash", "at", F.explode("templates").alias("template"))
+    keyed = lines.select("doc_id", "text_hash", "at", "tokens", F.explode("templates").alias("template"))
+    long = keyed.where(F.col("tokens") >= min_words)
+    if min_words > 1:
+        short = keyed.where(F.col("tokens") < min_words)
+        keyed = keyed.where(F.col("tokens") >= min_words).unionByName(short.join(short_boilerplate(lines, min_words), "template", "left_semi"))
     order = F.coalesce("doc_id", F.lit(2**63 - 1))
     recurring = keyed.groupBy("template").agg(F.min(order).alias("first"), F.max(order).alias("last")).where("first < last")
     dropped = (

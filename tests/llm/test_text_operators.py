@@ -164,6 +164,17 @@ def test_unrelated_short_lines_with_the_same_lead_stay(spark):
     assert got == {0: [], 1: [], 2: [], 3: [], 4: [], 5: [0]}
 
 
+def test_short_lines_go_where_chance_does_not_explain_them(spark):
+    rng = np.random.default_rng(5)
+    texts = []
+    for i in range(60):
+        lines = [" ".join(["The", *("".join(rng.choice(list("abcdefgh"), 6)) for _ in range(9))]) for _ in range(6)]
+        texts.append("\n".join([*lines, *(["All rights reserved."] if i % 4 == 1 else ["The."] if i % 4 == 2 else ["}", "", "17"])]))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.dropped for r in line_templates.drop_recurring_lines(docs).collect()}
+    assert got == {i: [6] if i % 4 == 1 and i > 1 else [] for i in range(60)}
+
+
 def test_url_rules(spark):
     urls = [f"https://a{i % 5}.Example.{t}/{p}/{i}?q=1" for i, (t, p) in enumerate([("net", "en"), ("net", "de"), ("com", "de"), ("org", "fr")] * 20)]
     urls += ["https://x.com/de/1", "nonsense", None, "http://net", "http://Planet/", "ftp://sub.net/#x"]
