@@ -89,21 +89,32 @@ def nearest(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query row, point row, distance) of each query's ``k`` nearest points with another id, ties to smaller ids.
 
-    A matrix product finds who may be among them; those are measured exactly.
+    Of points that share an id, only the nearest counts. A matrix product finds who
+    may be among the ``k``; those are measured exactly.
     """
     if not len(queries) or not len(points):
         return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
     norms, own = (points**2).sum(1), (queries**2).sum(1)
     rough = own[:, None] + norms - 2 * queries @ points.T
     rough[query_ids[:, None] == ids] = np.inf
-    last = min(k, len(points)) - 1
-    bound = np.partition(rough, last, axis=1)[:, last]
+    by_id = np.argsort(ids, kind="stable")
+    starts = np.flatnonzero(np.append(True, np.diff(ids[by_id]) != 0))
+    repeated = len(starts) < len(ids)
+    each = np.minimum.reduceat(rough[:, by_id], starts, axis=1) if repeated else rough
+    last = min(k, len(starts)) - 1
+    bound = np.partition(each, last, axis=1)[:, last]
     error = 1e-12 * (own + norms.max())
     q, p = np.nonzero((rough <= (bound + error)[:, None]) & np.isfinite(rough))
     distance = np.empty(len(q))
     for at in range(0, len(q), 1 << 16):
         some = slice(at, at + (1 << 16))
         distance[some] = np.sqrt(((queries[q[some]] - points[p[some]]) ** 2).sum(1))
+    if repeated:
+        order = np.lexsort((distance, ids[p], q))
+        q, p, distance = q[order], p[order], distance[order]
+        first = np.ones(len(q), bool)
+        first[1:] = (q[1:] != q[:-1]) | (ids[p[1:]] != ids[p[:-1]])
+        q, p, distance = q[first], p[first], distance[first]
     order = np.lexsort((ids[p], distance, q))
     q, p, distance = q[order], p[order], distance[order]
     rank = np.arange(len(q)) - np.searchsorted(q, q)

@@ -208,6 +208,13 @@ def test_disguised_words_are_found(spark):
     assert toxicity.score_toxicity(docs, labels.limit(0)).where("score > 0").count() == 0
 
 
+def test_copies_of_one_id_leave_room_for_other_neighbours():
+    points = np.array([[0.0], *[[0.1]] * 20, [0.3], [0.2], [0.4]])
+    ids = np.array([7, *[1] * 20, 1, 2, 3])
+    q, p, distance = vector_search.nearest(points[:1], ids[:1], points, ids, 3)
+    assert q.tolist() == [0, 0, 0] and ids[p].tolist() == [1, 2, 3] and np.allclose(distance, [0.1, 0.2, 0.4])
+
+
 def test_vector_search_against_brute_force(spark):
     rng = np.random.default_rng(5)
     points = rng.normal(size=(600, 8)).astype("float32")
