@@ -37,7 +37,7 @@ def set_id(elements: np.ndarray) -> int:
 
 
 def document_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``doc_id, set_id, n`` of every row; ``set_id`` is null without shingles."""
+    """``doc_id, text_hash, set_id, n`` of every row; ``set_id`` is null without shingles."""
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,11 +46,12 @@ def document_sets(docs: DataFrame, words: int) -> DataFrame:
                 sets = shingle_sets(rows.column(1).to_pylist(), words)
                 ids = pa.array([set_id(s) if len(s) else None for s in sets], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), ids, pa.array([len(s) for s in sets], pa.int64())], ["doc_id", "set_id", "n"]
+                    [rows.column(0), rows.column(2), ids, pa.array([len(s) for s in sets], pa.int64())],
+                    ["doc_id", "text_hash", "set_id", "n"],
                 )
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(name, "doc_id long, set_id long, n long")
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash"))
+    return rows.mapInArrow(name, "doc_id long, text_hash long, set_id long, n long")
 
 
 def new_sets(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[tuple[str, np.ndarray, int]]:
@@ -293,21 +294,8 @@ def linked_pairs(lists: DataFrame, sets: DataFrame, state: DataFrame, percent: i
     )
 
 
-def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every row.
-
-    A document's set holds its distinct runs of ``words`` words (A-Z lower-cased,
-    parted by blanks); with fewer words, all of them as one. Documents are linked
-    when their sets' intersection is at least ``percent`` % of the union.
-    ``component_id`` is the smallest ``doc_id`` that links lead to.
-
-    No link between different sets is missed: the keys leave none out, and the
-    last step compares all pairs not yet connected that the profiles allow.
-    Shingles and sets are told apart by 64-bit hashes. Null, empty and blank
-    texts have no shingles and are linked with nothing, not even each other. Rows
-    with equal sets are one group; null ids are never its name unless there is no
-    other. Columns besides ``doc_id`` and ``text`` are ignored; no rows give none.
-    """
+def linked_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id, text_hash, n, group`` of every row; linked ones share a ``group``, which is null without shingles."""
     named = stored(document_sets(docs, words))
     lists = stored(index_lists(docs, words, percent))
     ids = stored(lists.select(F.explode("ids").alias("set_id")).distinct())
@@ -325,7 +313,27 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
             )
             anchors = stored(known.groupBy("set_id").agg(F.min("to").alias("to")).select("set_id", "to.anchor", "to.apart"))
     sets.unpersist()
-    grouped = named.join(labels, "set_id", "left").withColumn("group", F.coalesce("component", "set_id"))
+    return named.join(labels, "set_id", "left").select(
+        "doc_id", "text_hash", "n", F.coalesce("component", "set_id").alias("group")
+    )
+
+
+def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every row.
+
+    A document's set holds its distinct runs of ``words`` words (A-Z lower-cased,
+    parted by blanks); with fewer words, all of them as one. Documents are linked
+    when their sets' intersection is at least ``percent`` % of the union.
+    ``component_id`` is the smallest ``doc_id`` that links lead to.
+
+    No link between different sets is missed: the keys leave none out, and the
+    last step compares all pairs not yet connected that the profiles allow.
+    Shingles and sets are told apart by 64-bit hashes. Null, empty and blank
+    texts have no shingles and are linked with nothing, not even each other. Rows
+    with equal sets are one group; null ids are never its name unless there is no
+    other. Columns besides ``doc_id`` and ``text`` are ignored; no rows give none.
+    """
+    grouped = linked_documents(docs, words, percent)
     names = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(names, "group", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
@@ -333,7 +341,23 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with the row of smallest ``doc_id`` of each group of linked documents; see ``near_duplicate_groups``."""
-    groups = near_duplicate_groups(docs, words, percent)
-    others = stored(groups.where("component_id < doc_id").select(F.col("doc_id").alias("_id")).distinct())
-    return docs.join(others, docs["doc_id"] == others["_id"], "left_anti")
+    """``docs`` with one row of each group of linked documents; see ``near_duplicate_groups``.
+
+    The smallest ``doc_id`` stays, null ids last. Rows are told apart by id and
+    text, so ids may repeat; of rows that repeat both, one stays. Rows without
+    shingles all stay.
+    """
+    linked = linked_documents(docs, words, percent).where("group is not null")
+    rows = stored(linked.groupBy("group", "doc_id", "text_hash").count())
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
+    firsts = rows.groupBy("group").agg(F.min(order).alias("first"))
+    is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    judged = rows.join(firsts, "group").select(
+        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), is_first.alias("is_first"), "count"
+    )
+    # all rows but those that stay as they are
+    others = stored(judged.where("not is_first or count > 1"))
+    repeated = stored(others.where("is_first").select("_id", "_hash"))
+    same = (F.xxhash64("text") == F.col("_hash")) & F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
+    once = docs.join(repeated, same, "left_semi").withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"])
+    return docs.join(others.select("_id", "_hash"), same, "left_anti").unionByName(once.drop("_hash"))

@@ -264,6 +264,18 @@ def test_linked_documents_against_brute_force(spark, words, percent):
     assert near_duplicates.drop_near_duplicates(docs, words, percent).count() == len(set(component.values()))
 
 
+def test_near_copies_go_row_by_row(spark):
+    """Ids may repeat or be null."""
+    one, other, third = (" ".join(f"{c}{n}" for n in range(60)) for c in "abc")
+    rows = [(1, one), (2, one + " end"), (2, other), (3, third), (3, third + " end"), (3, third.upper())]
+    rows += [(None, one + " now"), (None, "x " + " ".join(f"d{n}" for n in range(60))), (None, "y " + " ".join(f"d{n}" for n in range(60)))]
+    rows += [(4, "lone words"), (4, "lone words"), (5, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = near_duplicates.drop_near_duplicates(docs).collect()
+    assert sorted(r.doc_id or 0 for r in left) == [0, 0, 1, 2, 3, 4, 5]
+    assert (1, one) in left and (2, other) in left and (4, "lone words") in left and (5, None) in left
+
+
 def test_no_documents_have_no_links(spark, odd):
     assert near_duplicates.near_duplicate_groups(odd.limit(0)).count() == 0
     assert near_duplicates.near_duplicate_groups(odd).count() == len(ODD)
