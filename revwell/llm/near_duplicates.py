@@ -73,19 +73,20 @@ def index_lists(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids, held = [], [], 0
+        keys, sizes, ids, held = [], [], [], 0
         for _, elements, own in new_sets(batches, words):
             keys.append(index_keys(elements, percent).astype(np.int64))
+            sizes.append(np.full(len(keys[-1]), len(elements), np.int32))
             ids.append(np.full(len(keys[-1]), own))
             held += len(keys[-1])
             if held > 100_000:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, ids)], ["key", "id"])
-                keys, ids, held = [], [], 0
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, sizes, ids)], ["key", "n", "id"])
+                keys, sizes, ids, held = [], [], [], 0
         if keys:
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, ids)], ["key", "id"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (keys, sizes, ids)], ["key", "n", "id"])
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Of rows sorted by key and id, the lists of two ids or more; a long one leaves in blocks as it comes."""
+        """Of rows sorted by key, size and id, the lists of two ids or more; a long one leaves in blocks as it comes."""
         rest, blocks_gone = np.empty((2, 0), np.int64), 0
 
         def blocks(key: int, ids: np.ndarray, gone: int) -> list[tuple[int, int | None, np.ndarray]]:
@@ -124,8 +125,8 @@ def index_lists(docs: DataFrame, words: int, percent: int) -> DataFrame:
         if rest.size:
             yield batch_of(blocks(int(rest[0, 0]), rest[1], blocks_gone))
 
-    postings = docs.select(F.col("text").cast("string")).mapInArrow(file, "key long, id long")
-    ordered = postings.repartition("key").sortWithinPartitions("key", "id")
+    postings = docs.select(F.col("text").cast("string")).mapInArrow(file, "key long, n int, id long")
+    ordered = postings.repartition("key").sortWithinPartitions("key", "n", "id").select("key", "id")
     return ordered.mapInArrow(shared, "list_id long, block int, ids array<long>").dropDuplicates(["list_id", "block"])
 
 

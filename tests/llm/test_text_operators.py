@@ -276,6 +276,18 @@ def test_near_copies_go_row_by_row(spark):
     assert (1, one) in left and (2, other) in left and (4, "lone words") in left and (5, None) in left
 
 
+def test_blocks_of_a_long_list_go_by_size(spark):
+    docs = spark.createDataFrame([(i, " ".join([*(f"w{n}" for n in range(90 + i % 8)), f"e{i}"])) for i in range(2500)], "doc_id long, text string")
+    sizes = {r.set_id: r.n for r in near_duplicates.document_sets(docs, 1).collect()}
+    lists = {}
+    for r in near_duplicates.index_lists(docs, 1, 80).where("block is not null").collect():
+        lists.setdefault(r.list_id, {})[r.block] = [sizes[i] for i in r.ids]
+    assert lists
+    for blocks in lists.values():
+        listed = [n for _, own in sorted(blocks.items()) for n in own]
+        assert len(blocks) > 1 and listed == sorted(listed)
+
+
 def test_no_documents_have_no_links(spark, odd):
     assert near_duplicates.near_duplicate_groups(odd.limit(0)).count() == 0
     assert near_duplicates.near_duplicate_groups(odd).count() == len(ODD)
