@@ -7,7 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revwell.llm import exact_dedup, line_templates, near_duplicates, packing, sharding, storage, token_files, toxicity, url_rules, vector_search, word_bpe
+from revwell.llm import (
+    decontamination,
+    exact_dedup,
+    hard_negatives,
+    line_templates,
+    near_duplicates,
+    packing,
+    ranked_search,
+    sharding,
+    storage,
+    token_files,
+    toxicity,
+    url_rules,
+    vector_search,
+    word_bpe,
+)
 
 
 def tokenizer(name: str) -> str:
@@ -108,3 +123,29 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their 3-word shingles, directly or through others."""
     return near_duplicates.near_duplicate_groups(table(spark, source_dir, "documents"), words=3, percent=90)
+
+
+def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document stand in 10-word phrases of benchmark items, and which items these are."""
+    found = decontamination.overlaps(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("spans") > 0).alias("contaminated"),
+    )
+
+
+def documents_for_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item best."""
+    return ranked_search.search(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def hard_negatives_of_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives of every 50th embedding; every seventh has its label moved on, as a stand-in for labelling errors."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = table(spark, source_dir, "embeddings").withColumn("label", label)
+    return hard_negatives.mine(vectors, F.col("vec_id") % 50 == 0)
