@@ -32,7 +32,10 @@ FOUND = "anchor_id long, mark long, vec_id long, score long"
 
 
 class Wanted(NamedTuple):
-    """Anchors, and for some of them (``of``) a range of scores that is looked for under ``mark``."""
+    """Anchors, and for some of them (``of``) a range of scores that is looked for under ``mark``.
+
+    Of scores equal to ``low``, only those of ids up to ``last`` count.
+    """
 
     ids: np.ndarray
     labels: np.ndarray
@@ -40,12 +43,14 @@ class Wanted(NamedTuple):
     of: np.ndarray
     mark: np.ndarray
     low: np.ndarray
+    last: np.ndarray
     high: np.ndarray
 
     def some(self, ranges: np.ndarray) -> Wanted:
         """Only these ranges, with their anchors."""
         anchors, of = np.unique(self.of[ranges], return_inverse=True)
-        return Wanted(self.ids[anchors], self.labels[anchors], self.points[anchors], of, self.mark[ranges], self.low[ranges], self.high[ranges])
+        of_ranges = (x[ranges] for x in (self.mark, self.low, self.last, self.high))
+        return Wanted(self.ids[anchors], self.labels[anchors], self.points[anchors], of, *of_ranges)
 
 
 def matrix(column: pa.Array) -> np.ndarray:
@@ -138,14 +143,14 @@ def first_in_ranges(anchors: DataFrame, ranges: DataFrame, blocks: DataFrame, k:
     """
     zones = blocks.where("rows is null").select("region", "low", "high").orderBy("region").collect()  # at most REGIONS, or the session's partitions
     bounds = anchors.sparkSession.sparkContext.broadcast(tuple(np.array([z[i] for z in zones]) for i in range(3)))
-    wanted = anchors.join(ranges, "anchor_id")
+    wanted = anchors.join(ranges, "anchor_id").withColumn("last", F.lit(2**63 - 1))
 
     def choose(first: bool):
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             region, low, high = bounds.value
             for batch in (b.slice(at, RANGES) for b in batches for at in range(0, b.num_rows, RANGES)):
-                ids, labels, mark, least, most = (batch.column(c).to_numpy() for c in ("anchor_id", "label", "mark", "low", "high"))
-                own = Wanted(ids, labels, matrix(batch.column("point")), np.arange(len(ids)), mark, least, most)
+                ids, labels, mark, least, last, most = (batch.column(c).to_numpy() for c in ("anchor_id", "label", "mark", "low", "last", "high"))
+                own = Wanted(ids, labels, matrix(batch.column("point")), np.arange(len(ids)), mark, least, last, most)
                 smallest, largest = score_bounds(own.points, low, high)
                 reads = np.zeros(largest.shape, bool)
                 reads[np.arange(len(ids)), largest.argmax(1)] = True
@@ -167,13 +172,15 @@ def first_in_ranges(anchors: DataFrame, ranges: DataFrame, blocks: DataFrame, k:
                     yield best_in_block(asked.some(np.flatnonzero(may)), *pickle.loads(rows), k, same_label)
 
     def met(wanted: DataFrame, first: bool) -> DataFrame:
-        sent = wanted.select("anchor_id", "label", "point", "mark", "low", "high").mapInArrow(choose(first), "region int, wanted binary")
+        sent = wanted.select("anchor_id", "label", "point", "mark", "low", "last", "high").mapInArrow(choose(first), "region int, wanted binary")
         pairs = sent.join(blocks.where("rows is not null"), "region").select("wanted", "rows", "low", "high")
         return best_of(pairs.mapInArrow(compare, FOUND), k)
 
     near = stored(met(wanted, True))
-    full = near.where(F.col("rank") == k).select("anchor_id", "mark", F.col("score").cast("double").alias("reached"))
-    raised = wanted.join(full, ["anchor_id", "mark"], "left").withColumn("low", F.greatest("low", "reached"))
+    full = near.where(F.col("rank") == k).select("anchor_id", "mark", F.col("score").cast("double").alias("reached"), "vec_id")
+    raised = wanted.join(full, ["anchor_id", "mark"], "left").withColumns(
+        {"low": F.coalesce("reached", "low"), "last": F.coalesce("vec_id", "last")}
+    )
     return best_of(near.unionByName(met(raised, False)).drop("rank"), k)
 
 
@@ -185,6 +192,8 @@ def best_in_block(asked: Wanted, ids: np.ndarray, labels: np.ndarray, points: np
     scores[~allowed] = np.nan
     own = scores[asked.of]
     which, row = np.nonzero((own >= asked.low[:, None]) & (own <= asked.high[:, None]))
+    counts = (own[which, row] > asked.low[which]) | (ids[row] <= asked.last[which])
+    which, row = which[counts], row[counts]
     score = own[which, row]
     order = np.lexsort((ids[row], -score, which))
     which, row, score = which[order], row[order], score[order]

@@ -50,8 +50,7 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
 def encoded_words(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of each document's word-BPE ids and of the text that they decode to."""
     path = tokenizer("word_bpe_49k.json")
-    encoded = word_bpe.encode_words(table(spark, source_dir, "documents"), path)
-    return word_bpe.decode_words(encoded, path).select(
+    return word_bpe.encode_words(table(spark, source_dir, "documents"), path, decode=True).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

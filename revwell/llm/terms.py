@@ -6,6 +6,8 @@ from collections.abc import Iterator
 from itertools import repeat
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +34,14 @@ def numbered(found: list[bytes], numbers: dict[bytes, int]) -> np.ndarray:
     return np.fromiter(map(numbers.get, found, repeat(0)), np.int32, len(found))
 
 
+def text_slices(batch: pa.RecordBatch, column: int, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The batch in slices with about ``most`` bytes of text, or one row if that has more."""
+    read = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    starts = np.flatnonzero(np.diff(read // most, prepend=-1))
+    for start, end in zip(starts, [*starts[1:], batch.num_rows], strict=False):
+        yield batch.slice(start, end - start)
+
+
 def portions(items: DataFrame, most: int = PORTION) -> Iterator[list[tuple[int | str | None, str]]]:
     """``item_id, text`` of all items with text, in portions of about ``most`` bytes (or one text, if longer).
 

@@ -23,14 +23,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from revwell.llm.byte_bpe import byte_alphabet, read_spec
+from revwell.llm.terms import text_slices
 
 END = "</w>"
 
-#: Space-separated parts of texts whose ids a worker remembers, and the longest such part.
-CACHED_PARTS = 700_000
-LONGEST_PART = 100
-#: Texts encoded or decoded at a time.
-TEXTS = 1024
+#: How many parts of texts, words and pairs of tokens a worker remembers each, and the longest such part or word:
+#: some 40 MB a cache at most.
+CACHED = 150_000
+LONGEST = 50
+#: Texts decoded at a time.
+TEXTS = 256
 
 #: Words of a part once normalised: contractions, letters, single digits, other signs.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -76,6 +78,8 @@ class WordTrie:
 
     def encode(self, words: Iterable[str]) -> Iterator[tuple[str, bytes]]:
         """(word, ids as little-endian 32-bit integers) of distinct non-empty words, in sorted order."""
+        if len(self._follows) > CACHED:
+            self._follows.clear()
         vocabulary, follows, seen = self.vocabulary, self.follows, self._follows
         previous, lasts = "", [""]
         for word in sorted(words):
@@ -144,19 +148,17 @@ class WordBpe:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text (null: none) as little-endian 32-bit integers."""
         parts = [self._parts(text or "") for text in texts]
-        if len(self._ids) > CACHED_PARTS:
-            self._ids = {}
-        new = {p for own in parts for p in own if p not in self._ids}
-        words = {p: self.words(p) for p in new - self.special.keys()}
-        if len(self._word_ids) > CACHED_PARTS:
-            self._word_ids = {}
-        ids = self._word_ids
-        ids.update(self.trie.encode({w for own in words.values() for w in own if w not in ids}))
-        encoded = self._ids | self.special if any(len(p) > LONGEST_PART for p in new) else self._ids
-        encoded |= {p: b"".join(map(ids.__getitem__, own)) for p, own in words.items()} | self.special
-        if encoded is not self._ids:
-            self._ids |= {p: encoded[p] for p in words if len(p) <= LONGEST_PART}
-        return [b"".join(map(encoded.__getitem__, own)) for own in parts]
+        for cache in (self._ids, self._word_ids):
+            if len(cache) > CACHED:
+                cache.clear()
+        known, word_ids = self._ids, self._word_ids
+        words = {p: self.words(p) for p in {p for own in parts for p in own if p not in known} - self.special.keys()}
+        new = dict(self.trie.encode({w for own in words.values() for w in own if w not in word_ids}))
+        word_ids.update((w, ids) for w, ids in new.items() if len(w) <= LONGEST)
+        new_parts = {p: b"".join([new[w] if w in new else word_ids[w] for w in own]) for p, own in words.items()}
+        known.update((p, ids) for p, ids in new_parts.items() if len(p) <= LONGEST)
+        rare = self.special | {p: ids for p, ids in new_parts.items() if len(p) > LONGEST}
+        return [b"".join([known[p] if p in known else rare[p] for p in own]) for own in parts]
 
 
 @lru_cache(maxsize=2)
@@ -165,41 +167,55 @@ def word_bpe(spec: str) -> WordBpe:
     return WordBpe(spec)
 
 
-def encode_words(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """``doc_id, token_ids`` (array of int) of every whole text.
+def encoded_rows(batches: Iterator[pa.RecordBatch], spec: str) -> Iterator[pa.RecordBatch]:
+    """``doc_id, token_ids`` of rows of ``doc_id, text``."""
+    bpe = word_bpe(spec)
+    for batch in (part for b in batches for part in text_slices(b, 1)):
+        ids = bpe.encode(batch.column(1).to_pylist())
+        ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
+        values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "token_ids"])
+
+
+@lru_cache(maxsize=2)
+def token_table(spec: str) -> np.ndarray:
+    """The token of each id."""
+    model = json.loads(spec)
+    ids = model["model"]["vocab"] | {x["content"]: x["id"] for x in model["added_tokens"]}
+    tokens = np.full(max(ids.values()) + 1, "", object)
+    tokens[list(ids.values())] = list(ids)
+    return tokens
+
+
+def decoded_rows(batches: Iterator[pa.RecordBatch], spec: str) -> Iterator[pa.RecordBatch]:
+    """Rows of ``doc_id, token_ids`` with ``decoded``."""
+    tokens = token_table(spec)
+    for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
+        lists = batch.column("token_ids")
+        ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()  # a slice keeps its place in the values
+        texts = [" ".join(tokens[values[a:b]].tolist()) for a, b in zip(ends, ends[1:], strict=False)]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(texts, pa.string())], ["doc_id", "token_ids", "decoded"])
+
+
+def encode_words(docs: DataFrame, tokenizer_path: str, decode: bool = False) -> DataFrame:
+    """``doc_id, token_ids`` (array of int) of every whole text; with ``decode`` also ``decoded``, see ``decode_words``.
 
     Null, empty and blank texts have no ids. Repeated rows and repeated or null
-    ``doc_id`` come out as they went in; other columns are ignored.
+    ``doc_id`` come out as they went in; other columns are ignored. Both steps
+    share one Python worker per task.
     """
     spec = docs.sparkSession.sparkContext.broadcast(read_spec(tokenizer_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe = word_bpe(spec.value)
-        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
-            ids = bpe.encode(batch.column(1).to_pylist())
-            ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
-            values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.ListArray.from_arrays(pa.array(ends), values)], ["doc_id", "token_ids"]
-            )
+        encoded = encoded_rows(batches, spec.value)
+        return decoded_rows(encoded, spec.value) if decode else encoded
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return rows.mapInArrow(encode, "doc_id long, token_ids array<int>")
+    return rows.mapInArrow(encode, "doc_id long, token_ids array<int>" + (", decoded string" if decode else ""))
 
 
 def decode_words(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """``encoded`` with ``decoded``: the tokens of ``token_ids``, special ones too, joined by spaces."""
     spec = encoded.sparkSession.sparkContext.broadcast(read_spec(tokenizer_path))
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = json.loads(spec.value)
-        ids = model["model"]["vocab"] | {x["content"]: x["id"] for x in model["added_tokens"]}
-        tokens = np.full(max(ids.values()) + 1, "", object)
-        tokens[list(ids.values())] = list(ids)
-        for batch in (b.slice(at, TEXTS) for b in batches for at in range(0, b.num_rows, TEXTS)):
-            lists = batch.column("token_ids")
-            ends, values = lists.offsets.to_numpy(), lists.values.to_numpy()  # a slice keeps its place in the values
-            texts = [" ".join(tokens[values[a:b]].tolist()) for a, b in zip(ends, ends[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(texts, pa.string())], ["doc_id", "token_ids", "decoded"])
-
-    return encoded.select("doc_id", "token_ids").mapInArrow(decode, "doc_id long, token_ids array<int>, decoded string")
+    rows = encoded.select("doc_id", "token_ids")
+    return rows.mapInArrow(lambda batches: decoded_rows(batches, spec.value), "doc_id long, token_ids array<int>, decoded string")

@@ -98,7 +98,8 @@ def test_code_is_short_and_limited(symbols):
 
 def test_word_bpe_matches_the_library(spark, odd):
     library = Tokenizer.from_file(WORDS)
-    rows = word_bpe.decode_words(word_bpe.encode_words(odd, WORDS), WORDS).collect()
+    rows = word_bpe.encode_words(odd, WORDS, decode=True).collect()
+    assert sorted(map(str, rows)) == sorted(map(str, word_bpe.decode_words(word_bpe.encode_words(odd, WORDS), WORDS).collect()))
     texts = dict(ODD)
     assert len(rows) == len(ODD)
     for r in rows:
@@ -106,6 +107,18 @@ def test_word_bpe_matches_the_library(spark, odd):
         assert r.token_ids == ids and r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_word_bpe_forgets_without_loss(monkeypatch):
+    """Caches that overflow all the time, and parts too long for them."""
+    monkeypatch.setattr(word_bpe, "CACHED", 3)
+    monkeypatch.setattr(word_bpe, "LONGEST", 4)
+    with open(WORDS, encoding="utf-8") as f:
+        bpe = word_bpe.WordBpe(f.read())
+    for _ in range(3):
+        for _, text in ODD:
+            assert np.frombuffer(bpe.encode([text, "quick été", text])[0], "<i4").tolist() == ids_of(WORDS, text)
+            assert len(bpe._ids) < 40 and len(bpe.trie._follows) < 4000
+
+
 def test_shards_are_contiguous_and_balanced(spark):
     rows = spark.range(1000).selectExpr("id AS k", "1 + id % 97 AS size", "'x' AS slot")
     got = sorted(sharding.assign_shards(rows, "size", ["k"], 7).collect(), key=lambda r: r.k)
