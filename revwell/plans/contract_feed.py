@@ -25,13 +25,13 @@ class ContractVersionStore:
 
     def __init__(self, spark: SparkSession, path: str, buckets: int = 64):
         schema = StructType(list(RAW_SCHEMAS["contracts"].fields) + [StructField(BUCKET, IntegerType())])
-        self.store = PartitionedStore(spark, path, schema, [BUCKET])
+        self.store = PartitionedStore(spark, path, schema, BUCKET)
         self.buckets = buckets
 
     def apply(self, batch: DataFrame) -> None:
         """Append the batch's version rows that are not stored yet (whole rows compared, nulls equal)."""
         rows = batch.select(*FEED_COLUMNS).distinct().withColumn(BUCKET, bucket_of("contract_id", self.buckets))
-        stored = self.store.read().join(rows.select(BUCKET).distinct(), [BUCKET], "left_semi")
+        stored = self.store.read_touched(rows)
         same = [rows[c].eqNullSafe(stored[c]) for c in FEED_COLUMNS]
         self.store.append(rows.join(stored, same, "left_anti"))
 
