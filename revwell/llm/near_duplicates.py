@@ -13,14 +13,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revwell.llm.components import merged_components
 from revwell.llm.shingles import mixed, shingle_sets
 from revwell.llm.signatures import index_keys, profile, profile_cells
-from revwell.llm.storage import stored
+from revwell.llm.storage import discard, stored
+from revwell.llm.terms import text_slices
 
 #: Texts shingled at a time, and sets per block of an index list.
 TEXTS, BLOCK = 256, 1024
@@ -142,7 +142,7 @@ def id_filter(ids: DataFrame) -> np.ndarray:
 
 
 def listed_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """``set_id, n, profile, elements`` of the sets named in ``ids``.
+    """``set_id, n, profile, text`` of the sets named in ``ids``; any text with the set will do.
 
     A filter of fixed size spares most other texts the way to the join, which decides.
     """
@@ -165,14 +165,14 @@ def listed_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                         rows.column(0),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([profile(s, profile_cells(len(s))).tobytes() for s in sets], pa.binary()),
-                        pa.array([s.tobytes() for s in sets], pa.binary()),
+                        rows.column(1),
                     ],
-                    ["set_id", "n", "profile", "elements"],
+                    ["set_id", "n", "profile", "text"],
                 )
 
     texts = docs.select(F.col("text").cast("string")).mapInArrow(name, "set_id long, text string")
     once = texts.join(ids, "set_id").groupBy("set_id").agg(F.first("text").alias("text"))
-    return once.mapInArrow(describe, "set_id long, n long, profile binary, elements binary")
+    return once.mapInArrow(describe, "set_id long, n long, profile binary, text string")
 
 
 class Members:
@@ -228,32 +228,39 @@ def promising_pairs(a: Members, b: Members, same: bool, percent: int, step: str)
     return pairs + [(int(mate[j]), j) for j in np.flatnonzero(mate >= 0).tolist()]
 
 
-def linked_pairs(lists: DataFrame, sets: DataFrame, state: DataFrame, percent: int, step: str) -> DataFrame:
-    """``a, b, apart, linked`` of the promising pairs, compared element by element."""
+def open_lists(lists: DataFrame, state: DataFrame) -> DataFrame:
+    """The lists whose sets aren't all connected yet."""
+    components = lists.select("list_id", F.explode("ids").alias("set_id")).join(state.select("set_id", "component"), "set_id")
+    apart = components.groupBy("list_id").agg((F.min("component") < F.max("component")).alias("apart")).where("apart")
+    return lists.join(apart, "list_id", "left_semi")
+
+
+def linked_pairs(
+    lists: DataFrame, sets: DataFrame, state: DataFrame, words: int, percent: int, step: str, compared: DataFrame | None
+) -> DataFrame:
+    """``a, b, apart, linked`` of the promising pairs that aren't ``compared`` yet, compared element by element."""
     member = F.struct("set_id", "n", "component", "anchor", "apart", "profile")
-    blocks = stored(
-        lists.select("list_id", "block", F.explode("ids").alias("set_id"))
-        .join(state, "set_id")
-        .join(sets.drop("elements"), "set_id")
-        .groupBy("list_id", "block")
-        .agg(
+
+    def blocks(listed: DataFrame) -> DataFrame:
+        """Blocks with what is known of their members, dealt out by their first one."""
+        members = listed.select(F.array_min("ids").alias("first"), "list_id", "block", F.explode("ids").alias("set_id"))
+        # lists with the same first set hold much the same pairs; a set has a bounded number of lists
+        dealt = members.join(state, "set_id").join(sets.drop("text"), "set_id").repartition("first")
+        return dealt.groupBy("first", "list_id", "block").agg(
             F.collect_list(member).alias("members"),  # at most BLOCK
-            F.min("set_id").alias("first"),
             F.min("n").alias("low"),
             F.max("n").alias("high"),
-            (F.min("component") == F.max("component")).alias("connected"),
         )
-        .where("block is not null or not connected")
-    )
-    parts = blocks.where("block is not null")
+
+    listed = lists if step == "leaders" else open_lists(lists, state)  # at first no sets are connected
+    alone = blocks(listed.where("block is null")).select("members", F.lit(None).alias("other_members"), F.lit(True).alias("same"))
+    parts = stored(blocks(listed.where("block is not null")))
     others = parts.select("list_id", *(F.col(c).alias(f"other_{c}") for c in ("block", "members", "low", "high")))
     meet = (F.col("block") <= F.col("other_block")) & (100 * F.col("high") >= percent * F.col("other_low"))
     meet &= 100 * F.col("other_high") >= percent * F.col("low")
     same = (F.col("block") == F.col("other_block")).alias("same")
     met = parts.join(others, "list_id").where(meet).select("first", "members", "other_members", same)
-    alone = blocks.where("block is null").select("first", "members", F.lit(None).alias("other_members"), F.lit(True).alias("same"))
-    # lists with the same first set hold much the same pairs; a set has a bounded number of lists
-    meetings = met.unionByName(alone).repartition("first")
+    meetings = met.repartition("first").select("members", "other_members", "same")
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[tuple[int, int]] = set()
@@ -271,28 +278,46 @@ def linked_pairs(lists: DataFrame, sets: DataFrame, state: DataFrame, percent: i
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole, 2)):
+            texts = [batch.column(c).to_pylist() for c in ("x", "y")]
+            distinct = list({*texts[0], *texts[1]})
+            elements = dict(zip(distinct, shingle_sets(distinct, words), strict=True))
             apart, linked = [], []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            for x, y in zip(*texts, strict=True):
+                x, y = elements[x], elements[y]
                 common = len(np.intersect1d(x, y, assume_unique=True))
                 apart.append(len(x) + len(y) - 2 * common)
                 linked.append(100 * common >= percent * (len(x) + len(y) - common))
             columns = [batch.column("a"), batch.column("b"), pa.array(apart, pa.int64()), pa.array(linked, pa.bool_())]
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "apart", "linked"])
 
-    pairs = (
-        meetings.select("members", "other_members", "same")
-        .mapInArrow(propose, "a long, b long")
-        .distinct()
-    )
-    elements = sets.select(F.col("set_id").alias("a"), F.col("elements").alias("x"))
-    return stored(
-        pairs.join(elements, "a")
-        .join(elements.select(F.col("a").alias("b"), F.col("x").alias("y")), "b")
+    pairs = alone.mapInArrow(propose, "a long, b long").unionByName(meetings.mapInArrow(propose, "a long, b long")).distinct()
+    if compared is not None:
+        pairs = pairs.join(compared, ["a", "b"], "left_anti")
+    pairs = stored(pairs)
+    texts = sets.select(F.col("set_id").alias("a"), F.col("text").alias("x"))
+    results = stored(
+        pairs.join(texts, "a")
+        .join(texts.select(F.col("a").alias("b"), F.col("x").alias("y")), "b")
         .select("a", "b", "x", "y")
         .mapInArrow(compare, "a long, b long, apart long, linked boolean")
     )
+    discard(parts, pairs)
+    return results
+
+
+def with_labels(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """``rows`` left-joined to ``labels`` (one row per key), where one key, or null, may hold most of the rows.
+
+    Keys found in over 1/1000 of the rows are looked up in a broadcast table, so their rows stay where they are.
+    """
+    keyed = rows.where(F.col(key).isNotNull())
+    often = F.col("count") * 1000 > keyed.count()
+    frequent = F.broadcast(keyed.groupBy(key).count().where(often).select(key))  # fewer than 1000
+    settled = keyed.join(F.broadcast(labels.join(frequent, key)), key)  # fewer than 1000
+    known = F.broadcast(labels.join(frequent, key).select(key))
+    others = keyed.join(known, key, "left_anti").join(labels, key, "left")
+    return settled.unionByName(others).unionByName(rows.where(F.col(key).isNull()), allowMissingColumns=True)
 
 
 def linked_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -300,22 +325,23 @@ def linked_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     named = stored(document_sets(docs, words))
     lists = stored(index_lists(docs, words, percent))
     ids = stored(lists.select(F.explode("ids").alias("set_id")).distinct())
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # dealt out by id once, so that no step below has to move the elements again
-    sets = listed_sets(docs, ids, words).repartition(parts, "set_id").persist(StorageLevel.DISK_ONLY)
+    sets = stored(listed_sets(docs, ids, words))
     labels = stored(sets.select("set_id", F.col("set_id").alias("component")))
+    discard(ids)
     anchors = labels.select("set_id", F.col("set_id").alias("anchor"), F.lit(0).cast("long").alias("apart"))
+    compared = None
     for step in ("leaders", "nearest", "all"):
-        pairs = linked_pairs(lists, sets, labels.join(anchors, "set_id"), percent, step)
+        pairs = linked_pairs(lists, sets, labels.join(anchors, "set_id"), words, percent, step, compared)
         labels = merged_components(labels, pairs.where("linked").select("a", "b"))
+        compared = pairs.select("a", "b").unionByName(compared) if compared else pairs.select("a", "b")
         if step == "leaders":
             known = pairs.select(F.col("b").alias("set_id"), F.struct(F.col("a").alias("anchor"), "apart").alias("to")).unionByName(
                 anchors.select("set_id", F.struct("anchor", "apart").alias("to"))
             )
             anchors = stored(known.groupBy("set_id").agg(F.min("to").alias("to")).select("set_id", "to.anchor", "to.apart"))
-    sets.unpersist()
-    return named.join(labels, "set_id", "left").select(
-        "doc_id", "text_hash", "n", F.coalesce("component", "set_id").alias("group")
+    discard(lists, sets)
+    return stored(
+        with_labels(named, labels, "set_id").select("doc_id", "text_hash", "n", F.coalesce("component", "set_id").alias("group"))
     )
 
 
@@ -336,7 +362,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     grouped = linked_documents(docs, words, percent)
     names = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(names, "group", "left").select(
+    return with_labels(grouped, names, "group").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
     )
 
@@ -353,7 +379,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     firsts = rows.groupBy("group").agg(F.min(order).alias("first"))
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    judged = rows.join(firsts, "group").select(
+    judged = with_labels(rows, firsts, "group").select(
         F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), is_first.alias("is_first"), "count"
     )
     # all rows but those that stay as they are

@@ -83,5 +83,5 @@ def profile(elements: np.ndarray, cells: int) -> np.ndarray:
 
 
 def profile_cells(n: int) -> int:
-    """Ranges for a set of ``n`` elements: a power of two, one or two elements to a range."""
-    return max(32, 1 << (n // 2).bit_length())
+    """Ranges for a set of ``n`` elements: a power of two, four to eight elements to a range."""
+    return max(32, 1 << (n // 8).bit_length())
