@@ -242,11 +242,9 @@ def linked_pairs(
     member = F.struct("set_id", "n", "component", "anchor", "apart", "profile")
 
     def blocks(listed: DataFrame) -> DataFrame:
-        """Blocks with what is known of their members, dealt out by their first one."""
+        """Blocks with what is known of their members."""
         members = listed.select(F.array_min("ids").alias("first"), "list_id", "block", F.explode("ids").alias("set_id"))
-        # lists with the same first set hold much the same pairs; a set has a bounded number of lists
-        dealt = members.join(state, "set_id").join(sets.drop("text"), "set_id").repartition("first")
-        return dealt.groupBy("first", "list_id", "block").agg(
+        return members.join(state, "set_id").join(sets.drop("text"), "set_id").groupBy("first", "list_id", "block").agg(
             F.collect_list(member).alias("members"),  # at most BLOCK
             F.min("n").alias("low"),
             F.max("n").alias("high"),

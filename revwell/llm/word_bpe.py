@@ -28,8 +28,8 @@ from revwell.llm.terms import text_slices
 END = "</w>"
 
 #: How many parts of texts, words and pairs of tokens a worker remembers each, and the longest such part or word:
-#: some 40 MB a cache at most.
-CACHED = 150_000
+#: some 120 MB a cache at most.
+CACHED = 450_000
 LONGEST = 50
 #: Texts decoded at a time.
 TEXTS = 256
