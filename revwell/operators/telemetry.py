@@ -76,6 +76,14 @@ def finish_usage(groups: DataFrame, contracts: DataFrame, products: DataFrame) -
     )
 
 
+def with_utilization(usage: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Usage facts with their utilization worked out again from the seats that ``contracts`` license."""
+    seats = seats_by_month(contracts)
+    score = capped_percent(F.col("active_users"), F.col("_seats")).alias("utilization_score")
+    others = [c for c in USAGE_COLUMNS if c != "utilization_score"]
+    return usage.drop("utilization_score").join(seats, ["customer_id", "product_id", "date_id"], "left").select(*others, score)
+
+
 def usage_rollup(events: DataFrame, contracts: DataFrame, products: DataFrame) -> DataFrame:
     """Roll raw telemetry up to monthly usage per customer and product.
 

@@ -33,11 +33,12 @@ class Warehouse:
         ticket_grain: str = "day",
         persist: bool = False,
         exact_term: bool = False,
+        arrived_before: dt.datetime | None = None,
     ):
         self.spark = spark
         self.persist = persist
         self._persisted: list[DataFrame] = []
-        self.raw = RawSources(spark, source_dir)
+        self.raw = RawSources(spark, source_dir, arrived_before)
         self.as_of = as_of
         self.calendar_start = calendar_start
         # Without an end of its own the calendar covers the whole year of ``as_of``.

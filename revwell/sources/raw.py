@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,17 +21,34 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(source_dir, name))
 
 
+#: When a row of each feed arrived; the other extracts are always whole.
+ARRIVAL = {
+    "contracts": "updated_at",
+    "invoices": "issued_at",
+    "payments": "received_at",
+    "usage_events": "ingested_at",
+    "ticket_events": "ingested_at",
+}
+
+
 class RawSources:
-    """The nine raw extracts under one folder, each read lazily once per instance."""
+    """The nine raw extracts under one folder, each read lazily once per instance.
+
+    With ``arrived_before``, the feeds hold only what had arrived by then.
+    """
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, arrived_before: dt.datetime | None = None):
         self.spark = spark
         self.source_dir = source_dir
+        self.arrived_before = arrived_before
         self._cache: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_raw(self.spark, self.source_dir, name)
+            df = read_raw(self.spark, self.source_dir, name)
+            if self.arrived_before and name in ARRIVAL:
+                df = df.where(F.col(ARRIVAL[name]) < F.lit(self.arrived_before).cast("timestamp_ntz"))
+            self._cache[name] = df
         return self._cache[name]
 
     @property

@@ -8,6 +8,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Partition column of tables that have no column of their own to part them by; readers don't see it.
+PART = "_part"
+
+
 def write_table(df: DataFrame, target_dir: str, name: str, partition_by: Sequence[str] = ()) -> str:
     """Replace a star table's contents with ``df`` (Parquet, overwrite); repeatable.
 
@@ -23,7 +27,7 @@ def write_table(df: DataFrame, target_dir: str, name: str, partition_by: Sequenc
 
 
 def read_table(spark: SparkSession, target_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(target_dir, name))
+    return spark.read.parquet(os.path.join(target_dir, name)).drop(PART)
 
 
 def publish_views(results: Mapping[str, DataFrame]) -> list[str]:
