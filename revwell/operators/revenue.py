@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revwell.functions.dates import AS_OF, date_key, lit_date
@@ -38,27 +38,21 @@ def revenue_movements(
     expansion (a rise) and contraction (a fall).  Leakage is what is still
     outstanding on the contract's Overdue invoices dated in that month.
     """
-    last_period = schedule.groupBy("contract_id").agg(F.max("period").alias("_last_period"))
     successor_first = schedule.where(F.col("period") == 0).select(
         F.col("contract_id").alias("renewed_contract_id"), F.col("monthly_revenue").alias("_next_revenue")
     )
     per_contract = (
-        last_period.join(
-            renewals.select(
-                F.col("previous_contract_id").alias("contract_id"), "renewed_contract_id", "renewal_status"
-            ),
-            "contract_id",
-            "left",
-        )
+        renewals.select(F.col("previous_contract_id").alias("contract_id"), "renewed_contract_id", "renewal_status")
         .join(successor_first, "renewed_contract_id", "left")
         .join(contracts.select("contract_id", "contract_end_date"), "contract_id", "left")
     )
+    months = Window.partitionBy("contract_id")  # no more than the calendar has
     leakage = (
         settled_invoices.where(F.col("invoice_status") == "Overdue")
         .groupBy("contract_id", date_key(F.trunc("invoice_date", "MM")).alias("date_id"))
         .agg(F.sum("outstanding_amount").alias("_leak"))
     )
-    r = schedule.join(per_contract, "contract_id", "left").join(leakage, ["contract_id", "date_id"], "left")
+    r = schedule.withColumn("_last_period", F.max("period").over(months)).join(per_contract, "contract_id", "left").join(leakage, ["contract_id", "date_id"], "left")
     last = F.col("period") == F.col("_last_period")
     rev = F.col("monthly_revenue")
     has_next = F.col("renewed_contract_id").isNotNull()

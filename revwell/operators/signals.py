@@ -220,8 +220,17 @@ def health_components(signals: DataFrame) -> DataFrame:
     )
 
 
-def health_score(signals: DataFrame, weights: tuple[int, int, int, int] = HEALTH_WEIGHTS) -> DataFrame:
-    """Per revenue row, the weighted health score computed exactly and rounded once to 2 places.
+def risk_and_health(signals: DataFrame) -> DataFrame:
+    """Per revenue row the number of risk flags and the health score, from one pass over the signals."""
+    flagged = _flags(signals).withColumn(
+        "risk_flag_count",
+        F.col("low_usage_flag") + F.col("payment_risk_flag") + F.col("support_risk_flag") + F.col("upcoming_renewal_flag"),
+    )
+    return health_score(flagged, keep=("risk_flag_count",))
+
+
+def health_score(signals: DataFrame, weights: tuple[int, int, int, int] = HEALTH_WEIGHTS, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per revenue row, the weighted health score computed exactly and rounded once to 2 places; columns in ``keep`` stay.
 
     score x 100 = wu*u + ws*s + wp*p + wr*r with weights in percent; the fractions
     u and p share the denominator ``u_den * p_den``.
@@ -240,6 +249,7 @@ def health_score(signals: DataFrame, weights: tuple[int, int, int, int] = HEALTH
         "customer_id",
         "recognized_revenue",
         scaled_back(round_quotient(num, den), 2, 5).alias("customer_health_score"),
+        *keep,
     )
 
 

@@ -16,18 +16,24 @@ from pyspark.sql import functions as F
 from revwell.functions.dates import AS_OF, lit_date
 from revwell.functions.decimals import sum_money_or_zero
 from revwell.operators import (
+    churn,
     contracts as contract_ops,
+    credits,
+    cube,
     customers as customer_ops,
     dimensions,
+    licences,
     portfolio,
     quality,
     receivables,
     reporting,
     risk,
+    signals,
     telemetry,
 )
 from revwell.plans.warehouse import Warehouse
 from revwell.sources.schemas import RAW_TABLES
+from revwell.sources.sinks import built_once, read_table, write_table
 
 
 def warehouse(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> Warehouse:
@@ -464,6 +470,47 @@ def refresh_star(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 
+def refresh_increment(spark: SparkSession, source_dir: str, since: dt.datetime = dt.datetime(2025, 12, 1)) -> DataFrame:
+    """Builds the star from what had arrived before ``since``, then brings it up to date; one row of changes per table."""
+    from revwell.plans.increment import refresh_increment as run
+    from revwell.plans.refresh import refresh_star as build, star_target
+
+    target = star_target(spark)
+    build(spark, source_dir, target, AS_OF, arrived_before=since)
+    return run(spark, source_dir, target, since, AS_OF)
+
+
+def apply_credits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which of its unpaid invoices each customer's overpayments settle."""
+    return credits.apply_credits(built_once(warehouse(spark, source_dir).settled_invoices))
+
+
+def kpi_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The additive KPI table, written once under the shared checkpoint folder for dashboards to read."""
+    from revwell.plans.refresh import star_target
+
+    w = warehouse(spark, source_dir)
+    w.settled_invoices = built_once(w.settled_invoices)
+    w.revenue = built_once(w.revenue)
+    measured = signals.risk_and_health(w.revenue_signals)
+    table = cube.kpi_cube(w.revenue, measured, w.contracts, w.renewals, w.payments, w.invoices, w.customers)
+    target = star_target(spark)
+    write_table(table, target, "kpi_cube")
+    return read_table(spark, target, "kpi_cube")
+
+
+def churn_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per renewal, what was known 90 days before, and whether the customer churned."""
+    w = warehouse(spark, source_dir)
+    return churn.churn_features(w.renewals, w.contracts, w.invoices, w.payments, _raw(w), w.as_of)
+
+
+def unlicensed_usage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Usage outside contracts or beyond the licensed seats, per customer, product and month."""
+    w = warehouse(spark, source_dir)
+    return licences.unlicensed_usage(w.raw.usage_events, w.contracts)
+
+
 def assign_unowned_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accepted customers without an account manager, each given an active manager round-robin.
 

@@ -13,6 +13,7 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revwell.functions.dates import AS_OF, CALENDAR_END, CALENDAR_START
 from revwell.operators import billing, contracts, dimensions, kpis, revenue, signals, support, telemetry
@@ -172,7 +173,8 @@ class Warehouse:
             signals.usage_signal_parts(self.usage),
             signals.payment_signal_parts(self.payments, self.settled_invoices),
             self.support_signals,
-            self.renewal_signals,
+            # months without a renewal due have no row; listing all revenue months first would build the fact twice
+            signals.renewal_month_keys(self.renewals).withColumn("upcoming_renewal_flag", F.lit(1)),
         )
 
     @cached_property

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,3 +44,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return root
+
+
+def built_once(df: DataFrame) -> DataFrame:
+    """``df`` written under the shared checkpoint folder and read back, for tables that a job reads many times."""
+    name = uuid.uuid4().hex
+    folder = os.path.join(checkpoint_root(df.sparkSession), "built")
+    write_table(df, folder, name)
+    return read_table(df.sparkSession, folder, name)

@@ -14,10 +14,14 @@ import pytest
 
 from revwell.operators import (
     billing,
+    churn,
     contracts,
+    credits,
+    cube,
     customers,
     dimensions,
     kpis,
+    licences,
     portfolio,
     quality,
     receivables,
@@ -69,6 +73,10 @@ CASES = {
     "load_reference_dimensions": dimensions.LOAD_REFERENCE_DIMENSIONS_SQL,
     "slow_payers": receivables.SLOW_PAYERS_SQL,
     "audit_grain": quality.AUDIT_GRAIN_SQL,
+    "apply_credits": credits.APPLY_CREDITS_SQL,
+    "kpi_cube": cube.KPI_CUBE_SQL,
+    "churn_features": churn.CHURN_FEATURES_SQL,
+    "unlicensed_usage": licences.UNLICENSED_USAGE_SQL,
 }
 
 
