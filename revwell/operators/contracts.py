@@ -53,9 +53,17 @@ def upsert_contracts(
     ``updated_at``.  Only that row is validated; a failing contract is rejected,
     never replaced by an older version.  ``customers`` are the accepted customers.
     """
-    c = current_versions(feed).withColumn(
-        "_billing", canonical(F.col("billing_frequency"), BILLING_FREQUENCIES)
-    )
+    c = checked_versions(current_versions(feed), customers, products, managers)
+    accepted = c.where(F.col("_rule").isNull()).select(*CONTRACT_COLUMNS)
+    return LoadResult(accepted, reject_rows(c, "contracts", "contract_id"))
+
+
+def checked_versions(versions: DataFrame, customers: DataFrame, products: DataFrame, managers: DataFrame) -> DataFrame:
+    """``versions`` with ``_rule``, the first rule that each breaks, and the billing frequency in its usual spelling.
+
+    ``_ties`` says how many different rows claim to be the same version.
+    """
+    c = versions.withColumn("_billing", canonical(F.col("billing_frequency"), BILLING_FREQUENCIES))
     c = flag_present(c, customers, "customer_id", "customer_id", "_customer_ok")
     c = flag_present(c, products, "product_id", "product_id", "_product_ok")
     c = flag_present(c, managers, "account_manager_id", "account_manager_id", "_manager_ok")
@@ -80,12 +88,7 @@ def upsert_contracts(
             ("bad_billing_frequency", F.col("_billing").isNull()),
         ],
     )
-    accepted = (
-        c.where(F.col("_rule").isNull())
-        .withColumn("billing_frequency", F.col("_billing"))
-        .select(*CONTRACT_COLUMNS)
-    )
-    return LoadResult(accepted, reject_rows(c, "contracts", "contract_id"))
+    return c.withColumn("billing_frequency", F.col("_billing"))
 
 
 def contract_history(feed: DataFrame) -> DataFrame:

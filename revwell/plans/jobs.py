@@ -27,6 +27,7 @@ from revwell.operators import (
     quality,
     receivables,
     reporting,
+    restatement,
     risk,
     signals,
     telemetry,
@@ -505,6 +506,35 @@ def churn_features(spark: SparkSession, source_dir: str) -> DataFrame:
     return churn.churn_features(w.renewals, w.contracts, w.invoices, w.payments, _raw(w), w.as_of)
 
 
+def churn_prediction(spark: SparkSession, source_dir: str, trained_until: dt.date = dt.date(2025, 1, 1)) -> DataFrame:
+    """The chance of churn at every renewal, from a model of the renewals before ``trained_until``."""
+    from revwell.operators.churn_model import churn_prediction as predict
+
+    return predict(built_once(churn_features(spark, source_dir)), trained_until)
+
+
+def revenue_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month, contracted revenue when its books closed and now."""
+    w = warehouse(spark, source_dir)
+    r = w.raw
+    return restatement.revenue_restatement(r.contracts, w.customers, r.products, r.account_managers, w.calendar)
+
+
+def risk_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All alerts on customers at risk, raised and carried on month by month up to ``as_of``."""
+    from revwell.plans.alerts import RiskAlerts, customers_at_risk
+    from revwell.plans.refresh import star_target
+
+    w = warehouse(spark, source_dir)
+    at_risk = built_once(customers_at_risk(w.risk_flags))
+    alerts = RiskAlerts(spark, star_target(spark))
+    month = w.calendar_start
+    while month <= w.as_of:
+        alerts.run(month, at_risk)
+        month = (month + dt.timedelta(days=31)).replace(day=1)
+    return alerts.alerts(w.as_of)
+
+
 def unlicensed_usage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Usage outside contracts or beyond the licensed seats, per customer, product and month."""
     w = warehouse(spark, source_dir)

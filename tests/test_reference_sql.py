@@ -26,13 +26,14 @@ from revwell.operators import (
     quality,
     receivables,
     reporting,
+    restatement,
     revenue,
     risk,
     signals,
     support,
     telemetry,
 )
-from revwell.plans import jobs
+from revwell.plans import alerts, jobs
 from revwell.sources.schemas import RAW_TABLES
 
 CASES = {
@@ -77,6 +78,7 @@ CASES = {
     "kpi_cube": cube.KPI_CUBE_SQL,
     "churn_features": churn.CHURN_FEATURES_SQL,
     "unlicensed_usage": licences.UNLICENSED_USAGE_SQL,
+    "risk_alerts": alerts.RISK_ALERTS_SQL,
 }
 
 
@@ -112,3 +114,12 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     source = os.path.join(data_dir, folder)
     df = getattr(jobs, name)(spark, source)
     assert_same_rows([tuple(r) for r in df.collect()], reference_rows(source, CASES[name]))
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_restatement_matches_a_rebuild_per_month(spark, data_dir, folder):
+    source = os.path.join(data_dir, folder)
+    months = {(r.year_number, r.month_number): tuple(r) for r in jobs.revenue_restatement(spark, source).collect()}
+    assert len(months) == 60
+    for year, month in [(2021, 1), (2022, 6), (2023, 12), (2025, 11), (2025, 12)]:
+        assert_same_rows([months[year, month]], reference_rows(source, restatement.restatement_sql(year, month)))
