@@ -8,9 +8,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revwell.llm.storage import stored
+from revwell.llm.storage import stored, unused
 
-#: Digests that a summary of frequent ones counts. One found in over 1/COUNTERS of all rows can't escape it.
+#: Digests that a summary of frequent ones counts. One that escapes it is grouped like all others.
 COUNTERS = 1000
 
 
@@ -26,7 +26,7 @@ def misra_gries(counts: pd.Series, counters: int) -> pd.Series:
 
 
 def frequent_digests(digests: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """At most ``counters`` values of ``digest``, among them all found in over 1/``counters`` of the rows."""
+    """At most ``counters`` values of ``digest``: the most frequent ones, as far as the tasks' summaries tell."""
 
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.Series(dtype="int64")
@@ -78,14 +78,15 @@ def exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
     """``docs`` with one row of each group of equal texts; see ``exact_duplicates``."""
+    own_id, own_digest = unused(docs, "kept_id"), unused(docs, "kept_digest")
     kept = exact_duplicates(docs, counters).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest")
+        F.col("doc_id").alias(own_id), F.col("text_sha256").alias(own_digest)
     )
     digest = text_digest(F.col("text"))
-    same = (F.col("_digest") == digest) & F.col("_id").eqNullSafe(F.col("doc_id"))
-    left = docs.join(kept, same, "left_semi")
+    again = F.col(own_id).eqNullSafe(F.col("doc_id"))
+    left = docs.join(kept, (F.col(own_digest) == digest) & again, "left_semi")
     # rows that repeat both id and text are still there; few share an id, so only those are compared
-    repeated = stored(docs.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id"))
-    again = F.col("_id").eqNullSafe(F.col("doc_id"))
+    repeated = stored(docs.groupBy(F.col("doc_id").alias(own_id)).count().where("count > 1").select(own_id))
     single = left.join(repeated, again, "left_anti")
-    return single.unionByName(left.join(repeated, again, "left_semi").withColumn("_digest", digest).dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
+    several = left.join(repeated, again, "left_semi").withColumn(own_digest, digest)
+    return single.unionByName(several.dropDuplicates(["doc_id", own_digest]).drop(own_digest))

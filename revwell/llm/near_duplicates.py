@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from revwell.llm.components import merged_components
 from revwell.llm.shingles import mixed, shingle_sets
 from revwell.llm.signatures import index_keys, profile, profile_cells
-from revwell.llm.storage import discard, stored
+from revwell.llm.storage import discard, stored, unused
 from revwell.llm.terms import text_slices
 
 #: Texts shingled at a time, and sets per block of an index list.
@@ -377,12 +377,13 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")
     firsts = rows.groupBy("group").agg(F.min(order).alias("first"))
     is_first = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    own_id, own_hash = unused(docs, "judged_id"), unused(docs, "judged_hash")
     judged = with_labels(rows, firsts, "group").select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), is_first.alias("is_first"), "count"
+        F.col("doc_id").alias(own_id), F.col("text_hash").alias(own_hash), is_first.alias("is_first"), "count"
     )
     # all rows but those that stay as they are
     others = stored(judged.where("not is_first or count > 1"))
-    repeated = stored(others.where("is_first").select("_id", "_hash"))
-    same = (F.xxhash64("text") == F.col("_hash")) & F.col("doc_id").cast("long").eqNullSafe(F.col("_id"))
-    once = docs.join(repeated, same, "left_semi").withColumn("_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_hash"])
-    return docs.join(others.select("_id", "_hash"), same, "left_anti").unionByName(once.drop("_hash"))
+    repeated = stored(others.where("is_first").select(own_id, own_hash))
+    same = (F.xxhash64("text") == F.col(own_hash)) & F.col("doc_id").cast("long").eqNullSafe(F.col(own_id))
+    once = docs.join(repeated, same, "left_semi").withColumn(own_hash, F.xxhash64("text")).dropDuplicates(["doc_id", own_hash])
+    return docs.join(others.select(own_id, own_hash), same, "left_anti").unionByName(once.drop(own_hash))

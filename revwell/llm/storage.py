@@ -24,6 +24,14 @@ def shared_folder(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/tables-{uuid.uuid4().hex}"
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or something like it that no column of ``df`` is called."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def stored(df: DataFrame, compression: str = "zstd") -> DataFrame:
     """``df`` written once as Parquet and read back: later steps neither recompute it nor
     depend on the executors that made it. The table lives as long as the checkpoint folder, or until ``discard``."""

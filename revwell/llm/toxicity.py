@@ -163,7 +163,7 @@ def surprise(n: int, toxic: int, usual: float) -> float:
 
 
 def toxic_terms(
-    docs: DataFrame, labels: DataFrame, counts: np.ndarray, sample_rows: int, most: int, evidence: float = 20.0, pure: float = 0.9
+    docs: DataFrame, labels: DataFrame, counts: np.ndarray, sample_rows: int, evidence: float = 20.0, pure: float = 0.9
 ) -> dict[str, float]:
     """The toxic share of the places where a term stands, for terms of toxic texts alone or nearly so (``pure``).
 
@@ -201,10 +201,8 @@ def toxic_terms(
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
         .where("toxic >= 4 and 2 * toxic > n")
-        .orderBy(F.desc("toxic"), "term")
-        .limit(most)
     )
-    candidates = {row["term"] for row in likely.collect()}
+    candidates = {row["term"] for row in likely.collect()}  # of `sample_rows` texts
 
     def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = Terms(Restorer(counts))
@@ -225,13 +223,13 @@ def toxic_terms(
     rows = followed.agg(F.min("toxic").alias("toxic")).groupBy("term").agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic"))
     return {
         term: (toxic + usual) / (n + 1)
-        for term, n, toxic in rows.collect()  # at most `most`
+        for term, n, toxic in rows.collect()  # of `sample_rows` texts
         if toxic >= pure * n and surprise(n, toxic, usual) >= evidence
     }
 
 
 def score_toxicity(
-    docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample_rows: int = 20_000, most_terms: int = 20_000
+    docs: DataFrame, labels: DataFrame, threshold: float = 0.3, sample_rows: int = 20_000
 ) -> DataFrame:
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on).
 
@@ -245,7 +243,7 @@ def score_toxicity(
     ``score`` or ``predicted`` are replaced.
     """
     counts = character_counts(docs.select(F.col("text").cast("string")))
-    terms = toxic_terms(docs, labels, counts, sample_rows, most_terms)
+    terms = toxic_terms(docs, labels, counts, sample_rows)
     model = docs.sparkSession.sparkContext.broadcast((counts, terms))
 
     @F.pandas_udf("double")

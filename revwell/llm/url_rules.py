@@ -58,30 +58,54 @@ def url_tokens(url: Column, host: Column, path: Column) -> Column:
     return F.array_distinct(F.filter(tokens, lambda x: x.isNotNull()))
 
 
+def frequent_tokens(judged: DataFrame, least: float) -> list[dict]:
+    """``token, n, share, urls`` of tokens in at least ``least`` rows: the larger verdict's share, and a digest of their URLs.
+
+    There are no more of them than a URL has tokens on average, times one over the share of rows that makes one frequent.
+    """
+    verdicts = judged.select(F.explode("tokens").alias("token"), "verdict", F.xxhash64("tokens").alias("url")).groupBy("token", "verdict")
+    counts = verdicts.agg(F.count("*").alias("n"), F.sum(F.col("url").cast("decimal(38,0)")).alias("urls"))
+    tokens = counts.groupBy("token").agg(
+        F.sum("n").alias("n"), F.max_by("verdict", "n").alias("verdict"), (F.max("n") / F.sum("n")).alias("share"), F.sum("urls").alias("urls")
+    )
+    return [row.asDict() for row in tokens.where(F.col("n") >= least).orderBy("token").collect()]
+
+
 def mined_rules(judged: DataFrame, min_support: float, min_confidence: float, longest: int) -> list[dict]:
     """Rules ``tokens -> verdict`` from rows of ``tokens, verdict``.
 
-    A rule goes when a more general one is at least as confident. How many token
-    sets reach a share of the rows doesn't depend on how many rows there are.
+    A rule goes when a more general one is at least as confident. So a token that
+    settles the verdict alone is a rule and needs no mining, and of tokens that
+    always stand together one is mined for all; long URLs of one make would
+    otherwise have every subset of their tokens listed.
     """
-    items = judged.select(F.array_append("tokens", F.concat(F.lit("verdict="), "verdict")).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
-    rules = (
-        model.associationRules.where(F.element_at("consequent", 1).startswith("verdict="))
-        .where(F.size("antecedent") <= longest)
-        .select(
-            "confidence",
-            "support",
-            F.array_sort("antecedent").alias("needs"),
-            F.substring_index(F.element_at("consequent", 1), "=", -1).alias("verdict"),
+    rows = judged.count()
+    rules, mined = [], {}
+    for token in frequent_tokens(judged, min_support * rows):
+        if token["share"] == 1:
+            rules.append({"confidence": 1.0, "support": token["n"] / rows, "needs": [token["token"]], "verdict": token["verdict"]})
+        else:
+            mined.setdefault((token["n"], token["urls"]), token["token"])
+    if mined:
+        tokens = F.array_intersect("tokens", F.array(*map(F.lit, mined.values())))
+        items = judged.select(F.array_append(tokens, F.concat(F.lit("verdict="), "verdict")).alias("items"))
+        model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(items)
+        found = (
+            model.associationRules.where(F.element_at("consequent", 1).startswith("verdict="))
+            .where(F.size("antecedent") <= longest)
+            .select(
+                "confidence",
+                "support",
+                F.array_sort("antecedent").alias("needs"),
+                F.substring_index(F.element_at("consequent", 1), "=", -1).alias("verdict"),
+            )
         )
-        .collect()
-    )
+        rules += [row.asDict() for row in found.collect()]
     kept: list[dict] = []
     for rule in sorted(rules, key=lambda r: (len(r["needs"]), r["needs"])):
         needs = set(rule["needs"])
         if not any(k["confidence"] >= rule["confidence"] and needs.issuperset(k["needs"]) for k in kept):
-            kept.append(rule.asDict())
+            kept.append(rule)
     return kept
 
 

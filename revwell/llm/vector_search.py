@@ -244,8 +244,28 @@ def search(
         rows.where(F.size("embedding") == size).mapInArrow(file, "leaf int, asks boolean, ids binary, points binary")
     )
     asking = blocks.where("asks").select("leaf", F.col("ids").alias("query_ids"), F.col("points").alias("queries"))
-    pairs = asking.join(blocks.where("not asks"), "leaf").select("query_ids", "queries", "ids", "points")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-    near = pairs.mapInArrow(compare, found).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    ranked = near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    def met(queries: DataFrame) -> DataFrame:
+        """The nearest rows of the queries among those filed under the same leaves."""
+        pairs = queries.join(blocks.where("not asks"), "leaf").select("query_ids", "queries", "ids", "points")
+        near = pairs.mapInArrow(compare, found).groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+        return near.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+
+    ranked = stored(met(asking))
+    # copies of one id may fill all leaves that a query visits; such a query then visits every leaf
+    full = ranked.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
+    short = rows.where(F.col("asks") & (F.size("embedding") == size)).join(full, "vec_id", "left_anti")
+    each = short.select(
+        F.explode(F.sequence(F.lit(0), F.lit(tree.leaves - 1))).alias("leaf"), F.col("vec_id"), "embedding"
+    ).mapInArrow(one_by_one, "leaf int, query_ids binary, queries binary")
+    ranked = ranked.join(full, F.col("query_id") == full["vec_id"], "left_semi").unionByName(met(each))
     return ranked.select("query_id", "rank", "vec_id", "score")
+
+
+def one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``leaf, vec_id, embedding`` as blocks of one query each."""
+    for batch in batches:
+        ids, points = batch.column("vec_id").to_numpy().astype("<i8"), matrix(batch.column("embedding"))
+        columns = [batch.column("leaf"), pa.array([i.tobytes() for i in ids], pa.binary()), pa.array([p.tobytes() for p in points], pa.binary())]
+        yield pa.RecordBatch.from_arrays(columns, ["leaf", "query_ids", "queries"])

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
 import pytest
@@ -202,6 +203,17 @@ def test_url_rules(spark):
     assert got["ftp://sub.net/#x"].rule == "net/"
 
 
+def test_long_urls_of_one_make_are_mined_fast(spark):
+    """Every twentieth URL has the same 40 query keys; others share them with the other verdict."""
+    query = "&".join(f"key{n}=1" for n in range(40))
+    urls = [f"https://a{i}.{'bad' if i % 3 else 'good'}.com/x/{i}" + (f"?{query}" if i % 20 < 2 else "") for i in range(2000)]
+    pages = spark.createDataFrame([(i, u) for i, u in enumerate([*urls, "https://bad.org/new"])], "page_id long, url string")
+    rules = [url_rules.ListedRule("block", "bad.com", "/"), url_rules.ListedRule("allow", "good.com", "/")]
+    start = time.monotonic()
+    got = {r.url: r.verdict for r in url_rules.filter_urls(pages, rules).collect()}
+    assert got["https://bad.org/new"] == "block" and time.monotonic() - start < 60
+
+
 def test_disguised_words_are_found(spark):
     rng = np.random.default_rng(3)
     usual = [a + b for a in ("gar", "win", "pa", "mu", "ta") for b in ("den", "dow", "per", "sic", "ble", "ter")]
@@ -301,6 +313,23 @@ def test_blocks_of_a_long_list_go_by_size(spark):
         assert len(blocks) > 1 and listed == sorted(listed)
 
 
+def test_columns_may_have_any_name(spark):
+    names = ("_id", "_digest", "_hash", "kept_id", "Kept_Digest", "judged_id", "judged_hash", "count", "group")
+    docs = spark.createDataFrame([(i, t, *names) for i, t in [(1, "a b"), (2, "a  b"), (2, "a b"), (3, "c")]], ["doc_id", "text", *names])
+    for drop in (exact_dedup.drop_exact_duplicates, near_duplicates.drop_near_duplicates):
+        left = drop(docs)
+        assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [1, 3]
+
+
+def test_copies_that_fill_all_visited_leaves(spark):
+    """A query finds its 10 neighbours although 500 copies of one id are nearer than any other."""
+    near = [(1, [1.0, 0.001 * (i % 7)]) for i in range(500)]
+    far = [(i, [float(i), 5.0]) for i in range(2, 100)]
+    vectors = spark.createDataFrame([(100, [1.0, 0.0]), *near, *far], "vec_id long, embedding array<double>")
+    got = vector_search.search(vectors, F.col("vec_id") == 100, leaf_size=20).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [1, *range(2, 11)] and [r["rank"] for r in got] == list(range(1, 11))
+
+
 def test_no_documents_have_no_links(spark, odd):
     assert near_duplicates.near_duplicate_groups(odd.limit(0)).count() == 0
     assert near_duplicates.near_duplicate_groups(odd).count() == len(ODD)
