@@ -22,15 +22,19 @@ from revwell.operators import (
     cube,
     customers as customer_ops,
     dimensions,
+    forecasts,
     licences,
+    nrr_drivers as drivers,
     portfolio,
     quality,
     receivables,
+    recommendations,
     reporting,
     restatement,
     risk,
     signals,
     telemetry,
+    worklists,
 )
 from revwell.plans.warehouse import Warehouse
 from revwell.sources.schemas import RAW_TABLES
@@ -563,3 +567,43 @@ def revenue_forecast(spark: SparkSession, source_dir: str, horizon_months: int =
     year, month = divmod(first.month - 1 + horizon_months, 12)
     last = dt.date(first.year + year, month + 1, 1) - dt.timedelta(days=1)
     return reporting.revenue_forecast(w.contracts, w.revenue, build_calendar(spark, first, last), w.as_of)
+
+
+def renewal_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Contract value expected to renew in each of the next twelve months, per segment."""
+    w = warehouse(spark, source_dir)
+    return forecasts.renewal_forecast(w.renewals, w.contracts, w.customers, w.as_of)
+
+
+def cash_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cash expected from open invoices in each of the next twelve months."""
+    w = warehouse(spark, source_dir)
+    return forecasts.cash_forecast(w.settled_invoices, w.payments, w.as_of)
+
+
+def account_actions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every account manager's customers to intervene with, retain or upsell, most urgent first."""
+    w = warehouse(spark, source_dir)
+    w.revenue = built_once(w.revenue)
+    status = customer_ops.customer_status(w.customers, w.contracts, w.risk_flags, w.kpi_customer_health(), w.as_of)
+    trajectory = reporting.customer_trajectory(w.revenue, w.as_of)
+    actions = worklists.customer_actions(status, w.customers, w.contracts, w.renewals, trajectory, w.as_of)
+    return worklists.account_actions(built_once(actions))
+
+
+def billing_corrections(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoices to issue, correct or credit, by contract and date."""
+    w = warehouse(spark, source_dir)
+    return worklists.billing_corrections(w.contracts, w.billing_schedule, w.invoices, w.raw.invoices, w.calendar_start, w.calendar_end)
+
+
+def nrr_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Regions, segments and products behind each month's change in net revenue retention."""
+    w = warehouse(spark, source_dir)
+    return drivers.nrr_drivers(built_once(w.revenue), w.customers)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to three products to offer to each customer."""
+    w = warehouse(spark, source_dir)
+    return recommendations.product_recommendations(built_once(recommendations.customer_baskets(w.contracts)), w.raw.products)

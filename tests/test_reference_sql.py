@@ -20,11 +20,14 @@ from revwell.operators import (
     cube,
     customers,
     dimensions,
+    forecasts,
     kpis,
     licences,
+    nrr_drivers,
     portfolio,
     quality,
     receivables,
+    recommendations,
     reporting,
     restatement,
     revenue,
@@ -32,6 +35,7 @@ from revwell.operators import (
     signals,
     support,
     telemetry,
+    worklists,
 )
 from revwell.plans import alerts, jobs
 from revwell.sources.schemas import RAW_TABLES
@@ -79,6 +83,12 @@ CASES = {
     "churn_features": churn.CHURN_FEATURES_SQL,
     "unlicensed_usage": licences.UNLICENSED_USAGE_SQL,
     "risk_alerts": alerts.RISK_ALERTS_SQL,
+    "renewal_forecast": forecasts.RENEWAL_FORECAST_SQL,
+    "cash_forecast": forecasts.CASH_FORECAST_SQL,
+    "account_actions": worklists.ACCOUNT_ACTIONS_SQL,
+    "billing_corrections": worklists.BILLING_CORRECTIONS_SQL,
+    "nrr_drivers": nrr_drivers.NRR_DRIVERS_SQL,
+    "product_recommendations": recommendations.PRODUCT_RECOMMENDATIONS_SQL,
 }
 
 
