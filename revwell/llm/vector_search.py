@@ -122,30 +122,50 @@ def nearest(
 
 
 def closest(hits: list[np.ndarray], k: int) -> list[np.ndarray]:
-    """Of hits (query ids, ids, distances), each query's ``k`` nearest; an id counts once, ties go to smaller ones."""
-    query_ids, ids, distance = hits
+    """Of hits (query ids, ids, distances, and what else belongs to them), each query's ``k`` nearest.
+
+    An id counts once, ties go to smaller ones.
+    """
+    query_ids, ids, distance = hits[:3]
     order = np.lexsort((distance, ids, query_ids))
-    query_ids, ids, distance = query_ids[order], ids[order], distance[order]
+    query_ids, ids = query_ids[order], ids[order]
     once = np.ones(len(ids), bool)
     once[1:] = (query_ids[1:] != query_ids[:-1]) | (ids[1:] != ids[:-1])
-    query_ids, ids, distance = query_ids[once], ids[once], distance[once]
+    query_ids, ids, distance, *more = (column[order][once] for column in hits)
     order = np.lexsort((ids, distance, query_ids))
     sorted_ids = query_ids[order]
     order = order[np.arange(len(order)) - np.searchsorted(sorted_ids, sorted_ids) < k]
-    return [query_ids[order], ids[order], distance[order]]
+    return [column[order] for column in (query_ids, ids, distance, *more)]
+
 
+def leaf_visits(rows: DataFrame, tree: Tree, probes: np.ndarray, probe_ids: np.ndarray, k: int, recall: float) -> int:
+    """How many leaves to visit so that ``recall`` of the ``k`` true neighbours of the probes, among all ``rows``, is met."""
+    spark = rows.sparkSession
+    shared = spark.sparkContext.broadcast((tree, probes, probe_ids))
 
-def leaf_visits(tree: Tree, sample: np.ndarray, k: int, recall: float, probes: int = 300) -> int:
-    """How many leaves to visit so that ``recall`` of the true neighbours of some sample points is met."""
-    ids = np.arange(len(sample))
-    chosen = ids[:: max(1, len(sample) // probes)]
-    q, p, _ = nearest(sample[chosen], chosen, sample, ids, k)
-    leaf = tree.leaf_of(sample)
-    place = np.empty((len(chosen), tree.leaves), np.int64)
-    for row, at in enumerate(chosen):
-        place[row, list(tree.best_bins(sample[at]))] = np.arange(tree.leaves)
-    needed = np.sort(place[q, leaf[p]])
-    return int(needed[int(np.ceil(recall * len(needed))) - 1]) + 1 if len(needed) else 1
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows of a task that lie nearest to each probe, with their leaves."""
+        tree, probes, probe_ids = shared.value
+        best = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)]
+        for batch in batches:
+            points, ids = matrix(batch.column("embedding")), batch.column("vec_id").to_numpy()
+            for at in range(0, len(ids), BLOCK):
+                some = slice(at, at + BLOCK)
+                q, p, distance = nearest(probes, probe_ids, points[some], ids[some], k)
+                new = [q, ids[some][p], distance, tree.leaf_of(points[some][p])]
+                best = closest([np.concatenate(x) for x in zip(best, new, strict=True)], k)
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in best], ["probe", "vec_id", "score", "leaf"])
+
+    near = rows.select("vec_id", "embedding").mapInArrow(meet, "probe long, vec_id long, score double, leaf long")
+    near = near.groupBy("probe", "vec_id").agg(F.min(F.struct("score", "leaf")).alias("hit"))
+    rank = F.row_number().over(Window.partitionBy("probe").orderBy("hit.score", "vec_id"))
+    found = near.withColumn("rank", rank).where(F.col("rank") <= k).select("probe", "hit.leaf").toPandas()
+    needed = []
+    for probe, leaves in found.groupby("probe")["leaf"]:
+        place = np.empty(tree.leaves, np.int64)
+        place[list(tree.best_bins(probes[probe]))] = np.arange(tree.leaves)
+        needed.extend(place[leaves.to_numpy()])
+    return int(np.sort(needed)[int(np.ceil(recall * len(needed))) - 1]) + 1 if needed else 1
 
 
 def usable(vector: Column) -> Column:
@@ -164,14 +184,16 @@ def search(
     k: int = 10,
     recall: float = 0.97,
     sample_rows: int = 20_000,
+    probes: int = 300,
     branches: int = 16,
     leaf_size: int = 40,
 ) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest found of each row of ``vectors`` for which ``is_query`` holds.
 
-    The tree is fitted on ``sample_rows`` rows, and so is the number of leaves a
-    query visits: as many as ``recall`` of the true neighbours within the sample
-    take. All rows are filed under its leaves. Rows and queries of a leaf meet in
+    The tree is fitted on ``sample_rows`` rows, and all rows are filed under its
+    leaves. A query visits as many leaves as it takes to meet ``recall`` of the true
+    neighbours of ``probes`` rows, which are compared with the whole table for that,
+    so recall holds at any size. Rows and queries of a leaf meet in
     blocks of ``BLOCK``, so a crowded leaf spreads over many tasks.
 
     ``score`` is the Euclidean distance in double precision; ties go to the
@@ -184,7 +206,8 @@ def search(
     rows = vectors.select(
         F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.coalesce(is_query, F.lit(False)).alias("asks")
     ).where(usable(F.col("embedding")) & F.col("vec_id").isNotNull())
-    chosen = rows.select("embedding").orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_rows).toPandas()["embedding"]
+    drawn = rows.select("vec_id", "embedding").orderBy(F.xxhash64("vec_id", "embedding")).limit(sample_rows).toPandas()
+    chosen = drawn["embedding"]
     found = "query_id long, vec_id long, score double"
     if not len(chosen):
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
@@ -192,7 +215,9 @@ def search(
     size = int(sizes.mode()[0])
     sample = np.stack(chosen[sizes == size].to_list())
     tree = Tree(sample, branches, leaf_size)
-    fitted = spark.sparkContext.broadcast((tree, leaf_visits(tree, sample, k, recall)))
+    alike = rows.where(F.size("embedding") == size)
+    visits = leaf_visits(alike, tree, sample[:probes], drawn["vec_id"][sizes == size].to_numpy()[:probes], k, recall)
+    fitted = spark.sparkContext.broadcast((tree, visits))
 
     filed = pa.schema([("leaf", pa.int32()), ("asks", pa.bool_()), ("ids", pa.binary()), ("points", pa.binary())])
 
@@ -240,9 +265,7 @@ def search(
         best = closest([np.concatenate(x) for x in zip(best, *new, strict=True)], k)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in best], ["query_id", "vec_id", "score"])
 
-    blocks = stored(
-        rows.where(F.size("embedding") == size).mapInArrow(file, "leaf int, asks boolean, ids binary, points binary")
-    )
+    blocks = stored(alike.mapInArrow(file, "leaf int, asks boolean, ids binary, points binary"))
     asking = blocks.where("asks").select("leaf", F.col("ids").alias("query_ids"), F.col("points").alias("queries"))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
 
@@ -255,7 +278,7 @@ def search(
     ranked = stored(met(asking))
     # copies of one id may fill all leaves that a query visits; such a query then visits every leaf
     full = ranked.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
-    short = rows.where(F.col("asks") & (F.size("embedding") == size)).join(full, "vec_id", "left_anti")
+    short = alike.where("asks").join(full, "vec_id", "left_anti")
     each = short.select(
         F.explode(F.sequence(F.lit(0), F.lit(tree.leaves - 1))).alias("leaf"), F.col("vec_id"), "embedding"
     ).mapInArrow(one_by_one, "leaf int, query_ids binary, queries binary")
