@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from revwell.functions.dates import date_key
-from revwell.functions.decimals import MONEY_SUM
+from revwell.functions.decimals import MONEY_SUM, exact_ratio, sql_exact_ratio
 from revwell.operators.billing import PAYMENT_FACTS_SQL, SETTLE_INVOICES_SQL
 from revwell.operators.contracts import DERIVE_RENEWALS_SQL, UPSERT_CONTRACTS_SQL
 from revwell.operators.dimensions import LOAD_CUSTOMERS_SQL
+from revwell.operators.kpis import MONTH, nrr_ratio
+from revwell.operators.reporting import filter_rows
 from revwell.operators.signals import signals_base_sql
 
 DIMENSIONS = ("year_number", "month_number", "region_id", "customer_segment", "product_id", "account_manager_id")
@@ -113,6 +116,32 @@ def kpi_cube(
     )
 
 
+def all_kpis(cube: DataFrame, by: Sequence[str] = MONTH, filters: Mapping[str, object] | None = None) -> DataFrame:
+    """All eight KPIs for any of the cube's dimensions; every ratio is formed from the group's own sums.
+
+    ``filters`` are ``date_from`` and ``date_to``, both compared with the month's first
+    day, and values (or lists of them) of the cube's dimensions. A ratio without a
+    base is null: a group with no renewals has no renewal rate.
+    """
+    rows = filter_rows(cube.withColumn("_month", F.make_date("year_number", "month_number", F.lit(1))), filters, "_month")
+    sums = rows.groupBy(*by).agg(*(F.sum(name).cast(kind).alias(name) for name, kind in MEASURES.items()))
+    base, expansion, contraction, churned, leaked = (F.col(name) for name in list(MEASURES)[:5])
+    return sums.select(
+        *by,
+        "recognized_revenue",
+        (contraction + churned + leaked).cast(MONEY_SUM).alias("total_leakage"),
+        nrr_ratio(base, expansion, contraction, churned).alias("nrr"),
+        exact_ratio(F.col("renewed_revenue"), F.col("renewable_revenue"), 4).alias("gross_renewal_rate"),
+        exact_ratio(churned, base, 4).alias("churn_rate"),
+        "at_risk_revenue",
+        exact_ratio(F.col("at_risk_revenue"), base, 4).alias("at_risk_revenue_pct"),
+        exact_ratio(F.col("discount_percent_sum"), F.col("contract_count"), 2, 2, 0, precision=7).alias("avg_discount_percent"),
+        exact_ratio(F.col("weighted_discount_sum"), F.col("contract_value"), 2, 4, 2, precision=7).alias("weighted_discount_percent"),
+        exact_ratio(F.col("collected_days"), F.col("total_collected"), 2, 2, 2, precision=7).alias("dso_days"),
+        exact_ratio(F.col("health_score_sum"), F.col("revenue_rows"), 2, 2, 0, precision=5).alias("avg_health_score"),
+    )
+
+
 def _kpi_cube_sql() -> str:
     blocks = {
         "revenue": ("SELECT contract_id, date_id // 100 AS m, " + ", ".join(f"{c} AS {c}" for c in list(MEASURES)[:5]) + " FROM rev"),
@@ -148,3 +177,24 @@ FROM every JOIN con USING (contract_id) JOIN cust ON cust.customer_id = con.cust
 
 # Reference SQL (DuckDB, raw tables as views): all source rows of the cube in one union.
 KPI_CUBE_SQL = _kpi_cube_sql()
+
+
+def _kpi_overview_sql() -> str:
+    sums = ", ".join(f"SUM({name}) AS {name}" for name in MEASURES)
+    kept = "recognized_revenue + expansion_revenue - contraction_revenue - churned_revenue"
+    return f"""
+WITH cube({", ".join([*DIMENSIONS, *MEASURES])}) AS ({KPI_CUBE_SQL}),
+s AS (SELECT year_number, region_id, customer_segment, {sums} FROM cube GROUP BY ALL)
+SELECT year_number, region_id, customer_segment, recognized_revenue, contraction_revenue + churned_revenue + leakage_amount,
+       {sql_exact_ratio(kept, 'recognized_revenue', 4)}, {sql_exact_ratio('renewed_revenue', 'renewable_revenue', 4)},
+       {sql_exact_ratio('churned_revenue', 'recognized_revenue', 4)}, at_risk_revenue,
+       {sql_exact_ratio('at_risk_revenue', 'recognized_revenue', 4)},
+       {sql_exact_ratio('discount_percent_sum', 'contract_count', 2, 2, 0, 7)},
+       {sql_exact_ratio('weighted_discount_sum', 'contract_value', 2, 4, 2, 7)},
+       {sql_exact_ratio('collected_days', 'total_collected', 2, 2, 2, 7)},
+       {sql_exact_ratio('health_score_sum', 'revenue_rows', 2, 2, 0, 5)}
+FROM s"""
+
+
+# Reference SQL (DuckDB, raw tables as views): the eight KPIs per year, region and segment.
+KPI_OVERVIEW_SQL = _kpi_overview_sql()

@@ -4,6 +4,7 @@ renewals due and their outcomes, manager leaderboard and outliers, support volum
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -18,15 +19,15 @@ from revwell.operators.kpis import MONTH, nrr_ratio
 QUARTILES = (0.25, 0.5, 0.75)
 
 
-def discount_distribution(contracts: DataFrame) -> DataFrame:
-    """Per product: minimum, exact interpolated quartiles and maximum discount.
+def discount_distribution(contracts: DataFrame, by: Sequence[str] = ("product_id",)) -> DataFrame:
+    """Per product, or per group of ``by``: minimum, exact interpolated quartiles and maximum discount.
 
     Spark's exact ``percentile`` keeps a count per distinct value, and a
     discount has at most 10,001 distinct values (0.00 to 100.00), so memory per
     group stays bounded however many contracts a product has.
     """
     d = F.col("discount_percent")
-    g = contracts.groupBy("product_id").agg(
+    g = contracts.groupBy(*by).agg(
         F.count(F.lit(1)).cast("long").alias("contract_count"),
         F.min(d).alias("_min"),
         F.percentile(d, list(QUARTILES)).alias("_q"),
@@ -38,7 +39,7 @@ def discount_distribution(contracts: DataFrame) -> DataFrame:
         return F.round(F.col("_q")[i].cast(DecimalType(20, 8)), 4).cast(four)
 
     return g.select(
-        "product_id",
+        *by,
         "contract_count",
         F.col("_min").cast(four).alias("min_discount"),
         q(0).alias("q1_discount"),
@@ -80,13 +81,18 @@ def renewals_due(contracts: DataFrame, as_of: dt.date = AS_OF, window_days: int
     )
 
 
-def renewal_outcomes(renewals: DataFrame, customers: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
-    """Renewal outcome mix and renewal rate by customer segment, for renewals due by ``as_of``."""
+def renewal_outcomes(
+    renewals: DataFrame, customers: DataFrame, as_of: dt.date = AS_OF, by: Sequence[str] = ("customer_segment",)
+) -> DataFrame:
+    """Renewal outcome mix and renewal rate by customer segment, for renewals due by ``as_of``.
+
+    ``by`` may name any columns of the renewals, and the customer's segment and region.
+    """
     r = renewals.where(F.col("renewal_date") <= lit_date(as_of)).join(
-        customers.select("customer_id", "customer_segment"), "customer_id"
+        customers.select("customer_id", "customer_segment", "region_id"), "customer_id"
     )
     status = F.col("renewal_status")
-    g = r.groupBy("customer_segment").agg(
+    g = r.groupBy(*by).agg(
         F.count(F.lit(1)).alias("renewals"),
         F.count_if(status == "Renewed").alias("renewed_count"),
         F.count_if(status == "Upsold").alias("upsold_count"),
@@ -95,7 +101,7 @@ def renewal_outcomes(renewals: DataFrame, customers: DataFrame, as_of: dt.date =
     )
     kept = F.col("renewed_count") + F.col("upsold_count") + F.col("downgraded_count")
     return g.select(
-        "customer_segment",
+        *by,
         *[F.col(c).cast("long") for c in ("renewals", "renewed_count", "upsold_count", "downgraded_count", "churned_count")],
         exact_ratio(kept, F.col("renewals"), 4, 0, 0).alias("renewal_rate"),
     )
@@ -183,10 +189,10 @@ def manager_outliers(revenue: DataFrame, contracts: DataFrame, z: float = 2.0, t
     return out.where(F.coalesce(far, F.lit(False)) | F.col("above_target"))
 
 
-def support_volume(tickets: DataFrame) -> DataFrame:
-    """Per creation month: tickets, escalation share, mean resolution hours and satisfaction."""
+def support_volume(tickets: DataFrame, by: Sequence[str] = MONTH) -> DataFrame:
+    """Per creation month, or group of ``by``: tickets, escalation share, mean resolution hours and satisfaction."""
     created = F.col("ticket_created_date")
-    g = tickets.groupBy(F.year(created).alias("year_number"), F.month(created).alias("month_number")).agg(
+    g = tickets.withColumns({"year_number": F.year(created), "month_number": F.month(created)}).groupBy(*by).agg(
         F.count(F.lit(1)).alias("tickets"),
         F.count_if("escalation_flag").alias("_escalated"),
         F.sum("resolution_time_hours").alias("_res_sum"),
@@ -195,7 +201,7 @@ def support_volume(tickets: DataFrame) -> DataFrame:
         F.count("satisfaction_score").alias("_sat_n"),
     )
     return g.select(
-        *MONTH,
+        *by,
         F.col("tickets").cast("long"),
         exact_ratio(F.col("_escalated"), F.col("tickets"), 4, 0, 0).alias("escalation_share"),
         exact_ratio(F.col("_res_sum"), F.col("_res_n"), 2, 2, 0, precision=9).alias("avg_resolution_hours"),
@@ -210,28 +216,37 @@ def _portfolio_sql() -> dict[str, str]:
     from revwell.operators.revenue import REVENUE_MOVEMENTS_SQL
     from revwell.operators.support import TICKET_FACTS_SQL
 
-    return {
-        "discount_distribution": f"""
+    def discounts(by: str) -> str:
+        return f"""
 WITH c AS ({UPSERT_CONTRACTS_SQL})
-SELECT product_id, CAST(COUNT(*) AS BIGINT), CAST(MIN(discount_percent) AS DECIMAL(9,4)),
+SELECT {by}, CAST(COUNT(*) AS BIGINT), CAST(MIN(discount_percent) AS DECIMAL(9,4)),
        CAST(quantile_cont(CAST(discount_percent AS DOUBLE), 0.25) AS DECIMAL(9,4)),
        CAST(quantile_cont(CAST(discount_percent AS DOUBLE), 0.5) AS DECIMAL(9,4)),
        CAST(quantile_cont(CAST(discount_percent AS DOUBLE), 0.75) AS DECIMAL(9,4)), CAST(MAX(discount_percent) AS DECIMAL(9,4))
-FROM c GROUP BY product_id""",
+FROM c GROUP BY {by}"""
+
+    def outcomes(by: str) -> str:
+        return f"""
+WITH con AS ({UPSERT_CONTRACTS_SQL}), cu AS ({LOAD_CUSTOMERS_SQL}),
+r AS (SELECT d.*, con.account_manager_id FROM ({DERIVE_RENEWALS_SQL}) d JOIN con ON con.contract_id = d.previous_contract_id),
+g AS (SELECT cu.customer_segment, {"" if by == "customer_segment" else "r." + by + ","} COUNT(*) AS n,
+             COUNT(*) FILTER (WHERE renewal_status = 'Renewed') AS re, COUNT(*) FILTER (WHERE renewal_status = 'Upsold') AS up,
+             COUNT(*) FILTER (WHERE renewal_status = 'Downgraded') AS dn, COUNT(*) FILTER (WHERE renewal_status = 'Churned') AS ch
+      FROM r JOIN cu USING (customer_id) WHERE renewal_date <= DATE '2025-12-31' GROUP BY ALL)
+SELECT * EXCLUDE (n, re, up, dn, ch), CAST(n AS BIGINT), CAST(re AS BIGINT), CAST(up AS BIGINT), CAST(dn AS BIGINT), CAST(ch AS BIGINT),
+       {ratio('re + up + dn', 'n', 4, 0, 0)} FROM g"""
+
+    return {
+        "discount_distribution": discounts("product_id"),
+        "discounts_by_manager": discounts("account_manager_id"),
         "renewals_due": f"""
 WITH c AS ({UPSERT_CONTRACTS_SQL})
 SELECT CAST(year(contract_end_date) AS INTEGER), CAST(month(contract_end_date) AS INTEGER), CAST(COUNT(*) AS BIGINT),
        CAST(SUM(net_contract_value) AS DECIMAL(38,2)), CAST(COUNT(*) FILTER (WHERE auto_renew_flag) AS BIGINT)
 FROM c WHERE NOT cancelled_flag AND contract_end_date BETWEEN DATE '2025-12-31' AND DATE '2025-12-31' + INTERVAL 90 DAY
 GROUP BY 1, 2""",
-        "renewal_outcomes": f"""
-WITH r AS ({DERIVE_RENEWALS_SQL}), cu AS ({LOAD_CUSTOMERS_SQL}),
-g AS (SELECT cu.customer_segment AS s, COUNT(*) AS n,
-             COUNT(*) FILTER (WHERE renewal_status = 'Renewed') AS re, COUNT(*) FILTER (WHERE renewal_status = 'Upsold') AS up,
-             COUNT(*) FILTER (WHERE renewal_status = 'Downgraded') AS dn, COUNT(*) FILTER (WHERE renewal_status = 'Churned') AS ch
-      FROM r JOIN cu USING (customer_id) WHERE renewal_date <= DATE '2025-12-31' GROUP BY 1)
-SELECT s, CAST(n AS BIGINT), CAST(re AS BIGINT), CAST(up AS BIGINT), CAST(dn AS BIGINT), CAST(ch AS BIGINT),
-       {ratio('re + up + dn', 'n', 4, 0, 0)} FROM g""",
+        "renewal_outcomes": outcomes("customer_segment"),
+        "renewal_performance": outcomes("account_manager_id"),
         "support_volume": f"""
 WITH t AS ({TICKET_FACTS_SQL}),
 g AS (SELECT CAST(year(ticket_created_date) AS INTEGER) AS y, CAST(month(ticket_created_date) AS INTEGER) AS m,

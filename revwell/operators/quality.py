@@ -17,7 +17,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revwell.functions.frames import with_totals
 from revwell.functions.text import (
     BILLING_FREQUENCIES,
     RECEIPT_STATUSES,
@@ -42,34 +41,30 @@ class Check:
     broken: Callable[[], Column]
 
 
-def repeated_key_rows(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Per-key row counts, and the rows of keys that occur more than once.
+def repeated_key_rows(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of keys that occur more than once; only these rows are shuffled whole."""
+    repeated = df.groupBy(*key).count().where(F.col("count") > 1).select(*key)
+    return df.join(repeated, [df[k].eqNullSafe(repeated[k]) for k in key], "left_semi")
 
-    Only the key columns cross the first shuffle; whole rows are shuffled only
-    for repeated keys, which is where exact repeats and conflicts can be.
+
+def key_stats(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Per key value, its rows (``_rows``) and its distinct whole rows (``_distinct``).
+
+    One pass over the table: a row is told apart by its key and two 64-bit hashes,
+    so no wide row is shuffled. Nulls are hashed as flags, since hashing skips them.
     """
-    counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("_rows"))
-    repeated = counts.where(F.col("_rows") > 1).select(*key)
-    cond = [df[k].eqNullSafe(repeated[k]) for k in key]
-    return counts, df.join(repeated, cond, "left_semi")
+    nulls = F.array(*[F.col(c).isNull() for c in df.columns])
+    hashes = [F.xxhash64(F.lit(seed), nulls, *df.columns).alias(f"_hash{seed}") for seed in (1, 2)]
+    rows = df.groupBy(*key, *hashes).agg(F.count(F.lit(1)).alias("_copies"))
+    return rows.groupBy(*key).agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
 
 
 def row_stats(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """One row: total rows, distinct whole rows, and key values carried by two or more distinct rows."""
-    counts, rows = repeated_key_rows(df, key)
-    total = counts.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_total"), F.count(F.lit(1)).alias("_keys"))
-    per_key = rows.distinct().groupBy(*key).agg(F.count(F.lit(1)).alias("_distinct"))
-    dup = per_key.agg(
-        F.coalesce(F.sum("_distinct"), F.lit(0)).alias("_dup_distinct"),
-        F.count_if(F.col("_distinct") > 1).alias("_ambiguous"),
-        F.count(F.lit(1)).alias("_dup_keys"),
-    )
-    repeated_total = counts.where(F.col("_rows") > 1).agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("_dup_rows"))
-    j = with_totals(total, dup, repeated_total)
-    return j.select(
-        F.col("_total").cast("long").alias("rows"),
-        (F.col("_total") - F.col("_dup_rows") + F.col("_dup_distinct")).cast("long").alias("distinct_rows"),
-        F.col("_ambiguous").cast("long").alias("ambiguous_keys"),
+    return key_stats(df, key).agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum("_distinct"), F.lit(0)).alias("distinct_rows"),
+        F.count_if(F.col("_distinct") > 1).alias("ambiguous_keys"),
     )
 
 
@@ -321,7 +316,7 @@ def unique_violation_rows(raw: Mapping[str, DataFrame], table: str, rule: str) -
     if rule == "repeated_rows":
         return raw[table].groupBy(*raw[table].columns).count().where(F.col("count") > 1)
     key = rule.split("+")
-    rows = repeated_key_rows(raw[table], key)[1].distinct()
+    rows = repeated_key_rows(raw[table], key).distinct()
     ambiguous = rows.groupBy(*key).count().where(F.col("count") > 1).select(*key)
     return rows.join(ambiguous, key, "left_semi")
 
@@ -389,20 +384,15 @@ def table_profile(raw: Mapping[str, DataFrame]) -> DataFrame:
     """Per raw table: rows, distinct rows, distinct keys and the key's range."""
     parts = []
     for t in RAW_TABLES:
-        df = raw[t]
         key = RAW_KEYS[t]
-        keys = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(
-            F.count(key).alias("distinct_keys"), F.min(key).alias("key_min"), F.max(key).alias("key_max")
-        )
-        stats = with_totals(row_stats(df, [key]).select(F.col("rows").alias("row_count"), "distinct_rows"), keys)
         parts.append(
-            stats.select(
+            key_stats(raw[t], [key]).agg(
                 F.lit(t).alias("table_name"),
-                F.col("row_count").cast("long"),
-                F.col("distinct_rows").cast("long"),
-                F.col("distinct_keys").cast("long"),
-                F.col("key_min").cast("long"),
-                F.col("key_max").cast("long"),
+                F.coalesce(F.sum("_rows"), F.lit(0)).alias("row_count"),
+                F.coalesce(F.sum("_distinct"), F.lit(0)).alias("distinct_rows"),
+                F.count(key).alias("distinct_keys"),
+                F.min(key).cast("long").alias("key_min"),
+                F.max(key).cast("long").alias("key_max"),
             )
         )
     return _union(parts)

@@ -5,6 +5,7 @@ slow payers and receivables aging."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -93,10 +94,11 @@ def revenue_waterfall(contracts: DataFrame, invoices: DataFrame, payments: DataF
     return row.select(F.explode(arr).alias("_s")).select("_s.*")
 
 
-def invoice_payment_variance(settled_invoices: DataFrame) -> DataFrame:
-    """Per invoice month: invoiced, collected and uncollected amounts and the collection rate."""
+def invoice_payment_variance(settled_invoices: DataFrame, by: Sequence[str] = MONTH) -> DataFrame:
+    """Per invoice month, or group of ``by``: invoiced, collected and uncollected amounts and the collection rate."""
     g = (
-        settled_invoices.groupBy(F.year("invoice_date").alias("year_number"), F.month("invoice_date").alias("month_number"))
+        settled_invoices.withColumns({"year_number": F.year("invoice_date"), "month_number": F.month("invoice_date")})
+        .groupBy(*by)
         .agg(
             sum_money(F.col("invoice_amount")).alias("invoiced"),
             sum_money(F.col("paid_amount")).alias("collected"),
@@ -104,7 +106,7 @@ def invoice_payment_variance(settled_invoices: DataFrame) -> DataFrame:
         )
     )
     return g.select(
-        *MONTH, "invoiced", "collected", "uncollected", exact_ratio(F.col("collected"), F.col("invoiced"), 4).alias("collection_rate")
+        *by, "invoiced", "collected", "uncollected", exact_ratio(F.col("collected"), F.col("invoiced"), 4).alias("collection_rate")
     )
 
 

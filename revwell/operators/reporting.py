@@ -224,26 +224,29 @@ def drill_rollup(mart: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def leakage_by_driver(revenue: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Amount, share and rank of the four leakage drivers: churn, downgrade, discount, late payment."""
-    r = revenue.agg(
-        sum_money_or_zero(F.col("churned_revenue")).alias("churn"),
-        sum_money_or_zero(F.col("contraction_revenue")).alias("downgrade"),
-        sum_money_or_zero(F.col("leakage_amount")).alias("late_payment"),
-    )
-    d = contracts.agg(sum_money_or_zero(F.col("contract_value") - F.col("net_contract_value")).alias("discount"))
-    both = with_totals(r, d)
-    drivers = F.array(
-        *[
-            F.struct(F.lit(name).alias("driver"), F.col(name).cast(MONEY_SUM).alias("amount"))
-            for name in ("churn", "downgrade", "discount", "late_payment")
-        ]
-    )
-    total = (F.col("churn") + F.col("downgrade") + F.col("discount") + F.col("late_payment")).cast(MONEY_SUM)
-    rows = both.select(F.explode(drivers).alias("_d"), total.alias("_total")).select("_d.*", "_total")
-    # Four rows: a window over all of them is cheap.
-    rank_w = Window.orderBy(F.col("amount").desc())
+LEAKAGE_DRIVERS = ("churn", "downgrade", "discount", "late_payment")
+
+
+def leakage_by_driver(revenue: DataFrame, contracts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Amount, share and rank of the four leakage drivers, overall or within each group of ``by``.
+
+    ``by`` names columns that both tables have, such as those of ``with_customer_group``.
+    """
+    lost = revenue.groupBy(*by).agg(
+        F.sum("churned_revenue").alias("churn"),
+        F.sum("contraction_revenue").alias("downgrade"),
+        F.sum("leakage_amount").alias("late_payment"),
+    )
+    given = contracts.groupBy(*by).agg(F.sum(F.col("contract_value") - F.col("net_contract_value")).alias("discount"))
+    both = lost.unionByName(given, allowMissingColumns=True).groupBy(*by)
+    sums = both.agg(*[sum_money_or_zero(F.col(name)).alias(name) for name in LEAKAGE_DRIVERS])
+    drivers = F.array(*[F.struct(F.lit(name).alias("driver"), F.col(name).alias("amount")) for name in LEAKAGE_DRIVERS])
+    total = sum(F.col(name) for name in LEAKAGE_DRIVERS).cast(MONEY_SUM)
+    rows = sums.select(*by, F.explode(drivers).alias("_d"), total.alias("_total")).select(*by, "_d.*", "_total")
+    # A group has four rows, so the window stays small.
+    rank_w = Window.partitionBy(*by).orderBy(F.col("amount").desc())
     return rows.select(
+        *by,
         "driver",
         "amount",
         exact_ratio(F.col("amount"), F.col("_total"), 4).alias("share"),
@@ -251,6 +254,11 @@ def leakage_by_driver(revenue: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
+def with_customer_group(df: DataFrame, customers: DataFrame) -> DataFrame:
+    """Rows with their customer's ``region_id`` and ``customer_segment``, to group reports by."""
+    return df.join(customers.select("customer_id", "region_id", "customer_segment"), "customer_id", "left")
+
+
 def cohort_retention(revenue: DataFrame) -> DataFrame:
     """Customers and revenue retained by first-revenue cohort and months since."""
     cm = customer_month_revenue(revenue).where(F.col("_r") > 0)
@@ -409,6 +417,7 @@ def revenue_forecast(
 def _reporting_sql() -> dict[str, str]:
     from revwell.functions.decimals import sql_exact_ratio as ratio
     from revwell.operators.contracts import UPSERT_CONTRACTS_SQL
+    from revwell.operators.dimensions import LOAD_CUSTOMERS_SQL
     from revwell.operators.revenue import REVENUE_MOVEMENTS_SQL
 
     cm = f"""
@@ -468,6 +477,23 @@ d AS (
   UNION ALL SELECT 'late_payment', CAST(COALESCE(SUM(leakage_amount), 0) AS DECIMAL(38,2)) FROM rev),
 t AS (SELECT SUM(amount) AS total FROM d)
 SELECT driver, amount, {ratio('amount', 'total', 4)}, CAST(RANK() OVER (ORDER BY amount DESC) AS INTEGER) FROM d, t""",
+        "leakage_by_segment": f"""
+WITH rev AS ({REVENUE_MOVEMENTS_SQL}), con AS ({UPSERT_CONTRACTS_SQL}), cu AS ({LOAD_CUSTOMERS_SQL}),
+d AS (
+  SELECT customer_id, 'churn' AS driver, churned_revenue AS v FROM rev
+  UNION ALL SELECT customer_id, 'downgrade', contraction_revenue FROM rev
+  UNION ALL SELECT customer_id, 'discount', contract_value - net_contract_value FROM con
+  UNION ALL SELECT customer_id, 'late_payment', leakage_amount FROM rev),
+g AS (SELECT region_id, customer_segment, driver, CAST(SUM(v) AS DECIMAL(38,2)) AS amount FROM d JOIN cu USING (customer_id) GROUP BY ALL),
+every AS (
+  SELECT p.*, k.driver, COALESCE(g.amount, 0) AS amount
+  FROM (SELECT DISTINCT region_id, customer_segment FROM g) p
+  CROSS JOIN (VALUES ('churn'), ('downgrade'), ('discount'), ('late_payment')) k(driver)
+  LEFT JOIN g ON g.driver = k.driver AND g.region_id IS NOT DISTINCT FROM p.region_id
+             AND g.customer_segment IS NOT DISTINCT FROM p.customer_segment),
+t AS (SELECT *, SUM(amount) OVER (PARTITION BY region_id, customer_segment) AS total FROM every)
+SELECT region_id, customer_segment, driver, amount, {ratio('amount', 'total', 4)},
+       CAST(RANK() OVER (PARTITION BY region_id, customer_segment ORDER BY amount DESC) AS INTEGER) FROM t""",
     }
 
 
@@ -537,7 +563,8 @@ FROM s a LEFT JOIN s b ON b.mi = a.mi - 1""",
 MART_SQL = _mart_sql()
 
 
-def _filtered(df: DataFrame, filters: Mapping[str, object] | None, date_col: str) -> DataFrame:
+def filter_rows(df: DataFrame, filters: Mapping[str, object] | None, date_col: str) -> DataFrame:
+    """Rows between ``date_from`` and ``date_to`` (on ``date_col``) whose other columns equal, or are among, the given values."""
     for key, value in (filters or {}).items():
         if key == "date_from":
             df = df.where(F.col(date_col) >= lit_date(value))
@@ -557,7 +584,7 @@ def at_risk_slice(
     attrs = mart.drop("customer_id", "recognized_revenue", "expansion_revenue", "contraction_revenue", "churned_revenue", "leakage_amount")
     rows = flags.join(attrs, ["contract_id", "date_id"]).withColumn("_month", key_to_date(F.col("date_id")))
     rev = F.col("recognized_revenue")
-    g = _filtered(rows, filters, "_month").groupBy(*by).agg(
+    g = filter_rows(rows, filters, "_month").groupBy(*by).agg(
         sum_money(rev).alias("total_revenue"),
         sum_money(F.when(F.col("risk_flag_count") >= min_flags, rev).otherwise(F.lit(0))).alias("at_risk_revenue"),
     )
@@ -574,7 +601,7 @@ def discount_slice(
         .withColumn("year_number", F.year("contract_start_date"))
         .withColumn("month_number", F.month("contract_start_date"))
     )
-    g = _filtered(rows, filters, "contract_start_date").groupBy(*by).agg(
+    g = filter_rows(rows, filters, "contract_start_date").groupBy(*by).agg(
         F.sum("discount_percent").alias("_d_sum"),
         F.count("discount_percent").alias("_d_n"),
         F.sum(F.col("contract_value") * F.col("discount_percent")).alias("_vd"),
@@ -598,7 +625,7 @@ def dso_slice(
         .withColumn("year_number", F.year("payment_date"))
         .withColumn("month_number", F.month("payment_date"))
     )
-    g = _filtered(rows, filters, "payment_date").groupBy(*by).agg(
+    g = filter_rows(rows, filters, "payment_date").groupBy(*by).agg(
         sum_money(F.col("payment_amount")).alias("total_collected"),
         F.sum(F.col("payment_amount") * F.col("days_to_pay")).alias("_w"),
     )

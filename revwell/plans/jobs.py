@@ -316,6 +316,13 @@ def leakage_by_driver(spark: SparkSession, source_dir: str) -> DataFrame:
     return reporting.leakage_by_driver(w.revenue, w.contracts)
 
 
+def leakage_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What loses revenue in each region and customer segment."""
+    w = warehouse(spark, source_dir)
+    revenue, contracts = (reporting.with_customer_group(df, w.customers) for df in (w.revenue, w.contracts))
+    return reporting.leakage_by_driver(revenue, contracts, ("region_id", "customer_segment"))
+
+
 def contracted_vs_realized(spark: SparkSession, source_dir: str) -> DataFrame:
     w = warehouse(spark, source_dir)
     return receivables.contracted_vs_realized(w.contracts, w.schedule, w.invoices, w.payments, w.as_of)
@@ -339,6 +346,11 @@ def discount_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return portfolio.discount_distribution(warehouse(spark, source_dir).contracts)
 
 
+def discounts_by_manager(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The spread of the discounts that each account manager grants."""
+    return portfolio.discount_distribution(warehouse(spark, source_dir).contracts, ("account_manager_id",))
+
+
 def discount_quantiles_approx(spark: SparkSession, source_dir: str) -> DataFrame:
     return portfolio.discount_quantiles_approx(warehouse(spark, source_dir).contracts)
 
@@ -395,6 +407,14 @@ def renewal_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
     return portfolio.renewal_outcomes(w.renewals, w.customers, w.as_of)
 
 
+def renewal_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Renewal outcomes per customer segment and account manager of the contract that ended."""
+    w = warehouse(spark, source_dir)
+    owners = w.contracts.select(F.col("contract_id").alias("previous_contract_id"), "account_manager_id")
+    renewals = w.renewals.join(owners, "previous_contract_id")
+    return portfolio.renewal_outcomes(renewals, w.customers, w.as_of, ("customer_segment", "account_manager_id"))
+
+
 def manager_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
     w = warehouse(spark, source_dir)
     return portfolio.manager_leaderboard(w.revenue, w.contracts)
@@ -504,6 +524,11 @@ def kpi_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, target, "kpi_cube")
 
 
+def kpi_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All eight KPIs per year, region and customer segment."""
+    return cube.all_kpis(kpi_cube(spark, source_dir), ("year_number", "region_id", "customer_segment"))
+
+
 def churn_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per renewal, what was known 90 days before, and whether the customer churned."""
     w = warehouse(spark, source_dir)

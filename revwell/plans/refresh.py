@@ -100,17 +100,23 @@ def build_star(w: Warehouse, target_dir: str) -> None:
 
 
 def refresh_star(
-    spark: SparkSession, source_dir: str, target_dir: str, as_of: dt.date = AS_OF, arrived_before: dt.datetime | None = None
+    spark: SparkSession,
+    source_dir: str,
+    target_dir: str,
+    as_of: dt.date = AS_OF,
+    arrived_before: dt.datetime | None = None,
+    conform: bool = False,
 ) -> DataFrame:
     """Rebuild and overwrite all twelve star tables (and the rejects) from the raw sources.
 
     Each table is overwritten whole, so a rerun on the same input leaves the
     same rows.  Returns one row per table with the rows written.  With
     ``arrived_before``, feed rows that arrived later are left to ``increment``.
+    With ``conform``, extracts may lack columns or carry other types.
     """
     from revwell.plans.jobs import rejects
 
-    w = Warehouse(spark, source_dir, as_of=as_of, arrived_before=arrived_before)
+    w = Warehouse(spark, source_dir, as_of=as_of, arrived_before=arrived_before, conform=conform)
     build_star(w, target_dir)
     write_table(rejects(w), target_dir, "rejects", ("source_table",))
     counts = [(name, read_table(spark, target_dir, name).count()) for name in STAR_TABLES]

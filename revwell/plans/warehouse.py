@@ -35,11 +35,12 @@ class Warehouse:
         persist: bool = False,
         exact_term: bool = False,
         arrived_before: dt.datetime | None = None,
+        conform: bool = False,
     ):
         self.spark = spark
         self.persist = persist
         self._persisted: list[DataFrame] = []
-        self.raw = RawSources(spark, source_dir, arrived_before)
+        self.raw = RawSources(spark, source_dir, arrived_before, conform)
         self.as_of = as_of
         self.calendar_start = calendar_start
         # Without an end of its own the calendar covers the whole year of ``as_of``.

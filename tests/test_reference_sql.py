@@ -80,6 +80,7 @@ CASES = {
     "audit_grain": quality.AUDIT_GRAIN_SQL,
     "apply_credits": credits.APPLY_CREDITS_SQL,
     "kpi_cube": cube.KPI_CUBE_SQL,
+    "kpi_overview": cube.KPI_OVERVIEW_SQL,
     "churn_features": churn.CHURN_FEATURES_SQL,
     "unlicensed_usage": licences.UNLICENSED_USAGE_SQL,
     "risk_alerts": alerts.RISK_ALERTS_SQL,
