@@ -9,6 +9,7 @@ rank inside the range.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,17 +35,12 @@ def global_row_number(df: DataFrame, order: Sequence[str], name: str = "row_numb
     """Number the rows 1..N by ``order`` (which should be unique) without gathering them in one task."""
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.withColumn("_part", range_of(df, order[0], n))
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    # One row per range: a window over them all is small.
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    # One count per range, so few numbers reach the driver.
+    sizes = dict(ranged.groupBy("_part").count().collect())
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    offset = F.array(*[F.lit(start).cast("long") for start in starts])[F.col("_part")]
     within = Window.partitionBy("_part").orderBy(*order)
-    return (
-        ranged.withColumn("_rank", F.row_number().over(within))
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_offset") + F.col("_rank")).cast("long"))
-        .drop("_part", "_rank", "_offset")
-    )
+    return ranged.withColumn(name, offset + F.row_number().over(within)).drop("_part")
 
 
 def assign_round_robin(
