@@ -8,11 +8,16 @@ land in their own month or ticket however late they arrive, repeats count
 once, and a restart from the stream checkpoint replays an unfinished batch
 without loss or double counting.  The final facts equal the batch jobs run
 over everything received.
+
+A batch holds all files that have arrived since the last one, so a backlog
+costs one pass over the stored records, however many files it came in.  The
+tables that facts are matched with are worked out once per job, not per batch.
 """
 
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,18 +29,21 @@ from revwell.operators.billing import PAYMENT_COLUMNS, payment_facts
 from revwell.operators.support import TICKET_COLUMNS, finish_tickets, fold_ticket_states
 from revwell.operators.telemetry import USAGE_COLUMNS, finish_usage, monthly_usage_groups
 from revwell.sources.schemas import RAW_SCHEMAS
+from revwell.sources.sinks import built_once
 from revwell.streaming.store import BUCKET, LIVE, VERSION, FactStore, PartitionedStore, bucket_of, new_records
 
 MONTH = "_month"
 
 
-def read_feed(spark: SparkSession, feed_dir: str, table: str, files_per_batch: int = 1) -> DataFrame:
-    """A raw feed folder as a stream, with the table's declared schema (never inferred)."""
-    return (
-        spark.readStream.schema(RAW_SCHEMAS[table])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(feed_dir)
-    )
+def read_feed(spark: SparkSession, feed_dir: str, table: str, files_per_batch: int | None = None) -> DataFrame:
+    """A raw feed folder as a stream, with the table's declared schema (never inferred).
+
+    A batch takes all files that have arrived, or at most ``files_per_batch``.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(feed_dir)
 
 
 def _with(schema: StructType, *fields: StructField) -> StructType:
@@ -93,6 +101,11 @@ class UsageRollupFeed(_FeedJob):
             ["customer_id", "product_id", "date_id"],
         )
 
+    @cached_property
+    def licences(self) -> DataFrame:
+        """The contracts that license seats, as they stand at the job's first batch."""
+        return built_once(self.contracts)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         b = batch.withColumn(MONTH, date_key(month_start(F.col("event_ts")))).persist()
         try:
@@ -101,7 +114,7 @@ class UsageRollupFeed(_FeedJob):
             stored = self.events.read_touched(b).join(
                 touched.withColumnRenamed("date_id", MONTH), ["customer_id", "product_id", MONTH], "left_semi"
             )
-            fresh = finish_usage(monthly_usage_groups(stored.dropDuplicates(["event_id"])), self.contracts, self.products)
+            fresh = finish_usage(monthly_usage_groups(stored.dropDuplicates(["event_id"])), self.licences, self.products)
             self.facts.replace(fresh, touched)
         finally:
             b.unpersist()
