@@ -156,6 +156,11 @@ class PaymentFactsFeed(_FeedJob):
             spark, os.path.join(store_dir, "payment_rejects"), _fact_schema(quarantine_schema, bucket), BUCKET, ["payment_id"]
         )
 
+    @cached_property
+    def billed(self) -> DataFrame:
+        """The invoices that receipts are matched to, as they stand at the job's first batch."""
+        return built_once(self.invoices)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         b = batch.distinct().withColumn(BUCKET, bucket_of("payment_id", self.buckets)).persist()
         try:
@@ -165,7 +170,7 @@ class PaymentFactsFeed(_FeedJob):
             self.receipts.append(b.join(stored, same_row, "left_anti"))
             touched = b.select("payment_id", BUCKET).distinct()
             rows = self.receipts.read_touched(b).join(touched, ["payment_id", BUCKET], "left_semi").drop(BUCKET)
-            loaded = payment_facts(rows, self.invoices)
+            loaded = payment_facts(rows, self.billed)
             fresh = loaded.accepted.withColumn(BUCKET, bucket_of("payment_id", self.buckets))
             self.facts.replace(fresh, touched)
             rejected = loaded.rejects.select(

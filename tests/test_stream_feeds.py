@@ -2,12 +2,13 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from revwell.sources.schemas import RAW_SCHEMAS
-from revwell.streaming.feeds import UsageRollupFeed, read_feed
+from revwell.streaming.feeds import PaymentFactsFeed, UsageRollupFeed, read_feed
 
 JANUARY = dt.datetime(2024, 1, 10)
 
@@ -58,3 +59,17 @@ def test_usage_backlog_is_one_batch_and_licences_are_worked_out_once(spark, tmp_
     assert sorted(f for f in os.listdir(f"{checkpoint}/commits") if f.isdigit()) == ["0", "1"]
     assert [(r.active_users, r.login_count, float(r.utilization_score)) for r in job.result().collect()] == [(3, 4, 75.0)]
     assert worked_out.value == 1
+
+
+def test_invoices_are_worked_out_once_for_all_receipts(spark, tmp_path, counted):
+    invoices, worked_out = counted(
+        spark.createDataFrame(
+            [(7, Decimal(50), JANUARY.date())], "invoice_id long, invoice_amount decimal(14,2), invoice_date date"
+        )
+    )
+    job = PaymentFactsFeed(spark, str(tmp_path / "store"), invoices, buckets=2)
+    receipt = {"invoice_id": 7, "customer_id": 1, "receipt_status": "settled", "payment_date": dt.date(2024, 1, 20), "received_at": JANUARY}
+    job.process(raw_rows(spark, "payments", receipt | {"payment_id": 1, "payment_amount": Decimal(50)}), 0)
+    job.process(raw_rows(spark, "payments", receipt | {"payment_id": 2, "payment_amount": Decimal(20)}), 1)
+    assert sorted((r.payment_id, r.payment_status, r.days_to_pay) for r in job.result().collect()) == [(1, "Paid", 10), (2, "Partial", 10)]
+    assert worked_out.value == 1
