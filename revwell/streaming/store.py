@@ -82,9 +82,8 @@ class FactStore(PartitionedStore):
         """
         last = self.read_touched(touched).agg(F.max(VERSION)).first()[0] or 0
         names = list(dict.fromkeys([*self.keys, self.partition]))
-        gone = touched.select(*names).distinct().join(fresh.select(*self.keys), self.keys, "left_anti")
-        rows = fresh.withColumn(LIVE, F.lit(True)).unionByName(gone.withColumn(LIVE, F.lit(False)), allowMissingColumns=True)
-        self.append(rows.withColumn(VERSION, F.lit(last + 1).cast("long")))
+        rows = touched.select(*names).distinct().join(fresh.withColumn(LIVE, F.lit(True)), names, "left")
+        self.append(rows.withColumn(LIVE, F.col(LIVE).isNotNull()).withColumn(VERSION, F.lit(last + 1).cast("long")))
 
     def latest(self) -> DataFrame:
         """The rows of each key's latest version."""

@@ -1,6 +1,7 @@
 """Stores that streams append to: which partitions they read, versions of facts, and compaction."""
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from revwell.streaming.store import FactStore, PartitionedStore, new_records
@@ -37,3 +38,17 @@ def test_latest_version_counts(spark, facts):
     assert sorted(map(tuple, facts.facts().collect())) == [(1, 10), (2, 21)]
     facts.replace(rows((3, 31, 1)), rows((3, 0, 1)))
     assert sorted(map(tuple, facts.facts().collect())) == [(1, 10), (2, 21), (3, 31)]
+
+
+def test_new_facts_are_worked_out_once(spark, facts):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def arrived(id_):
+        worked_out.add(1)
+        return id_ == 1
+
+    touched = spark.createDataFrame([(1, 0), (2, 1)], "id long, _bucket int")
+    fresh = touched.where(F.udf(arrived, "boolean")("id")).withColumn("amount", F.col("id") * 10)
+    facts.replace(fresh, touched)
+    assert [tuple(r) for r in facts.facts().collect()] == [(1, 10)]
+    assert worked_out.value == 2  # once per row
