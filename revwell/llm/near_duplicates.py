@@ -4,7 +4,8 @@ Sets are filed under index keys that similar ones share. Each index list is kept
 in blocks by set size, so blocks that are too far apart are skipped, and set
 profiles rule out most pairs in the others. What is known of one set answers for
 those close to it: linked sets need no comparison among themselves, and two sets
-whose distances to a third are known often need none either.
+whose distances to a third are known often need none either. Similar sets meet in
+many lists, but only the first of these proposes them as a pair.
 """
 
 from __future__ import annotations
@@ -26,8 +27,6 @@ from revwell.llm.terms import text_slices
 TEXTS, BLOCK = 256, 1024
 #: Bits (as a power of two) of the filter that holds back texts without a partner: 8 MB, whatever the corpus.
 FILTER = 26
-#: Pairs that a task remembers so as not to propose them again.
-PAIRS = 1_000_000
 
 
 def set_id(elements: np.ndarray) -> int:
@@ -130,6 +129,11 @@ def index_lists(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return ordered.mapInArrow(shared, "list_id long, block int, ids array<long>").dropDuplicates(["list_id", "block"])
 
 
+def lists_by_set(lists: DataFrame) -> DataFrame:
+    """``set_id, lists``: the ids of the lists that hold a set, no more than it has keys."""
+    return lists.select("list_id", F.explode("ids").alias("set_id")).groupBy("set_id").agg(F.collect_list("list_id").alias("lists"))
+
+
 def id_filter(ids: DataFrame) -> np.ndarray:
     """One bit for each range of ids, set if ``ids`` has any there."""
     cell = F.shiftrightunsigned("set_id", 64 - FILTER)
@@ -142,7 +146,7 @@ def id_filter(ids: DataFrame) -> np.ndarray:
 
 
 def listed_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """``set_id, n, profile, text`` of the sets named in ``ids``; any text with the set will do.
+    """``set_id, n, profile, lists, text`` of the sets in ``ids`` (``set_id, lists``); any text with the set will do.
 
     A filter of fixed size spares most other texts the way to the join, which decides.
     """
@@ -165,14 +169,15 @@ def listed_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
                         rows.column(0),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([profile(s, profile_cells(len(s))).tobytes() for s in sets], pa.binary()),
+                        rows.column(2),
                         rows.column(1),
                     ],
-                    ["set_id", "n", "profile", "text"],
+                    ["set_id", "n", "profile", "lists", "text"],
                 )
 
     texts = docs.select(F.col("text").cast("string")).mapInArrow(name, "set_id long, text string")
-    once = texts.join(ids, "set_id").groupBy("set_id").agg(F.first("text").alias("text"))
-    return once.mapInArrow(describe, "set_id long, n long, profile binary, text string")
+    once = texts.join(ids, "set_id").groupBy("set_id").agg(F.first("text").alias("text"), F.first("lists").alias("lists"))
+    return once.mapInArrow(describe, "set_id long, n long, profile binary, lists array<long>, text string")
 
 
 class Members:
@@ -183,6 +188,8 @@ class Members:
             struct.field(name).to_numpy(zero_copy_only=False) for name in ("set_id", "n", "component", "anchor", "apart")
         )
         self._profiles = [np.frombuffer(p, np.uint8).astype(np.int32) for p in struct.field("profile").to_pylist()]
+        earlier = struct.field("earlier")
+        self._earlier, self._ends = earlier.values.to_numpy(), earlier.offsets.to_numpy()
 
     def profiles(self, cells: int) -> np.ndarray:
         """All profiles over ``cells`` ranges; finer ones are summed up."""
@@ -192,6 +199,10 @@ class Members:
     def cells(self) -> int:
         return min(map(len, self._profiles))
 
+    def earlier(self, at: int) -> list[int]:
+        """The lists before this one that hold a set too."""
+        return self._earlier[self._ends[at] : self._ends[at + 1]].tolist()
+
 
 def promising_pairs(a: Members, b: Members, same: bool, percent: int, step: str) -> list[tuple[int, int]]:
     """Positions of pairs from two blocks that may be linked and aren't known to be connected.
@@ -235,16 +246,21 @@ def open_lists(lists: DataFrame, state: DataFrame) -> DataFrame:
     return lists.join(apart, "list_id", "left_semi")
 
 
-def linked_pairs(
-    lists: DataFrame, sets: DataFrame, state: DataFrame, words: int, percent: int, step: str, compared: DataFrame | None
+def proposed_pairs(
+    lists: DataFrame, sets: DataFrame, state: DataFrame, percent: int, step: str, compared: DataFrame | None = None
 ) -> DataFrame:
-    """``a, b, apart, linked`` of the promising pairs that aren't ``compared`` yet, compared element by element."""
-    member = F.struct("set_id", "n", "component", "anchor", "apart", "profile")
+    """``a, b`` of the promising pairs that aren't ``compared`` yet, each once: the first list that holds both proposes it.
+
+    Where that list has a better partner for a set, it proposes that one, unless a
+    list before it does; so no set is left without one.
+    """
+    member = F.struct("set_id", "n", "component", "anchor", "apart", "profile", "earlier")
 
     def blocks(listed: DataFrame) -> DataFrame:
         """Blocks with what is known of their members."""
-        members = listed.select(F.array_min("ids").alias("first"), "list_id", "block", F.explode("ids").alias("set_id"))
-        return members.join(state, "set_id").join(sets.drop("text"), "set_id").groupBy("first", "list_id", "block").agg(
+        members = listed.select("list_id", "block", F.explode("ids").alias("set_id"))
+        known = members.join(state, "set_id").join(sets.drop("text"), "set_id")
+        return known.withColumn("earlier", F.expr("filter(lists, l -> l < list_id)")).groupBy("list_id", "block").agg(
             F.collect_list(member).alias("members"),  # at most BLOCK
             F.min("n").alias("low"),
             F.max("n").alias("high"),
@@ -257,24 +273,33 @@ def linked_pairs(
     meet = (F.col("block") <= F.col("other_block")) & (100 * F.col("high") >= percent * F.col("other_low"))
     meet &= 100 * F.col("other_high") >= percent * F.col("low")
     same = (F.col("block") == F.col("other_block")).alias("same")
-    met = parts.join(others, "list_id").where(meet).select("first", "members", "other_members", same)
-    meetings = met.repartition("first").select("members", "other_members", "same")
+    met = parts.join(others, "list_id").where(meet).repartition("list_id", "block", "other_block")
+    meetings = met.select("members", "other_members", same)
 
     def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[tuple[int, int]] = set()
         for batch in batches:
-            new: set[tuple[int, int]] = set()
+            found = []
             for row in range(batch.num_rows):
                 same = batch.column("same")[row].as_py()
                 a = Members(batch.column("members")[row].values)
                 b = a if same else Members(batch.column("other_members")[row].values)
                 for i, j in promising_pairs(a, b, same, percent, step):
-                    x, y = int(a.set_id[i]), int(b.set_id[j])
-                    new.add((min(x, y), max(x, y)))
-            found = list(new - seen)
-            seen = new if len(seen) > PAIRS else seen | new
+                    if set(a.earlier(i)).isdisjoint(b.earlier(j)):
+                        x, y = int(a.set_id[i]), int(b.set_id[j])
+                        found.append((min(x, y), max(x, y)))
             yield pa.RecordBatch.from_arrays([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])
 
+    pairs = alone.mapInArrow(propose, "a long, b long").unionByName(meetings.mapInArrow(propose, "a long, b long"))
+    if compared is not None:
+        pairs = pairs.join(compared, ["a", "b"], "left_anti")
+    pairs = stored(pairs)
+    discard(parts)
+    return pairs
+
+
+def linked_pairs(pairs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
+    """``a, b, apart, linked`` of all ``pairs``, compared element by element."""
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, 2)):
             texts = [batch.column(c).to_pylist() for c in ("x", "y")]
@@ -289,19 +314,13 @@ def linked_pairs(
             columns = [batch.column("a"), batch.column("b"), pa.array(apart, pa.int64()), pa.array(linked, pa.bool_())]
             yield pa.RecordBatch.from_arrays(columns, ["a", "b", "apart", "linked"])
 
-    pairs = alone.mapInArrow(propose, "a long, b long").unionByName(meetings.mapInArrow(propose, "a long, b long")).distinct()
-    if compared is not None:
-        pairs = pairs.join(compared, ["a", "b"], "left_anti")
-    pairs = stored(pairs)
     texts = sets.select(F.col("set_id").alias("a"), F.col("text").alias("x"))
-    results = stored(
+    return stored(
         pairs.join(texts, "a")
         .join(texts.select(F.col("a").alias("b"), F.col("x").alias("y")), "b")
         .select("a", "b", "x", "y")
         .mapInArrow(compare, "a long, b long, apart long, linked boolean")
     )
-    discard(parts, pairs)
-    return results
 
 
 def with_labels(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
@@ -322,14 +341,17 @@ def linked_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """``doc_id, text_hash, n, group`` of every row; linked ones share a ``group``, which is null without shingles."""
     named = stored(document_sets(docs, words))
     lists = stored(index_lists(docs, words, percent))
-    ids = stored(lists.select(F.explode("ids").alias("set_id")).distinct())
+    ids = stored(lists_by_set(lists))
     sets = stored(listed_sets(docs, ids, words))
     labels = stored(sets.select("set_id", F.col("set_id").alias("component")))
     discard(ids)
     anchors = labels.select("set_id", F.col("set_id").alias("anchor"), F.lit(0).cast("long").alias("apart"))
     compared = None
-    for step in ("leaders", "nearest", "all"):
-        pairs = linked_pairs(lists, sets, labels.join(anchors, "set_id"), words, percent, step, compared)
+    # the second round of nearest ones leaves few groups apart, whose pairs would all have to be compared
+    for step in ("leaders", "nearest", "nearest", "all"):
+        proposed = proposed_pairs(lists, sets, labels.join(anchors, "set_id"), percent, step, compared)
+        pairs = linked_pairs(proposed, sets, words, percent)
+        discard(proposed)
         labels = merged_components(labels, pairs.where("linked").select("a", "b"))
         compared = pairs.select("a", "b").unionByName(compared) if compared else pairs.select("a", "b")
         if step == "leaders":

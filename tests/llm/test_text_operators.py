@@ -313,6 +313,19 @@ def test_blocks_of_a_long_list_go_by_size(spark):
         assert len(blocks) > 1 and listed == sorted(listed)
 
 
+@pytest.mark.parametrize("block", [1024, 16])
+def test_each_pair_of_near_copies_is_proposed_once(spark, monkeypatch, block):
+    """Near copies share many index lists, cut into blocks or not; only one of these names a pair."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    texts = [" ".join(f"e{i}" if n in (i, i + 40) else f"w{n}" for n in range(100)) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lists = near_duplicates.index_lists(docs, 1, 80).cache()
+    sets = near_duplicates.listed_sets(docs, near_duplicates.lists_by_set(lists), 1)
+    state = sets.selectExpr("set_id", "set_id as component", "set_id as anchor", "0L as apart")
+    pairs = near_duplicates.proposed_pairs(lists, sets, state, 80, "all").collect()
+    assert len(pairs) == len(set(pairs)) == 60 * 59 // 2
+
+
 def test_columns_may_have_any_name(spark):
     names = ("_id", "_digest", "_hash", "kept_id", "Kept_Digest", "judged_id", "judged_hash", "count", "group")
     docs = spark.createDataFrame([(i, t, *names) for i, t in [(1, "a b"), (2, "a  b"), (2, "a b"), (3, "c")]], ["doc_id", "text", *names])
