@@ -5,7 +5,7 @@ in blocks by set size, so blocks that are too far apart are skipped, and set
 profiles rule out most pairs in the others. What is known of one set answers for
 those close to it: linked sets need no comparison among themselves, and two sets
 whose distances to a third are known often need none either. Similar sets meet in
-many lists, but only the first of these proposes them as a pair.
+many lists, but as a rule only the first of these proposes them as a pair.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from revwell.llm.terms import text_slices
 TEXTS, BLOCK = 256, 1024
 #: Bits (as a power of two) of the filter that holds back texts without a partner: 8 MB, whatever the corpus.
 FILTER = 26
+#: Lists that a set remembers to be in. Fewer let more pairs be proposed again, but lose none.
+FIRST_LISTS = 8
 
 
 def set_id(elements: np.ndarray) -> int:
@@ -130,8 +132,9 @@ def index_lists(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def lists_by_set(lists: DataFrame) -> DataFrame:
-    """``set_id, lists``: the ids of the lists that hold a set, no more than it has keys."""
-    return lists.select("list_id", F.explode("ids").alias("set_id")).groupBy("set_id").agg(F.collect_list("list_id").alias("lists"))
+    """``set_id, lists``: the smallest ids of lists that hold a set."""
+    first = F.slice(F.sort_array(F.collect_list("list_id")), 1, FIRST_LISTS)  # of no more than it has keys
+    return lists.select("list_id", F.explode("ids").alias("set_id")).groupBy("set_id").agg(first.alias("lists"))
 
 
 def id_filter(ids: DataFrame) -> np.ndarray:
@@ -200,7 +203,7 @@ class Members:
         return min(map(len, self._profiles))
 
     def earlier(self, at: int) -> list[int]:
-        """The lists before this one that hold a set too."""
+        """Lists before this one that hold a set too."""
         return self._earlier[self._ends[at] : self._ends[at + 1]].tolist()
 
 
@@ -249,8 +252,9 @@ def open_lists(lists: DataFrame, state: DataFrame) -> DataFrame:
 def proposed_pairs(
     lists: DataFrame, sets: DataFrame, state: DataFrame, percent: int, step: str, compared: DataFrame | None = None
 ) -> DataFrame:
-    """``a, b`` of the promising pairs that aren't ``compared`` yet, each once: the first list that holds both proposes it.
+    """``a, b`` of the promising pairs that aren't ``compared`` yet, proposed by the first list that holds both.
 
+    Later lists propose a pair again only if the ``FIRST_LISTS`` of both have no earlier one in common.
     Where that list has a better partner for a set, it proposes that one, unless a
     list before it does; so no set is left without one.
     """
@@ -298,7 +302,7 @@ def proposed_pairs(
 
 
 def linked_pairs(pairs: DataFrame, sets: DataFrame, words: int, percent: int) -> DataFrame:
-    """``a, b, apart, linked`` of all ``pairs``, compared element by element."""
+    """``a, b, apart, linked`` of the distinct ``pairs``, compared element by element."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in text_slices(whole, 2)):
@@ -316,7 +320,8 @@ def linked_pairs(pairs: DataFrame, sets: DataFrame, words: int, percent: int) ->
 
     texts = sets.select(F.col("set_id").alias("a"), F.col("text").alias("x"))
     return stored(
-        pairs.join(texts, "a")
+        pairs.distinct()
+        .join(texts, "a")
         .join(texts.select(F.col("a").alias("b"), F.col("x").alias("y")), "b")
         .select("a", "b", "x", "y")
         .mapInArrow(compare, "a long, b long, apart long, linked boolean")
